@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,3 +21,8 @@ def map_jobs(spark: SparkSession, job: Callable[[Item], Result], items: Iterable
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of some jobs that do not depend on each other."""
+    return map_jobs(spark, lambda job: job(), jobs)

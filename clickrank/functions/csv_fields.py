@@ -6,7 +6,6 @@ The patterns are possessive: they never backtrack, and lines of any length take
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from clickrank.functions.values import nan_to_null
 
@@ -15,8 +14,8 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 _NUMBER_PATTERNS = {
-    DoubleType(): r"\A(?:NaN|[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\z",
-    LongType(): r"\A[+-]?+[0-9]++\z",
+    "double": r"\A(?:NaN|[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\z",
+    "long": r"\A[+-]?+[0-9]++\z",
 }
 
 
@@ -33,14 +32,14 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def is_readable(text: Column, data_type: DataType) -> Column:
-    """Whether a field's text is missing or a well-formed string, double or 64-bit integer."""
-    if data_type == StringType():
+def is_readable(text: Column, type_name: str) -> Column:
+    """Whether a field's text is missing or a well-formed ``string``, ``double`` or ``long``."""
+    if type_name == "string":
         return F.lit(True)
-    return text.isNull() | (text.rlike(_NUMBER_PATTERNS[data_type]) & text.try_cast(data_type).isNotNull())
+    return text.isNull() | (text.rlike(_NUMBER_PATTERNS[type_name]) & text.try_cast(type_name).isNotNull())
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
+def typed_value(text: Column, type_name: str) -> Column:
     """A readable field in its declared type, with NaN as null."""
-    value = text.try_cast(data_type)
-    return nan_to_null(value) if data_type == DoubleType() else value
+    value = text.try_cast(type_name)
+    return nan_to_null(value) if type_name == "double" else value

@@ -1,7 +1,7 @@
 """What all classifiers have in common, and the bridge to MLlib.
 
-A classifier is fitted on rows of ``(id, label, features)``, where ``features`` is an array of doubles. Its
-``predict`` adds ``probability``, an array with one value for each of its ``classes``.
+A classifier is fitted on rows of ``(id, label, features)``, where ``features`` is a vector or an array. Its
+``predict`` replaces ``features`` by ``probability``, an array with one value for each of its ``classes``.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.values import array_literal, dense_values
 from clickrank.operators.ranking import rank_probabilities
 from clickrank.operators.splits import fit_classes
+from clickrank.operators.vectors import feature_vector
 from clickrank.settings import TOP_K
 
 # The columns that the MLlib estimators read and write.
@@ -55,13 +56,13 @@ class MllibClassifier:
             return cls(PipelineModel([]), list(sizes), classes)
         number = (F.array_position(array_literal(sizes, "string"), F.col("label")) - 1).cast("double")
         target = number.alias(TARGET, metadata={"ml_attr": {"type": "nominal", "num_vals": len(sizes)}})
-        examples = rows.select("*", target, array_to_vector("features").alias(VECTOR))
+        examples = rows.select("*", target, feature_vector(rows).alias(VECTOR))
         return cls(Pipeline(stages=stages(sum(sizes.values()))).fit(examples), list(sizes), classes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        scored = self.pipeline.transform(rows.withColumn(VECTOR, array_to_vector("features")))
+        scored = self.pipeline.transform(rows.withColumn(VECTOR, feature_vector(rows)))
         probability = vector_to_array(F.col(ESTIMATE)) if self.pipeline.stages else F.array(F.lit(1.0))
         if list(self.seen) != list(self.classes):
             by_class = F.map_from_arrays(array_literal(self.seen, "string"), F.slice(probability, 1, len(self.seen)))
             probability = dense_values(by_class, self.classes)
-        return scored.select(*rows.columns, probability.alias("probability"))
+        return scored.select(*rows.drop("features").columns, probability.alias("probability"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.concurrency import run_together
 from clickrank.operators.bounded import collect_at_most
 from clickrank.operators.events import action_counts, recoded_events
 from clickrank.operators.visits import visit_stats
@@ -45,6 +46,5 @@ def summarise_activity(log: DataFrame, aliases: DataFrame, order: Sequence[str]
     Both sides cover the same users and arrive partitioned by user, so the join loses nobody and adds no shuffle.
     """
     events = recoded_events(log, aliases)
-    actions = fit_actions(events)
-    counts = action_maps(action_counts(events))
-    return Activity(visit_stats(log, order).join(counts.hint("merge"), "user_id"), actions)
+    actions, visits = run_together(log.sparkSession, lambda: fit_actions(events), lambda: visit_stats(log, order))
+    return Activity(visits.join(action_maps(action_counts(events)).hint("merge"), "user_id"), actions)

@@ -1,4 +1,4 @@
-"""Model input: one array of selected features per training user and per user to be ranked."""
+"""Model input: one vector of selected features per training user and per user to be ranked."""
 
 import math
 from collections.abc import Sequence
@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from clickrank.operators.matrix import Matrix
-from clickrank.operators.splits import fit_classes
+from clickrank.operators.splits import first_rows, fit_classes
+from clickrank.operators.vectors import compress
 from clickrank.sources.workspace import materialise
 
 _MAX_ROWS_PER_PARTITION = 100_000
@@ -37,8 +38,8 @@ class Dataset:
     """Both sides of the model input. Each is computed when it is first used, and only once."""
 
     def __init__(self, train: DataFrame, score: DataFrame, features: Sequence[str]):
-        self._train = train
-        self._score = score
+        self._train = compress(train, len(features))
+        self._score = compress(score, len(features))
         self.features = list(features)
 
     @cached_property
@@ -62,3 +63,7 @@ class Dataset:
     def score(self) -> DataFrame:
         """``(id, features)``."""
         return materialise(self._score)
+
+    def first(self, n: int | None) -> "Dataset":
+        """The same data with only the first ``n`` training users in file order; with all of them for None."""
+        return self if n is None else Dataset(first_rows(self.train, n).drop("position"), self._score, self.features)

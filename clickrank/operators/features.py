@@ -30,7 +30,8 @@ def rows_of_both_sides(train_users: DataFrame, test_users: DataFrame, activity:
 
 
 def _with_activity(users: DataFrame, activity: DataFrame, how: str) -> DataFrame:
-    return users.join(activity.withColumnRenamed("user_id", "id"), "id", how)
+    """Both sides have one row per user. Activity is far larger in memory than on disk, so it is never broadcast."""
+    return users.join(activity.withColumnRenamed("user_id", "id").hint("merge"), "id", how)
 
 
 def _cells() -> Column:

@@ -77,8 +77,10 @@ def vector_cells(
     """``(*keys, position, feature, value)`` for a vector's non-zero values, and for every feature in ``always``."""
     kept = (F.col("value") != 0) | F.col("position").isin([names.index(name) for name in always])
     feature = array_literal(names, "string")[F.col("position")]
+    # In this shape the vector is built once per row and exploded in generated code, however wide the table is.
     return (
-        rows.select(*keys, F.posexplode(vector).alias("position", "value"))
+        rows.select(*keys, vector.alias("vector"))
+        .select(*keys, F.posexplode_outer("vector").alias("position", "value"))
         .where(kept)
         .select(*keys, "position", feature.alias("feature"), "value")
     )

@@ -18,8 +18,8 @@ from clickrank.settings import BASELINE_RANKING, TOP_K
 
 
 def rank_probabilities(scored: DataFrame, classes: Sequence[str], k: int = TOP_K) -> DataFrame:
-    """List form from a ``probability`` array, without a shuffle. The features are dropped."""
-    return scored.withColumn("guesses", top_classes(F.col("probability"), classes, k)).drop("probability", "features")
+    """List form from a ``probability`` array, without a shuffle."""
+    return scored.withColumn("guesses", top_classes(F.col("probability"), classes, k)).drop("probability")
 
 
 def name_probabilities(scored: DataFrame, classes: Sequence[str]) -> DataFrame:

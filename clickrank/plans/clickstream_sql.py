@@ -10,6 +10,14 @@ VISIT_TABLE = f"WITH {VISITS} SELECT user_id, visit_no, first_seq, last_seq, pag
 
 USER_VISIT_STATS = f"WITH {VISITS} SELECT * FROM visit_stats"
 
+USER_ACTIVITY = f"""
+WITH {VISITS},
+counts AS (SELECT user_id, action, count(*) AS events FROM recoded GROUP BY ALL)
+SELECT * FROM visit_stats JOIN (
+    SELECT user_id, count(*)::INT AS actions, max(events) AS top_action_events,
+           first(action ORDER BY events DESC, action) AS top_action
+    FROM counts GROUP BY user_id) USING (user_id)"""
+
 ACTION_COUNT_MATRIX = f"WITH {RECODED} SELECT user_id, action, count(*) AS events FROM recoded GROUP BY ALL"
 
 DISTINCT_EVENTS = """

@@ -4,13 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.operators.activity import summarise_activity
+from clickrank.operators.bounded import local_frame
 from clickrank.operators.consolidate import first_per_group, require_one_row_each
+from clickrank.operators.events import standard_aliases
 from clickrank.operators.features import scoring_rows, training_rows
 from clickrank.operators.manifest import event_manifest, profile_manifest
 from clickrank.operators.matrix import SparseMatrix
 from clickrank.operators.users import stack_sides
 from clickrank.settings import LABEL_COLUMN
-from clickrank.sources.csv_files import EVENTS, FILE_ORDER, LABELLED, UNLABELLED, ingest_events, ingest_users
+from clickrank.sources.csv_files import (
+    EVENTS,
+    FILE_ORDER,
+    LABELLED,
+    UNLABELLED,
+    Ingested,
+    ingest_events,
+    ingest_users,
+    read_lines,
+    with_sequence,
+)
 from clickrank.sources.tables import Tables
 from clickrank.sources.workspace import Workspace, materialise
 
@@ -27,6 +39,31 @@ def ingest_user_files(spark: SparkSession, data_dir: str, work_dir: str | None =
     return ingest_users(Tables(spark, data_dir)["user_files"], target).report()
 
 
+def import_csv_files(
+    spark: SparkSession, data_dir: str, events_csv: str, users_csv: str, work_dir: str | None = None
+) -> DataFrame:
+    """Fill a new data folder from CSV files, so that every other job can run on them; returns the tables' sizes.
+
+    Each path is a file, a folder or a pattern. Users with a destination become the labelled ones, the built-in
+    recode table is used, and unreadable lines go to quarantine in the work folder.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
+    events = ingest_events(read_lines(spark, events_csv), workspace.table("event_lines"))
+    users = ingest_users(read_lines(spark, users_csv), workspace.table("user_lines"))
+    known, unknown = _first_profiles(users)
+    created = {
+        "session_log": with_sequence(events.table(EVENTS)),
+        "train_users": with_sequence(known),
+        "test_users": unknown,
+        "action_aliases": standard_aliases(spark).coalesce(1),
+    }
+    for name, rows in created.items():
+        tables.create(name, rows)
+    sizes = [(name, tables[name].count()) for name in created]
+    sizes.append(("quarantine", events.quarantine().count() + users.quarantine().count()))
+    return local_frame(spark, sizes, "name string, rows bigint")
+
+
 def features_from_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Go from raw files to both stored feature tables, and return their non-zero cells and every ``sessions`` cell.
 
@@ -34,10 +71,8 @@ def features_from_files(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
     events = ingest_events(tables["session_files"], workspace.table("event_lines")).table(EVENTS)
-    user_lines = ingest_users(tables["user_files"], workspace.table("user_lines"))
-    readable = user_lines.table(LABELLED).unionByName(user_lines.table(UNLABELLED))
-    users = materialise(first_per_group(readable, ["id"], FILE_ORDER).withColumn("seq", F.struct(*FILE_ORDER)))
-    known, unknown = users.where(F.col(LABEL_COLUMN).isNotNull()), users.where(F.col(LABEL_COLUMN).isNull())
+    known, unknown = _first_profiles(ingest_users(tables["user_files"], workspace.table("user_lines")))
+    known = known.withColumn("seq", F.struct(*FILE_ORDER))
 
     summary = summarise_activity(events, tables["action_aliases"], FILE_ORDER)
     activity, event_features = materialise(summary.rows), event_manifest(summary.actions)
@@ -50,3 +85,10 @@ def features_from_files(spark: SparkSession, data_dir: str, work_dir: str | None
     always = ["sessions"]
     cells = stack_sides(stored_train.cells("id", "label", always=always), stored_score.cells("id", always=always))
     return cells.select("id", "side", "label", "feature", "value")
+
+
+def _first_profiles(users: Ingested) -> tuple[DataFrame, DataFrame]:
+    """Each user's first readable line: those with a destination, and those without."""
+    readable = users.table(LABELLED).unionByName(users.table(UNLABELLED))
+    first = materialise(first_per_group(readable, ["id"], FILE_ORDER).drop("rank"))
+    return first.where(F.col(LABEL_COLUMN).isNotNull()), first.where(F.col(LABEL_COLUMN).isNull())

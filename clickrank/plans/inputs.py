@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
+from clickrank.concurrency import run_together
 from clickrank.operators.activity import summarise_activity
 from clickrank.operators.dataset import Dataset, scoring_vectors, training_vectors
 from clickrank.operators.features import rows_of_both_sides
@@ -30,12 +31,17 @@ class AllFeatures:
 def all_features(tables: Tables) -> AllFeatures:
     """Summarise the log and join it to both user tables, once."""
     train_users, test_users = tables["train_users"], tables["test_users"]
-    activity = summarise_activity(tables["session_log"], tables["action_aliases"])
+    activity, train_profile, score_profile = run_together(
+        tables.spark,
+        lambda: summarise_activity(tables["session_log"], tables["action_aliases"]),
+        lambda: profile_manifest(train_users),
+        lambda: profile_manifest(test_users),
+    )
     rows = materialise(rows_of_both_sides(train_users, test_users, activity.rows))
     event_features = event_manifest(activity.actions)
     return AllFeatures(
-        SparseMatrix(rows.where(F.col("side") == "train").drop("side"), profile_manifest(train_users) + event_features),
-        SparseMatrix(rows.where(F.col("side") == "score").select("id", "cells"), profile_manifest(test_users) + event_features),
+        SparseMatrix(rows.where(F.col("side") == "train").drop("side"), train_profile + event_features),
+        SparseMatrix(rows.where(F.col("side") == "score").select("id", "cells"), score_profile + event_features),
     )
 
 

@@ -4,38 +4,40 @@ Files are handled as a table of lines, ``(file_name, line_no, line)``. Those two
 log has no other, and they let each file have its own header while a large file is still read by many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from clickrank.functions.csv_fields import is_readable, split_record, typed_value, unquote
 from clickrank.operators.bounded import lookup_join
 from clickrank.operators.slicing import sum_before
 from clickrank.settings import LABEL_COLUMN
 from clickrank.sources.stored import StoredTable
-from clickrank.sources.tables import EVENT_FIELDS, LABEL_FIELD, USER_FIELDS
+from clickrank.sources.tables import EVENT_TYPES, USER_TYPES
 from clickrank.sources.workspace import materialise
 
 FILE_ORDER = ("file_name", "line_no")
 EVENTS, LABELLED, UNLABELLED, QUARANTINE = "events", "labelled", "unlabelled", "quarantine"
 
+# Room for 2^38 lines in each of 2^25 files.
+_LINE_BITS = 38
+
 
 @dataclass(frozen=True)
 class CsvSchema:
-    """The fields to read; which of them a header may lack; and which may never be empty."""
+    """The fields to read, with their types; which of them a header may lack; and which may never be empty."""
 
-    fields: Sequence[StructField]
+    types: Mapping[str, str]
     optional: Sequence[str] = ()
     never_empty: Sequence[str] = ()
 
 
-EVENT_CSV = CsvSchema(EVENT_FIELDS)
-USER_CSV = CsvSchema((*USER_FIELDS, LABEL_FIELD), optional=(LABEL_COLUMN,), never_empty=("id",))
+EVENT_CSV = CsvSchema(EVENT_TYPES)
+USER_CSV = CsvSchema({**USER_TYPES, LABEL_COLUMN: "string"}, optional=(LABEL_COLUMN,), never_empty=("id",))
 
 
 @dataclass(frozen=True)
@@ -58,15 +60,26 @@ class Ingested:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at ``path``, numbered from 1 in each file, however the files are split."""
-    scanned = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
+    """The lines of the text files at ``path``, numbered from 1 in each file, however the files are split.
+
+    A line's number is its place in its split plus the lengths of the file's earlier splits, so no line is shuffled.
+    """
+    split = F.struct(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"))
+    place = F.monotonically_increasing_id()
+    lines = materialise(spark.read.text(path).select(split.alias("split"), place.alias("place"), "value"))
+    splits = materialise(lines.groupBy("split").agg(F.count("*").alias("lines"), F.min("place").alias("first_place")))
+    offsets = sum_before(splits.select("*", "split.*"), "file_name", ["start"], F.col("lines"), "earlier")
+    line_no = F.col("earlier") + F.col("place") - F.col("first_place") + 1
+    return lookup_join(lines, offsets, "split").select("file_name", line_no.alias("line_no"), F.col("value").alias("line"))
+
+
+def with_sequence(rows: DataFrame) -> DataFrame:
+    """Add ``batch_no``, the file's place from 1, and ``seq``, one number in file order, to rows of real files."""
+    files = number_rows(materialise(rows.select("file_name").distinct()), ["file_name"], "file_no")
+    seq = F.shiftleft("file_no", _LINE_BITS) + F.col("line_no")
+    return lookup_join(rows, files, "file_name").select(
+        *rows.columns, (F.col("file_no") + 1).cast("int").alias("batch_no"), seq.alias("seq")
     )
-    numbered = sum_before(materialise(scanned), "file_name", ("split", "place"), F.lit(1), "earlier")
-    return numbered.select("file_name", (F.col("earlier") + 1).alias("line_no"), "line")
 
 
 def parse_lines(lines: DataFrame, schema: CsvSchema) -> DataFrame:
@@ -75,7 +88,6 @@ def parse_lines(lines: DataFrame, schema: CsvSchema) -> DataFrame:
     A line is ok if the header has the needed names, the line is a valid record of the header's width, and every
     field fits its type. Then ``raw`` is null; otherwise it holds the line, and the fields are null.
     """
-    names = [field.name for field in schema.fields]
     body = lookup_join(lines, _headers(lines, schema), "file_name").where(
         (F.col("line_no") > F.col("header_no")) & (F.col("line") != "")
     )
@@ -83,18 +95,18 @@ def parse_lines(lines: DataFrame, schema: CsvSchema) -> DataFrame:
         *FILE_ORDER,
         "line",
         (F.col("has_names") & (F.array_size("record") == F.col("width"))).alias("fits_header"),
-        *(unquote(F.get("record", F.col("places")[index])).alias(name) for index, name in enumerate(names)),
+        *(unquote(F.get("record", F.col("places")[index])).alias(name) for index, name in enumerate(schema.types)),
     )
     checks = [
         F.col("fits_header"),
-        *(is_readable(F.col(field.name), field.dataType) for field in schema.fields),
+        *(is_readable(F.col(name), type_name) for name, type_name in schema.types.items()),
         *(F.col(name).isNotNull() for name in schema.never_empty),
     ]
     ok = F.col("ok")
     return texts.withColumn("ok", F.coalesce(reduce(and_, checks), F.lit(False))).select(
         *FILE_ORDER,
         ok,
-        *(F.when(ok, typed_value(F.col(field.name), field.dataType)).alias(field.name) for field in schema.fields),
+        *(F.when(ok, typed_value(F.col(name), type_name)).alias(name) for name, type_name in schema.types.items()),
         F.when(~ok, F.col("line")).alias("raw"),
     )
 
@@ -120,7 +132,7 @@ def _headers(lines: DataFrame, schema: CsvSchema) -> DataFrame:
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
     )
-    places = {field.name: (F.array_position("names", field.name) - 1).cast("int") for field in schema.fields}
+    places = {name: (F.array_position("names", name) - 1).cast("int") for name in schema.types}
     has_names = reduce(and_, (place >= 0 for name, place in places.items() if name not in schema.optional))
     return first_lines.withColumn("names", F.transform(split_record(F.col("header")), unquote)).select(
         "file_name",

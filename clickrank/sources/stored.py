@@ -26,7 +26,7 @@ class _Write(NamedTuple):
 
 
 class StoredTable:
-    """A table under ``path``. With a ``key`` it takes upserts, and without one appends."""
+    """A table under ``path`` with one writer. With a ``key``, never null, it takes upserts; without one, appends."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
@@ -81,7 +81,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int, **options) -> None:
         stamped = rows.withColumn(_WRITE_NO, F.lit(number).cast("long")) if kind == _CHANGED else rows
-        stamped.write.save(f"{self.path}/{number:08d}_{kind}_{uuid.uuid4().hex[:8]}", "parquet", **options)
+        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(f"{self.path}/{number:08d}_{kind}_{uuid.uuid4().hex[:8]}", "parquet", **options)
         self._schema = rows.schema
 
     def _next_number(self) -> int:

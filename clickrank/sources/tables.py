@@ -3,38 +3,38 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from clickrank.settings import CATEGORICAL_COLUMNS, LABEL_COLUMN
 
-EVENT_FIELDS = (
-    StructField("user_id", StringType()),
-    StructField("action", StringType()),
-    StructField("secs_elapsed", DoubleType()),
-)
-USER_FIELDS = (
-    StructField("id", StringType()),
-    StructField("date_account_created", StringType()),
-    StructField("timestamp_first_active", LongType()),
-    StructField("age", DoubleType()),
-    StructField("signup_flow", LongType()),
-    *(StructField(name, StringType()) for name in CATEGORICAL_COLUMNS),
-)
-LABEL_FIELD = StructField(LABEL_COLUMN, StringType())
-
-_SEQ_FIELD = StructField("seq", LongType())
-_LINES = "file_name string, line_no bigint, line string"
-
-SCHEMAS = {
-    "session_log": StructType([_SEQ_FIELD, *EVENT_FIELDS, StructField("batch_no", IntegerType())]),
-    "train_users": StructType([*USER_FIELDS, LABEL_FIELD, _SEQ_FIELD]),
-    "test_users": StructType(list(USER_FIELDS)),
-    "action_aliases": "action string, canonical string",
-    "session_files": _LINES,
-    "user_files": _LINES,
-    "outside_scores": "id string, model string, country string, prob double",
-    "submitted_guesses": "id string, submission string, rank int, country string",
+EVENT_TYPES = {"user_id": "string", "action": "string", "secs_elapsed": "double"}
+USER_TYPES = {
+    "id": "string",
+    "date_account_created": "string",
+    "timestamp_first_active": "long",
+    "age": "double",
+    "signup_flow": "long",
+    **dict.fromkeys(CATEGORICAL_COLUMNS, "string"),
 }
+_LINE_TYPES = {"file_name": "string", "line_no": "long", "line": "string"}
+
+COLUMN_TYPES = {
+    "session_log": {"seq": "long", **EVENT_TYPES, "batch_no": "integer"},
+    "train_users": {**USER_TYPES, LABEL_COLUMN: "string", "seq": "long"},
+    "test_users": USER_TYPES,
+    "action_aliases": {"action": "string", "canonical": "string"},
+    "session_files": _LINE_TYPES,
+    "user_files": _LINE_TYPES,
+    "outside_scores": {"id": "string", "model": "string", "country": "string", "prob": "double"},
+    "submitted_guesses": {"id": "string", "submission": "string", "rank": "integer", "country": "string"},
+}
+
+
+def schema_of(table: str) -> StructType:
+    schema = StructType()
+    for name, type_name in COLUMN_TYPES[table].items():
+        schema.add(name, type_name)
+    return schema
 
 
 @dataclass(frozen=True)
@@ -48,4 +48,8 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
+
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a table that does not exist yet, keeping the declared columns only."""
+        rows.to(schema_of(name)).write.parquet(self.path(name))

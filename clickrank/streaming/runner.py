@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickrank.sources.tables import SCHEMAS, Tables
+from clickrank.sources.tables import Tables, schema_of
 from clickrank.sources.workspace import Workspace
 
 DELIVERIES = 3
@@ -14,21 +14,21 @@ DELIVERIES = 3
 
 def read_deliveries(spark: SparkSession, name: str, folder: str, files_per_delivery: int = 1) -> DataFrame:
     """A stream of the Parquet files that arrive in ``folder``, with the declared schema of the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_delivery).parquet(folder)
+    return spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_delivery).parquet(folder)
 
 
 def stream_table(tables: Tables, name: str, workspace: Workspace, deliveries: int = DELIVERIES) -> DataFrame:
     """An input table as a stream of about that many deliveries.
 
-    A folder with enough files is read where it lies, and files added to it are picked up by the next run. A table
-    with fewer is first copied, unchanged and once per work folder, into more files.
+    A folder is read where it lies, and files added to it are picked up by the next run. A table that is a single
+    file is first copied, unchanged and once per work folder, into several.
     """
-    rows, folder, copy = tables[name], tables.path(name), workspace.table(f"{name}_deliveries")
-    if not copy.exists() and len(rows.inputFiles()) < deliveries:
-        copy.replace(rows, maxRecordsPerFile=math.ceil(rows.count() / deliveries))
-    if copy.exists():
-        rows, folder = copy.read(), copy.latest_folder()
-    return read_deliveries(tables.spark, name, folder, math.ceil(len(rows.inputFiles()) / deliveries))
+    rows, folder = tables[name], tables.path(name)
+    if [file.rsplit("/", 1)[-1] for file in rows.inputFiles()] == [f"{name}.parquet"]:
+        copy = workspace.table(f"{name}_deliveries")
+        rows = copy.read() if copy.exists() else copy.replace(rows, maxRecordsPerFile=rows.count() // deliveries + 1)
+        folder = copy.latest_folder()
+    return read_deliveries(tables.spark, name, folder, max(1, math.ceil(len(rows.inputFiles()) / deliveries)))
 
 
 def catch_up(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
