@@ -39,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--output", help="new folder for the result as Parquet; otherwise its first rows are shown")
+        command.add_argument("--output", help="new folder for the result as Parquet; without it, some rows are shown")
         for parameter in list(inspect.signature(job).parameters.values())[len(_JOB_ARGUMENTS) :]:
             _add_option(command, parameter)
     return parser

@@ -4,11 +4,11 @@ A classifier is fitted on rows of ``(id, label, features)``, where ``features``
 ``predict`` replaces ``features`` by ``probability``, an array with one value for each of its ``classes``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,32 +37,34 @@ def rank_users(model: Classifier, rows: DataFrame, k: int = TOP_K) -> DataFrame:
 
 @dataclass(frozen=True)
 class MllibClassifier:
-    """A fitted pipeline over the classes ``seen`` in training; the other classes get probability 0.
+    """A fitted pipeline over the classes ``seen`` in training, given with their sizes; others get probability 0.
 
-    With fewer than two classes there is nothing to learn, and the pipeline is empty.
+    Where there was nothing to learn, the pipeline is empty and everybody gets the shares of the classes.
     """
 
     pipeline: PipelineModel
-    seen: Sequence[str]
+    seen: Mapping[str, int]
     classes: Sequence[str]
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, classes: Sequence[str], stages: Callable[[int], list[Estimator]]
+        cls, rows: DataFrame, classes: Sequence[str], fit_stages: Callable[[DataFrame, int], list[Transformer]]
     ) -> "MllibClassifier":
-        """Fit the stages that ``stages`` gives for the number of rows."""
-        sizes = fit_classes(rows)
-        if len(sizes) < 2:
-            return cls(PipelineModel([]), list(sizes), classes)
-        number = (F.array_position(array_literal(sizes, "string"), F.col("label")) - 1).cast("double")
-        target = number.alias(TARGET, metadata={"ml_attr": {"type": "nominal", "num_vals": len(sizes)}})
+        """Number the labels, and call ``fit_stages`` with the rows in MLlib's columns and their count."""
+        seen = fit_classes(rows)
+        if len(seen) < 2:
+            return cls(PipelineModel([]), seen, classes)
+        number = (F.array_position(array_literal(seen, "string"), F.col("label")) - 1).cast("double")
+        target = number.alias(TARGET, metadata={"ml_attr": {"type": "nominal", "num_vals": len(seen)}})
         examples = rows.select("*", target, feature_vector(rows).alias(VECTOR))
-        return cls(Pipeline(stages=stages(sum(sizes.values()))).fit(examples), list(sizes), classes)
+        return cls(PipelineModel(fit_stages(examples, sum(seen.values()))), seen, classes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         scored = self.pipeline.transform(rows.withColumn(VECTOR, feature_vector(rows)))
-        probability = vector_to_array(F.col(ESTIMATE)) if self.pipeline.stages else F.array(F.lit(1.0))
+        if self.pipeline.stages:
+            probability = vector_to_array(F.col(ESTIMATE))
+        else:
+            probability = array_literal((size / sum(self.seen.values()) for size in self.seen.values()), "double")
         if list(self.seen) != list(self.classes):
-            by_class = F.map_from_arrays(array_literal(self.seen, "string"), F.slice(probability, 1, len(self.seen)))
-            probability = dense_values(by_class, self.classes)
+            probability = dense_values(F.map_from_arrays(array_literal(self.seen, "string"), probability), self.classes)
         return scored.select(*rows.drop("features").columns, probability.alias("probability"))

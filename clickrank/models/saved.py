@@ -15,7 +15,7 @@ from clickrank.operators.features import scoring_rows
 from clickrank.operators.ranking import explode_guesses
 from clickrank.sources.workspace import Workspace
 
-_CARD = "pipeline string, features array<string>, classes array<string>, seen array<string>"
+_CARD = "pipeline string, features array<string>, classes array<string>, seen array<struct<label:string,users:bigint>>"
 
 
 @dataclass(frozen=True)
@@ -33,16 +33,16 @@ class NamedModel:
     def load(cls, workspace: Workspace, name: str = "model") -> "NamedModel":
         card = workspace.table(name).read().first()
         pipeline = PipelineModel.load(workspace.path(card.pipeline))
-        return cls(MllibClassifier(pipeline, card.seen, card.classes), card.features)
+        return cls(MllibClassifier(pipeline, dict(card.seen), card.classes), card.features)
 
     def save(self, workspace: Workspace, name: str = "model") -> None:
         """Write the pipeline, then the card that points to it, so that a stop leaves the earlier model in place."""
         pipeline = f"{name}/pipeline-{uuid.uuid4().hex[:8]}"
         self.classifier.pipeline.save(workspace.path(pipeline))
-        card = (pipeline, list(self.features), list(self.classifier.classes), list(self.classifier.seen))
+        card = (pipeline, list(self.features), list(self.classifier.classes), list(self.classifier.seen.items()))
         workspace.table(name).replace(local_frame(workspace.spark, [card], _CARD))
 
     def rank(self, users: DataFrame, activity: DataFrame) -> DataFrame:
         """``(id, rank, country, prob)`` for raw user rows. No user's ranking depends on the other users."""
-        vectors = scoring_rows(users, activity).select("id", dense_values(F.col("cells"), self.features).alias("features"))
-        return explode_guesses(rank_users(self.classifier, vectors))
+        vector = dense_values(F.col("cells"), self.features).alias("features")
+        return explode_guesses(rank_users(self.classifier, scoring_rows(users, activity).select("id", vector)))

@@ -29,8 +29,8 @@ totals AS (
     SELECT user_id, 'action_' || action AS feature, count(*) AS value FROM recoded GROUP BY ALL
     UNION ALL
     SELECT user_id, 'sessions', count(*) FILTER (secs > 1200) FROM recoded GROUP BY user_id)
-SELECT * FROM totals JOIN (SELECT user_id, count(DISTINCT batch_no) AS batches FROM recoded GROUP BY ALL) USING (user_id)
-"""
+SELECT * FROM totals
+JOIN (SELECT user_id, count(DISTINCT batch_no) AS batches FROM recoded GROUP BY ALL) USING (user_id)"""
 
 CONFORM_TO_MANIFEST = f"""
 WITH {RECODED},

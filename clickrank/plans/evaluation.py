@@ -83,7 +83,8 @@ def baseline_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     populations = {"all": F.lit(True), "with_events": has_events, "without_events": ~has_events}
-    return users.agg(F.array(*(population(*item) for item in populations.items())).alias("rows")).select(F.inline("rows"))
+    rows = F.array(*(population(name, belongs) for name, belongs in populations.items()))
+    return users.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

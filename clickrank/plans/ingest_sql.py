@@ -11,7 +11,8 @@ _USER_NAMES = ["id", "date_account_created", "timestamp_first_active", "age", "s
 
 def _texts(table: str, required: list[str], optional: list[str]) -> str:
     """Each data line with ``fits``, which says whether it matches its header, and its fields as text."""
-    fields = ", ".join(f"nullif(l.fields[list_position(h.fields, '{name}')], '') AS {name}" for name in required + optional)
+    names = required + optional
+    fields = ", ".join(f"nullif(l.fields[list_position(h.fields, '{name}')], '') AS {name}" for name in names)
     return f"""(
     WITH split AS (
         SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,

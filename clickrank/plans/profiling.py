@@ -70,7 +70,7 @@ def approx_action_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of each action's gaps, to judge the threshold that separates visits."""
+    """Estimated quantiles of each action's gaps, to check the threshold that separates visits."""
     tables = Tables(spark, data_dir)
     events = recoded_events(tables["session_log"].dropna(subset="secs_elapsed"), tables["action_aliases"])
     return estimate_quantiles(events, "action", "secs_elapsed", GAP_PERCENTS).toDF("action", "percent", "gaps", "secs")

@@ -61,7 +61,8 @@ class Stages:
                 require_one_row_each(stored, self.tables["test_users"], "id")
             log.info("%s: %d rows, %d features", stage, stored.count(), len(manifest))
             finished[stage] = run_no
-            self._journal.replace(local_frame(stored.sparkSession, finished.items(), "stage string, run int").coalesce(1))
+            entries = local_frame(self.tables.spark, finished.items(), "stage string, run int")
+            self._journal.replace(entries.coalesce(1))
 
     def rows(self, stage: str) -> DataFrame:
         return self.workspace.table(stage).read()

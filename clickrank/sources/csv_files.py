@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.csv_fields import is_readable, split_record, typed_value, unquote
 from clickrank.operators.bounded import lookup_join
-from clickrank.operators.slicing import sum_before
+from clickrank.operators.slicing import number_rows, sum_before
 from clickrank.settings import LABEL_COLUMN
 from clickrank.sources.stored import StoredTable
 from clickrank.sources.tables import EVENT_TYPES, USER_TYPES
@@ -64,13 +64,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A line's number is its place in its split plus the lengths of the file's earlier splits, so no line is shuffled.
     """
-    split = F.struct(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"))
-    place = F.monotonically_increasing_id()
-    lines = materialise(spark.read.text(path).select(split.alias("split"), place.alias("place"), "value"))
+    source = F.col("_metadata")
+    split = F.struct(source["file_path"].alias("file_name"), source["file_block_start"].alias("start"))
+    columns = split.alias("split"), F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")
+    lines = materialise(spark.read.text(path).select(*columns))
     splits = materialise(lines.groupBy("split").agg(F.count("*").alias("lines"), F.min("place").alias("first_place")))
     offsets = sum_before(splits.select("*", "split.*"), "file_name", ["start"], F.col("lines"), "earlier")
     line_no = F.col("earlier") + F.col("place") - F.col("first_place") + 1
-    return lookup_join(lines, offsets, "split").select("file_name", line_no.alias("line_no"), F.col("value").alias("line"))
+    return lookup_join(lines, offsets, "split").select("file_name", line_no.alias("line_no"), "line")
 
 
 def with_sequence(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def as_tuples(table: pa.Table) -> list[tuple]:
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ by the error of summing in another order."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     exact_first = sorted(expected.schema, key=lambda field: field.type == pa.float64())
     order = [(field.name, "ascending") for field in exact_first]
     for ours, theirs in zip(as_tuples(found.sort_by(order)), as_tuples(expected.sort_by(order))):

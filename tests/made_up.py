@@ -17,11 +17,10 @@ _USER = [
     ("signup_flow", "int64"),
     *((name, "string") for name in CATEGORICAL_COLUMNS),
 ]
+_EVENT = [("user_id", "string"), ("action", "string"), ("secs_elapsed", "double")]
 _LINES = [("file_name", "string"), ("line_no", "int64"), ("line", "string")]
 COLUMNS = {
-    "session_log": [
-        ("seq", "int64"), ("user_id", "string"), ("action", "string"), ("secs_elapsed", "double"), ("batch_no", "int32"),
-    ],
+    "session_log": [("seq", "int64"), *_EVENT, ("batch_no", "int32")],
     "train_users": [*_USER, ("country_destination", "string"), ("seq", "int64")],
     "test_users": _USER,
     "action_aliases": [("action", "string"), ("canonical", "string")],
@@ -38,6 +37,8 @@ AWKWARD_TEXTS = [
     "café", "café", "ｍ", "\U0001f9ed", "id", "user_id", "age", "sessions", "null", "long" * 600,
 ]
 GAPS = [0.0, 5.0, 5.0, 60.0, 60.0, 700.0, -3.0, 1199.999, 1200.0, 1200.001, 9e9, math.inf, math.nan, None]
+DATES = ["2020-02-29", "2021-12-31", "2019-01-05", "2021-02-29", "2021-1-05", " 2021-01-05", "2021-01-05\n", None]
+TIMES = [20200229235959, 20190101000000, 20210229120000, 20210101240000, 20210101120060, 20210101, -1, None]
 COUNTRIES = ["NDF", "NDF", "NDF", "US", "US", "other", "FR", "IT", "ES", "us"]
 
 
@@ -49,9 +50,9 @@ def write_rows(path: Path, table: str, rows: list) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
-def write_tables(folder: Path, **rows: list) -> str:
-    """A data folder with the given tables; the others are empty."""
-    for table in COLUMNS:
+def write_tables(folder: Path, skip: str | None = None, **rows: list) -> str:
+    """A data folder with every table but ``skip``; those that are not given are empty."""
+    for table in COLUMNS.keys() - {skip}:
         write_rows(folder / f"{table}.parquet", table, rows.get(table, []))
     return str(folder)
 
@@ -72,12 +73,8 @@ def awkward_rows(seed: int = 7) -> dict[str, list]:
     def profile(user: str, levels: list[str]) -> dict:
         return {
             "id": user,
-            "date_account_created": rng.choice(
-                ["2020-02-29", "2021-12-31", "2019-01-05", "2021-02-29", "2021-1-05", " 2021-01-05", "2021-01-05\n", None]
-            ),
-            "timestamp_first_active": rng.choice(
-                [20200229235959, 20190101000000, 20210229120000, 20210101240000, 20210101120060, 20210101, -1, None]
-            ),
+            "date_account_created": rng.choice(DATES),
+            "timestamp_first_active": rng.choice(TIMES),
             "age": rng.choice([18.0, 33.5, 1985.0, 0.0, -1.0, math.nan, None]),
             "signup_flow": rng.choice([0, 0, 3, 25, -2, None]),
             **{name: rng.choice([None, *levels[place : place + 5]]) for place, name in enumerate(CATEGORICAL_COLUMNS)},
@@ -133,16 +130,19 @@ def _event_files(rng: random.Random) -> dict[str, list[str]]:
     gaps = ["1", "30.", ".5", "+7", "-2e1", "1.2e3", "1201", "NaN", "", '""', '"5"', "12s", "5d", " 5", "nan", "Infinity"]
 
     def fields() -> tuple[str, str, str]:
-        return rng.choice(["f1", "f1", "f2", "f3", "f4", '"f5"', ""]), _quoted(rng.choice(AWKWARD_TEXTS)), rng.choice(gaps)
+        user = rng.choice(["f1", "f1", "f2", "f3", "f4", '"f5"', ""])
+        return user, _quoted(rng.choice(AWKWARD_TEXTS)), rng.choice(gaps)
 
-    damaged = ["", " ", "f1,view", "f1,view,1,", 'f1,vi"ew,1', 'f1,"view"x,1', '"f1,view,1', "user_id,action,secs_elapsed"]
+    header = "user_id,action,secs_elapsed"
+    reordered = [",{2},{1},{0},later".format(*fields()) for _ in range(100)]
+    damaged = ["", " ", "f1,view", "f1,view,1,", 'f1,vi"ew,1', 'f1,"view"x,1', '"f1,view,1', header]
     return {
-        "a.csv": ["user_id,action,secs_elapsed", *(",".join(fields()) for _ in range(150)), *damaged, "f1,10,1"],
-        "b.csv": ['x,"secs_elapsed",action,user_id,action', *(",{2},{1},{0},later".format(*fields()) for _ in range(99))],
+        "a.csv": [header, *(",".join(fields()) for _ in range(150)), *damaged, "f1,10,1"],
+        "b.csv": ['x,"secs_elapsed",action,user_id,action', *reordered],
         "c.csv": ["user_id,Action,secs_elapsed", "f1,view,1"],
-        "d.csv": ["", "user_id,action,secs_elapsed", "f1,view,1"],
+        "d.csv": ["", header, "f1,view,1"],
         "e.csv": ['user_id,action,"secs_elapsed', "f1,view,1"],
-        "f.csv": ["user_id,action,secs_elapsed"],
+        "f.csv": [header],
     }
 
 
