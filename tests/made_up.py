@@ -127,7 +127,8 @@ def _quoted(text: str) -> str:
 
 
 def _event_files(rng: random.Random) -> dict[str, list[str]]:
-    gaps = ["1", "30.", ".5", "+7", "-2e1", "1.2e3", "1201", "NaN", "", '""', '"5"', "12s", "5d", " 5", "nan", "Infinity"]
+    gaps = ["1", "30.", ".5", "+7", "-2e1", "1.2e3", "1201", "NaN", "", '""', '"5"']
+    gaps += ["12s", "5d", " 5", "nan", "Infinity"]
 
     def fields() -> tuple[str, str, str]:
         user = rng.choice(["f1", "f1", "f2", "f3", "f4", '"f5"', ""])
