@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from clickrank.functions.values import dense_values
 from clickrank.models.base import MllibClassifier, rank_users
 from clickrank.operators.bounded import local_frame
+from clickrank.operators.dataset import Dataset
 from clickrank.operators.features import scoring_rows
-from clickrank.operators.ranking import explode_guesses
+from clickrank.operators.ranking import explode_guesses, name_probabilities
 from clickrank.sources.workspace import Workspace
 
 _CARD = "pipeline string, features array<string>, classes array<string>, seen array<struct<label:string,users:bigint>>"
@@ -42,6 +43,12 @@ class NamedModel:
         card = (pipeline, list(self.features), list(self.classifier.classes), list(self.classifier.seen.items()))
         workspace.table(name).replace(local_frame(workspace.spark, [card], _CARD))
 
+    def probabilities(self, data: Dataset) -> DataFrame:
+        """``(id, country, prob)`` for the users to be ranked, whose features must be the model's."""
+        if data.features != list(self.features):
+            raise ValueError("the model was fitted on other features")
+        return name_probabilities(self.classifier.predict(data.score), self.classifier.classes)
+
     def rank(self, users: DataFrame, activity: DataFrame) -> DataFrame:
         """``(id, rank, country, prob)`` for raw user rows. No user's ranking depends on the other users."""
         vector = dense_values(F.col("cells"), self.features).alias("features")

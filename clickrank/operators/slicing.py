@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 from clickrank.functions.values import array_literal
 from clickrank.settings import SEED
 
-MAX_SLICES = 1 << 15
+MAX_SLICES = 1 << 16
 _ROWS_PER_SLICE = 4_000_000
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 16
@@ -41,8 +41,8 @@ def plan_slices(rows: DataFrame, key: str, order: Sequence[str]) -> Slicing:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(MAX_SLICES, max(_SLICES_PER_PARTITION * partitions, total // _ROWS_PER_SLICE))
     probes = slices * _PROBES_PER_SLICE
-    places = rows.select(key, *order).where(F.col(key).isNotNull())
-    probed = places.sample(min(1.0, probes / max(total, 1)), SEED).orderBy(key, *order).limit(2 * probes).collect()
+    places = rows.select(key, *order).dropna()
+    probed = sorted(places.sample(min(1.0, probes / max(total, 1)), SEED).collect())
 
     cuts = []
     for _, group in groupby(probed, key=lambda place: place[0]):
@@ -67,7 +67,7 @@ def sum_before(rows: DataFrame, key: str, order: Sequence[str], amount: Column,
         frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("_amount").over(frame) - F.col("_amount")
 
-    # One row per slice of a split group: at most two per cut, and there are at most 2 * MAX_SLICES cuts.
+    # Safe to broadcast: at most two rows per cut, and the cuts stay near MAX_SLICES however large the table is.
     offsets = (
         sliced.where(slicing.is_split)
         .groupBy(key, "_slice")

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.concurrency import run_together
@@ -28,27 +29,32 @@ class AllFeatures:
         return candidate_features(self.train.manifest, self.score.manifest)
 
 
-def all_features(tables: Tables) -> AllFeatures:
-    """Summarise the log and join it to both user tables, once."""
-    train_users, test_users = tables["train_users"], tables["test_users"]
-    activity, train_profile, score_profile = run_together(
+def all_features(tables: Tables, workspace: Workspace) -> AllFeatures:
+    """Join both user tables to the activity: the one stored in the work folder if there is one, else the log's."""
+    train_users, test_users, stages = tables["train_users"], tables["test_users"], Stages(tables, workspace)
+
+    def from_log() -> tuple[DataFrame, Manifest]:
+        summary = summarise_activity(tables["session_log"], tables["action_aliases"])
+        return summary.rows, event_manifest(summary.actions)
+
+    (activity, event_features), train_profile, score_profile = run_together(
         tables.spark,
-        lambda: summarise_activity(tables["session_log"], tables["action_aliases"]),
+        stages.activity if stages.has_activity() else from_log,
         lambda: profile_manifest(train_users),
         lambda: profile_manifest(test_users),
     )
-    rows = materialise(rows_of_both_sides(train_users, test_users, activity.rows))
-    event_features = event_manifest(activity.actions)
+    rows = materialise(rows_of_both_sides(train_users, test_users, activity))
     return AllFeatures(
         SparseMatrix(rows.where(F.col("side") == "train").drop("side"), train_profile + event_features),
         SparseMatrix(rows.where(F.col("side") == "score").select("id", "cells"), score_profile + event_features),
     )
 
 
-def model_input(tables: Tables, workspace: Workspace | None = None) -> Dataset:
+def model_input(tables: Tables, workspace: Workspace) -> Dataset:
     """The selected features of both sides: those stored in the work folder if there are any, else computed now."""
-    if workspace and PREPARE in (stages := Stages(tables, workspace)).finished():
+    stages = Stages(tables, workspace)
+    if PREPARE in stages.finished():
         return stages.dataset()
-    features = all_features(tables)
+    features = all_features(tables, workspace)
     kept = [selected.feature for selected in select_best(features.train, features.candidates)]
     return Dataset(training_vectors(features.train, kept), scoring_vectors(features.score, kept), kept)

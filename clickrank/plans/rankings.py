@@ -11,7 +11,7 @@ from clickrank.operators.ranking import collect_guesses, constant_ranking, explo
 from clickrank.operators.users import labelled, scoring_users
 from clickrank.sources.submissions import safe_name, timestamped, write_submission
 from clickrank.sources.tables import Tables
-from clickrank.sources.workspace import Workspace, materialise
+from clickrank.sources.workspace import Workspace
 
 PEER_SEGMENT = ("gender", "language")
 
@@ -35,13 +35,14 @@ def segment_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_top5_rankings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Turn the class scores of outside models into top-five rankings, and write one submission per model."""
-    by = ["model", "id"]
-    lists = materialise(collect_guesses(rank_scores(Tables(spark, data_dir)["outside_scores"], by), by))
-    folder, run_time = Workspace(spark, work_dir).root, datetime.now()
+    by, workspace, run_time = ["model", "id"], Workspace(spark, work_dir), datetime.now()
+    ranked = collect_guesses(rank_scores(Tables(spark, data_dir)["outside_scores"], by), by)
+    # One folder per model, so that each export reads only its own rows. A model's name may not suit a folder.
+    lists = workspace.table("top_lists").replace(ranked.withColumn("folder", F.xxhash64("model")), partitionBy="folder")
 
     def export(model: str) -> None:
-        name = timestamped(f"results_{safe_name(model)}.csv", run_time)
-        write_submission(lists.where(F.col("model") == model), folder, name)
+        own = lists.where((F.col("folder") == F.xxhash64(F.lit(model))) & (F.col("model") == model))
+        write_submission(own, workspace.root, timestamped(f"results_{safe_name(model)}.csv", run_time))
 
     models = collect_at_most(lists.select("model").distinct(), MAX_MODELS, "models")
     map_jobs(spark, export, [row.model for row in models])

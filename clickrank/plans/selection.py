@@ -32,15 +32,18 @@ def selected_features(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = KEPT_FEATURES
 ) -> DataFrame:
     """Store and return the features that survive selection, with their place in the model and their scores."""
-    features = all_features(Tables(spark, data_dir))
+    workspace = Workspace(spark, work_dir)
+    features = all_features(Tables(spark, data_dir), workspace)
     selected = select_best(features.train, features.candidates, k)
     listing = local_frame(spark, selected, "feature string, position int, score_rank int, score double")
-    return Workspace(spark, work_dir).table("selected_features").replace(listing.coalesce(1))
+    return workspace.table("selected_features").replace(listing.coalesce(1))
 
 
-def selection_by_fold(spark: SparkSession, data_dir: str, k: int = KEPT_FEATURES) -> DataFrame:
+def selection_by_fold(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = KEPT_FEATURES
+) -> DataFrame:
     """The features selected without each fold's labels, and in how many folds each one is kept."""
-    features = all_features(Tables(spark, data_dir))
+    features = all_features(Tables(spark, data_dir), Workspace(spark, work_dir))
     folded = SparseMatrix(materialise(with_folds(features.train.rows)), features.train.manifest)
     folds_kept = F.count("*").over(Window.partitionBy("feature")).cast("int")
     return select_best_by_fold(folded, features.candidates, k).drop("position").withColumn("folds_kept", folds_kept)

@@ -81,9 +81,12 @@ class Stages:
         score = rows.where(F.col("side") == "score").select("id", "features")
         return Dataset(train, score, self.manifest(PREPARE).names)
 
+    def has_activity(self) -> bool:
+        return self.workspace.table("activity").exists()
+
     def activity(self) -> tuple[DataFrame, Manifest]:
         """The stored activity of all users and its feature names. The log is summarised once for both tables."""
-        if not self.workspace.table("activity").exists():
+        if not self.has_activity():
             activity = summarise_activity(self.tables["session_log"], self.tables["action_aliases"])
             event_manifest(activity.actions).save(self.workspace.table("activity_manifest"))
             self.workspace.table("activity").replace(activity.rows)
