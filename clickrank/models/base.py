@@ -2,6 +2,7 @@
 
 A classifier is fitted on rows of ``(id, label, features)``, where ``features`` is a vector or an array. Its
 ``predict`` replaces ``features`` by ``probability``, an array with one value for each of its ``classes``.
+The rows to predict must differ in more than their features.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.values import array_literal, dense_values
 from clickrank.operators.ranking import rank_probabilities
+from clickrank.operators.scaling import Scaler
 from clickrank.operators.splits import fit_classes
 from clickrank.operators.vectors import feature_vector
 from clickrank.settings import TOP_K
+from clickrank.sources.workspace import materialise
 
 # The columns that the MLlib estimators read and write.
 VECTOR, TARGET, ESTIMATE = "_vector", "_target", "_estimate"
@@ -35,6 +38,26 @@ def rank_users(model: Classifier, rows: DataFrame, k: int = TOP_K) -> DataFrame:
     return rank_probabilities(model.predict(rows), model.classes, k)
 
 
+@dataclass(frozen=True)
+class Standardised:
+    """A classifier that needs standardised features, with the training statistics that provide them."""
+
+    scaler: Scaler
+    model: Classifier
+
+    @classmethod
+    def fit(cls, fit_model: Callable[..., Classifier], rows: DataFrame, classes: Sequence[str]) -> "Standardised":
+        scaler = Scaler.fit(rows)
+        return cls(scaler, fit_model(materialise(scaler.apply(rows)), classes))
+
+    @property
+    def classes(self) -> Sequence[str]:
+        return self.model.classes
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return self.model.predict(self.scaler.apply(rows))
+
+
 @dataclass(frozen=True)
 class MllibClassifier:
     """A fitted pipeline over the classes ``seen`` in training, given with their sizes; others get probability 0.

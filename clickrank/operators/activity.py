@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickrank.concurrency import run_together
 from clickrank.operators.bounded import collect_at_most
+from clickrank.operators.consolidate import gathered_map, regroup
 from clickrank.operators.events import action_counts, recoded_events
 from clickrank.operators.visits import visit_stats
 
@@ -36,8 +36,7 @@ def require_few_actions(events: DataFrame) -> None:
 
 def action_maps(counts: DataFrame) -> DataFrame:
     """``(user_id, actions)`` from ``action_counts``. Run :func:`fit_actions` first: its check bounds each map."""
-    entries = F.collect_list(F.struct("action", "events"))
-    return counts.groupBy("user_id").agg(F.map_from_entries(entries).alias("actions"))
+    return regroup(counts, "user_id").agg(gathered_map("action", "events").alias("actions"))
 
 
 def summarise_activity(log: DataFrame, aliases: DataFrame, order: Sequence[str] = ("seq",)) -> Activity:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,19 @@ def rows_with_unique_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(repeated_keys(rows, key), key, "left_anti")
 
 
+def regroup(aggregated: DataFrame, *keys: str) -> GroupedData:
+    """Group already aggregated rows in order to gather them into maps.
+
+    Gathering before the shuffle would shrink nothing, and would build and serialise a list for nearly every row.
+    """
+    return aggregated.repartition(*keys).groupBy(*keys)
+
+
+def gathered_map(key: Column | str, value: Column | str) -> Column:
+    """The aggregate that makes a map of a group's rows, whose keys must be distinct and bounded in number."""
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
 def merge_partials(partials: DataFrame, key: str) -> DataFrame:
     """Add up rows of ``(key, cells)`` by feature name, giving ``(key, cells, partials)``.
 
@@ -57,8 +70,8 @@ def merge_partials(partials: DataFrame, key: str) -> DataFrame:
         .groupBy(key, "feature")
         .agg(F.sum("value").alias("value"), F.count("*").alias("partials"))
     )
-    cells = F.map_from_entries(F.collect_list(F.struct("feature", "value")))
-    return totals.groupBy(key).agg(cells.alias("cells"), F.max("partials").alias("partials"))
+    cells = gathered_map("feature", "value")
+    return regroup(totals, key).agg(cells.alias("cells"), F.max("partials").alias("partials"))
 
 
 def require_one_row_each(table: DataFrame, expected_keys: DataFrame, key: str) -> None:

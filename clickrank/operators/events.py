@@ -1,11 +1,10 @@
-"""Selecting, cleaning and counting the events of the clickstream."""
+"""Cleaning and counting the events of the clickstream."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.gaps import minutes
-from clickrank.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast, local_frame, lookup_join
-from clickrank.operators.slicing import plan_slices
+from clickrank.operators.bounded import local_frame, lookup_join
 from clickrank.settings import ACTION_GROUPS, MISSING_ACTION
 
 
@@ -20,19 +19,6 @@ def with_user(log: DataFrame) -> DataFrame:
     return log.where(F.col("user_id").isNotNull())
 
 
-def events_of(log: DataFrame, users: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The events of some users, who are given as a stored table of distinct ``user_id``.
-
-    With few users the log is not shuffled. With many, only the events of ordinary users are; those of robots stay
-    where they are and meet the robots' own ids, of which there are few by construction.
-    """
-    if fits_broadcast(users, max_bytes):
-        return log.join(F.broadcast(users), "user_id", "left_semi")
-    is_robot = plan_slices(log, "user_id", ()).is_split
-    of_robots = log.where(is_robot).join(F.broadcast(users.where(is_robot)), "user_id", "left_semi")
-    return log.where(~is_robot).join(users, "user_id", "left_semi").unionByName(of_robots)
-
-
 def latest_batch(log: DataFrame) -> int:
     """The number of the log's last delivery; 0 for an empty log."""
     return log.agg(F.max("batch_no")).first()[0] or 0

@@ -1,12 +1,11 @@
 """From user profiles and activity to one feature row per user."""
 
-from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.values import nan_to_null
-from clickrank.operators.encoding import indicator_name
 from clickrank.operators.manifest import ACTION_PREFIX, VISIT_FEATURES
 from clickrank.operators.users import both_sides, date_features, labelled
 from clickrank.settings import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
@@ -35,25 +34,14 @@ def _with_activity(users: DataFrame, activity: DataFrame, how: str) -> DataFrame
 
 
 def _cells() -> Column:
-    """A map of a user's non-zero features by name.
+    """A map of a user's features by name, without the indicators and action counts that are 0.
 
     It needs nothing fitted and has an indicator for each of the user's values. A manifest decides later which
-    names count, and so drops first levels, unseen levels and unseen actions.
+    names count, and so drops first levels, unseen levels and unseen actions. A missing value gives the bare name
+    of its column, which no manifest lists.
     """
-    numbers = {name: nan_to_null(F.col(name).cast("double")) for name in NUMERIC_COLUMNS}
-    visits = {name: F.col(name) for name in VISIT_FEATURES}
-    indicators = [_cell(indicator_name(F.lit(name), F.col(name)), F.lit(1)) for name in CATEGORICAL_COLUMNS]
-    fixed = F.array(*_named_cells(numbers | date_features() | visits), *indicators)
-    actions = F.transform(
-        F.map_entries("actions"), lambda entry: _cell(F.concat(F.lit(ACTION_PREFIX), entry["key"]), entry["value"])
-    )
-    filled = F.filter(fixed, lambda cell: cell["feature"].isNotNull() & (cell["value"] != 0))
-    return F.map_from_entries(F.concat(filled, F.coalesce(actions, F.array()))).alias("cells")
-
-
-def _named_cells(values: Mapping[str, Column]) -> list[Column]:
-    return [_cell(F.lit(name), value) for name, value in values.items()]
-
-
-def _cell(feature: Column, value: Column) -> Column:
-    return F.struct(feature.alias("feature"), value.cast("double").alias("value"))
+    numbers = {name: nan_to_null(F.col(name).cast("double")) for name in (*NUMERIC_COLUMNS, *VISIT_FEATURES)}
+    entries = [(F.lit(name), F.coalesce(value, F.lit(0.0))) for name, value in (numbers | date_features()).items()]
+    entries += [(F.concat_ws("_", F.lit(name), F.col(name)), F.lit(1.0)) for name in CATEGORICAL_COLUMNS]
+    actions = F.transform_keys("actions", lambda action, _: F.concat(F.lit(ACTION_PREFIX), action))
+    return F.map_concat(F.create_map(*chain(*entries)), F.coalesce(actions, F.create_map())).alias("cells")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.gains import top_classes
 from clickrank.functions.values import array_literal, dense_values
 from clickrank.operators.bounded import lookup_join
-from clickrank.operators.consolidate import first_per_group
+from clickrank.operators.consolidate import first_per_group, gathered_map
 from clickrank.operators.splits import fit_classes
 from clickrank.settings import BASELINE_RANKING, TOP_K
 
@@ -62,7 +62,7 @@ def peer_ranking(known: DataFrame, users: DataFrame, segment: Sequence[str], k:
     """
     sizes = fit_classes(known)
     classes, key = list(sizes), F.struct(*segment).alias("segment")
-    counts = F.map_from_entries(F.collect_list(F.struct("label", "count")))
+    counts = gathered_map("label", "count")
     segments = known.groupBy(key, "label").count().groupBy("segment").agg(counts.alias("counts"))
     votes = segments.select("segment", dense_values(F.col("counts"), classes).alias("votes"))
     everybody = array_literal(sizes.values(), "bigint")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clickrank.functions.values import array_literal
+from clickrank.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast
 from clickrank.settings import SEED
 
 MAX_SLICES = 1 << 16
@@ -51,7 +52,7 @@ def plan_slices(rows: DataFrame, key: str, order: Sequence[str]) -> Slicing:
         return Slicing(F.lit(0), F.lit(False))
     cut_places = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(places.schema))
     is_split = F.col(key).isin(sorted({cut[0] for cut in cuts}))
-    passed = _count_not_above(cut_places, len(cuts), F.struct(key, *order))
+    passed = _count_not_above(cut_places, len(cuts), places.columns)
     return Slicing(F.when(is_split, passed).otherwise(0), is_split)
 
 
@@ -86,11 +87,32 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return sum_before(rows.withColumn("_all", F.lit(0)), "_all", order, F.lit(1), name).drop("_all")
 
 
-def _count_not_above(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
+def restrict_to(rows: DataFrame, wanted: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The rows of some groups, which are given as a stored table of distinct ``key`` values.
+
+    If those are few, ``rows`` is not shuffled. Otherwise only its ordinary groups are; the oversized ones stay where
+    they lie and are sent their own keys, of which there is at most one per cut.
+    """
+    if fits_broadcast(wanted, max_bytes):
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    is_oversized = plan_slices(rows, key, ()).is_split
+    oversized = rows.where(is_oversized).join(F.broadcast(wanted.where(is_oversized)), key, "left_semi")
+    return rows.where(~is_oversized).join(wanted, key, "left_semi").unionByName(oversized)
+
+
+def _count_not_above(ascending: Column, length: int, columns: Sequence[str]) -> Column:
+    """How many structs of a sorted array are at most the row's own ``columns``, by binary search."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(_is_not_above(F.get(ascending, found + step - 1), columns), found + step).otherwise(found)
+
     steps = array_literal((1 << bit for bit in reversed(range(length.bit_length()))), "int")
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found),
-    )
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _is_not_above(cut: Column, columns: Sequence[str]) -> Column:
+    """``cut <= struct(*columns)``, spelt out because Spark compares structs several times more slowly."""
+    name, *later = columns
+    if not later:
+        return cut[name] <= F.col(name)
+    return F.when(cut[name] == F.col(name), _is_not_above(cut, later)).otherwise(cut[name] < F.col(name))

@@ -2,6 +2,10 @@
 
 A break belongs to the visit it closes and is not a page, so two breaks in a row make an empty visit. The pages
 after a user's last break form an open visit, which the statistics leave out.
+
+The statistics work on runs, rows of ``(pages, visits, sessions)``. A run stands for ``visits`` closed visits of
+``pages`` pages each or, if ``visits`` is 0, for pages that are still open. An event is the smallest run, and the
+same step fuses events into the summary of a slice, and summaries into a whole history.
 """
 
 from collections.abc import Sequence
@@ -14,8 +18,9 @@ from clickrank.operators.events import with_user
 from clickrank.operators.slicing import plan_slices, sum_before
 from clickrank.settings import VISIT_GAP_SECS
 
-# Where a run of pages lies in its slice: up to the first break, between two breaks, or after the last one.
+# Where a run lies in its slice: up to the first break, between two breaks, or after the last one.
 _HEAD, _INNER, _TAIL = 0, 1, 2
+_SUMMARY_ORDER = ("slice", "place")
 
 
 def number_visits(log: DataFrame, order: Sequence[str] = ("seq",), gap_secs: float = VISIT_GAP_SECS) -> DataFrame:
@@ -46,7 +51,7 @@ def visit_stats(log: DataFrame, order: Sequence[str] = ("seq",), gap_secs: float
 def visit_lengths(log: DataFrame, order: Sequence[str] = ("seq",), gap_secs: float = VISIT_GAP_SECS) -> DataFrame:
     """Closed visits as ``(user_id, pages, visits)``: the user had that many more visits of that length."""
     summaries = summarise_slices(log, plan_slices(log, "user_id", order).number, order, gap_secs)
-    return _join_across_slices(summaries).where(F.col("visits") > 0).select("user_id", "pages", "visits")
+    return _fuse(summaries, ["user_id"], _SUMMARY_ORDER).where(F.col("visits") > 0).select("user_id", "pages", "visits")
 
 
 def summarise_slices(
@@ -54,50 +59,58 @@ def summarise_slices(
 ) -> DataFrame:
     """Reduce each slice of a user's events to its two loose ends and a histogram of the visits between them.
 
-    ``slice_no`` must never fall along a user's order. The result has one row per ``(user_id, slice, place, pages)``
-    with its ``visits``, ``events`` and ``sessions``. A slice of n events has about sqrt(2n) such rows at most.
+    ``slice_no`` must never fall along a user's order. The result has one run per ``(user_id, slice, place, pages)``,
+    and a slice of n events has about sqrt(2n) of those at most.
     """
     gap = F.col("secs_elapsed")
-    marked = with_user(log).select(
+    breaks = is_break(gap, gap_secs).cast("int")
+    runs = with_user(log).select(
         "user_id",
         *order,
         slice_no.alias("slice"),
-        is_break(gap, gap_secs).cast("int").alias("breaks"),
-        is_session(gap, gap_secs).alias("is_session"),
-    )
-    so_far = Window.partitionBy("user_id", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    runs = (
-        marked.withColumn("run", F.sum("breaks").over(so_far) - F.col("breaks"))
-        .groupBy("user_id", "slice", "run")
-        .agg(F.sum("breaks").alias("visits"), F.count("*").alias("events"), F.count_if("is_session").alias("sessions"))
-    )
-    place = F.when(F.col("visits") == 0, _TAIL).when(F.col("run") == 0, _HEAD).otherwise(_INNER)
-    pages = F.col("events") - F.col("visits")
-    return runs.groupBy("user_id", "slice", place.alias("place"), pages.alias("pages")).agg(
-        *(F.sum(name).alias(name) for name in ("visits", "events", "sessions"))
+        (1 - breaks).alias("pages"),
+        breaks.alias("visits"),
+        is_session(gap, gap_secs).cast("int").alias("sessions"),
     )
+    return _summarise(runs, order)
+
+
+def coarsen_summaries(summaries: DataFrame) -> DataFrame:
+    """Merge stored summaries of any number of slices into those of a bounded number per user."""
+    coarse = plan_slices(summaries, "user_id", ["slice"]).number
+    return _summarise(summaries.withColumns({"fine": F.col("slice"), "slice": coarse}), ["fine", "place"])
 
 
 def stats_of_summaries(summaries: DataFrame) -> DataFrame:
     """The rows of :func:`visit_stats`, from all the slice summaries of each user."""
+    pages, visits = F.col("pages"), F.col("visits")
     return (
-        _join_across_slices(summaries)
+        _fuse(summaries, ["user_id"], _SUMMARY_ORDER)
         .groupBy("user_id")
         .agg(
-            F.sum("events").alias("events"),
+            F.sum(F.when(visits > 0, (pages + 1) * visits).otherwise(pages)).alias("events"),
             F.sum("sessions").alias("sessions"),
-            F.sum("visits").alias("closed_visits"),
-            F.percentile("pages", 0.5, F.col("visits")).alias("median_pages_per_visit"),
+            F.sum(visits).alias("closed_visits"),
+            F.percentile(pages, 0.5, visits).alias("median_pages_per_visit"),
         )
     )
 
 
-def _join_across_slices(summaries: DataFrame) -> DataFrame:
-    """Lengthen the first visit of each slice by the pages that earlier slices left open."""
-    history = Window.partitionBy("user_id").orderBy("slice", "place")
-    before = history.rowsBetween(Window.unboundedPreceding, -1)
-    is_head = F.col("place") == _HEAD
-    left_open = F.coalesce(F.sum(F.when(F.col("place") == _TAIL, F.col("pages"))).over(before), F.lit(0))
-    already_closed = F.coalesce(F.max(F.when(is_head, F.col("left_open"))).over(before), F.lit(0))
-    carried = F.when(is_head, F.col("left_open") - already_closed).otherwise(0)
-    return summaries.withColumn("left_open", left_open).withColumn("pages", F.col("pages") + carried)
+def _summarise(runs: DataFrame, order: Sequence[str]) -> DataFrame:
+    place = F.when(F.col("visits") == 0, _TAIL).when(F.col("run_no") == 0, _HEAD).otherwise(_INNER)
+    return (
+        _fuse(runs, ["user_id", "slice"], order)
+        .groupBy("user_id", "slice", place.alias("place"), "pages")
+        .agg(F.sum("visits").alias("visits"), F.sum("sessions").alias("sessions"))
+    )
+
+
+def _fuse(runs: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the open runs of each group to the closed run that follows them, and number the results."""
+    closes = (F.col("visits") > 0).cast("int")
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        runs.withColumn("run_no", F.sum(closes).over(so_far) - closes)
+        .groupBy(*by, "run_no")
+        .agg(*(F.sum(name).alias(name) for name in ("pages", "visits", "sessions")))
+    )

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from clickrank.functions.gaps import is_session
 from clickrank.operators.activity import fit_actions, require_few_actions
 from clickrank.operators.consolidate import (
+    gathered_map,
     merge_partials,
+    regroup,
     repeated_keys,
     require_one_row_each,
     rows_with_repeated_key,
     rows_with_unique_key,
 )
-from clickrank.operators.events import action_counts, events_of, latest_batch, recoded_events, with_user
+from clickrank.operators.events import action_counts, latest_batch, recoded_events, with_user
 from clickrank.operators.manifest import ACTION_PREFIX, Manifest
 from clickrank.operators.matrix import SparseMatrix, WideMatrix
+from clickrank.operators.slicing import restrict_to
 from clickrank.operators.visits import visit_stats
 from clickrank.sources.stored import StoredTable
 from clickrank.sources.tables import Tables
@@ -116,7 +119,7 @@ def apply_delivery(table: StoredTable, log: DataFrame, aliases: DataFrame, batch
     makes it harmless to apply a delivery twice.
     """
     changed = materialise(with_user(log).where(F.col("batch_no") == batch_no).select("user_id").distinct())
-    table.upsert(user_totals(events_of(log.where(F.col("batch_no") <= batch_no), changed), aliases))
+    table.upsert(user_totals(restrict_to(log.where(F.col("batch_no") <= batch_no), changed, "user_id"), aliases))
 
 
 def user_totals(log: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -144,10 +147,9 @@ def _user_deliveries(log: DataFrame) -> DataFrame:
 def _partial_activity(events: DataFrame) -> DataFrame:
     """``(batch_no, user_id, cells)`` with the additive features: the action counts and, always, the sessions."""
     require_few_actions(events)
-    counts = F.map_from_entries(F.collect_list(F.struct(F.concat(F.lit(ACTION_PREFIX), "action"), "events")))
-    return (
-        events.groupBy("batch_no", "user_id", "action")
-        .agg(F.count("*").alias("events"), F.count_if(is_session(F.col("secs_elapsed"))).alias("sessions"))
-        .groupBy("batch_no", "user_id")
-        .agg(F.map_concat(counts, F.create_map(F.lit("sessions"), F.sum("sessions"))).alias("cells"))
+    counts = events.groupBy("batch_no", "user_id", "action").agg(
+        F.count("*").alias("events"), F.count_if(is_session(F.col("secs_elapsed"))).alias("sessions")
     )
+    actions = gathered_map(F.concat(F.lit(ACTION_PREFIX), "action"), "events")
+    cells = F.map_concat(actions, F.create_map(F.lit("sessions"), F.sum("sessions")))
+    return regroup(counts, "batch_no", "user_id").agg(cells.alias("cells"))

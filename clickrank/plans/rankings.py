@@ -22,7 +22,7 @@ MAX_MODELS = 10_000
 def constant_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give every user to be ranked the same five destinations, and write them as ``result.csv``."""
     lists = constant_ranking(Tables(spark, data_dir)["test_users"])
-    write_submission(lists, Workspace(spark, work_dir).root, "result.csv", replace=True)
+    write_submission(lists, Workspace(spark, work_dir).root, "result.csv")
     return explode_guesses(lists)
 
 

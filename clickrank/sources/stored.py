@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickrank.sources.filesystem import folders_holding
+
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
 _WRITE_NO = "_write_no"
 
@@ -91,10 +93,8 @@ class StoredTable:
 
     def _current_writes(self) -> list[_Write]:
         """The finished writes from the last full one on, oldest first, one per number."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*_*_*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
         by_number = {}
-        for folder in sorted(status.getPath().getParent().getName() for status in found or ()):
+        for folder in folders_holding(self.spark, f"{self.path}/*_*_*/_SUCCESS"):
             number, kind, _ = folder.split("_")
             by_number[number] = _Write(int(number), kind, f"{self.path}/{folder}")
         writes = sorted(by_number.values())

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clickrank.operators.bounded import broadcast_if_small
 from clickrank.operators.events import cleaned_events, recoded_events, with_user
-from clickrank.operators.visits import stats_of_summaries, summarise_slices
+from clickrank.operators.slicing import restrict_to
+from clickrank.operators.visits import coarsen_summaries, stats_of_summaries, summarise_slices
 from clickrank.sources.tables import Tables
 from clickrank.sources.workspace import Workspace, materialise
 from clickrank.streaming.runner import catch_up, for_each_delivery, stream_table
@@ -63,9 +64,11 @@ def maintain_visit_stats(log: DataFrame, workspace: Workspace, slice_bits: int =
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:
         gaps.append(delivery, batch_id)
-        touched = broadcast_if_small(materialise(delivery.select("user_id", "slice").distinct()))
-        summaries.upsert(summarise_slices(gaps.read().join(touched, ["user_id", "slice"], "left_semi"), F.col("slice")))
-        stats.upsert(stats_of_summaries(summaries.read().join(touched, "user_id", "left_semi")))
+        touched = materialise(delivery.select(*summaries.key).distinct())
+        their_gaps = gaps.read().join(broadcast_if_small(touched), summaries.key, "left_semi")
+        summaries.upsert(summarise_slices(their_gaps, F.col("slice")))
+        histories = materialise(restrict_to(summaries.read(), touched.select("user_id").distinct(), "user_id"))
+        stats.upsert(stats_of_summaries(coarsen_summaries(histories)))
 
     sliced = with_user(log).select("user_id", F.shiftright("seq", slice_bits).alias("slice"), "seq", "secs_elapsed")
     for_each_delivery(sliced, absorb, workspace, "visit_stats")

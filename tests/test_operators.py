@@ -150,7 +150,8 @@ def test_a_second_baseline_replaces_the_first(spark, awkward_data, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     for _ in range(2):
         rows = constant_baseline(spark, awkward_data, str(tmp_path)).count()
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", "result.csv"]
+    earlier, *current = sorted(path.name for path in tmp_path.iterdir())
+    assert earlier.startswith("_replaced") and current == ["notes.txt", "result.csv"]
     assert read_submission(spark, str(tmp_path / "result.csv")).count() == rows
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickrank.operators.bounded import collect_at_most, local_frame, lookup_join
-from clickrank.operators.events import events_of
-from clickrank.operators.slicing import number_rows, plan_slices, sum_before
+from clickrank.operators.slicing import number_rows, plan_slices, restrict_to, sum_before
 
 ROWS = 30_000
 
@@ -54,7 +53,7 @@ def test_lookup_join_equals_a_plain_join(spark, log, how, max_rows):
 @pytest.mark.parametrize("users", [["robot", "u7", "nobody"], ["u7"], []])
 @pytest.mark.parametrize("max_bytes", [-1, 1000], ids=["shuffled", "broadcast"])
 def test_events_of_some_users(spark, log, users, max_bytes):
-    found = events_of(log, local_frame(spark, [(user,) for user in users], "user_id string"), max_bytes)
+    found = restrict_to(log, local_frame(spark, zip(users), "user_id string"), "user_id", max_bytes)
     assert Counter(found.collect()) == Counter(log.where(F.col("user_id").isin(users)).collect())
 
 

@@ -1,6 +1,7 @@
 """Visits and their statistics."""
 
 import math
+import random
 import statistics
 
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickrank.operators.bounded import local_frame
-from clickrank.operators.visits import list_visits, stats_of_summaries, summarise_slices, visit_stats
+from clickrank.operators.visits import coarsen_summaries, list_visits, stats_of_summaries, summarise_slices, visit_stats
 from tests.made_up import GAPS
 
 
@@ -62,3 +63,10 @@ def test_statistics_do_not_depend_on_where_histories_are_cut(spark, histories, s
 def test_one_visit_can_span_all_of_a_robots_slices(spark):
     gaps = [1] * 5000 + [1500] + [1] * 10
     assert visit_stats(log_of(spark, {"robot": gaps})).collect() == [("robot", 5011, 1, 1, 5000.0)]
+
+
+def test_a_robots_many_small_slices_can_be_merged_into_a_few(spark):
+    gaps = random.Random(3).choices(GAPS, k=9000)
+    coarse = coarsen_summaries(summarise_slices(log_of(spark, {"robot": gaps}), F.floor(F.col("seq") / 7)))
+    assert 1 < coarse.select("slice").distinct().count() < 50
+    assert stats_of_summaries(coarse).collect() == [("robot", *stats_by_hand(gaps))]
