@@ -15,6 +15,9 @@ import clickrank
 # The few functions that run in Python workers travel with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(clickrank)
 
+_VALUES_PER_CHUNK = 1 << 18
+_MIN_ROWS_PER_CHUNK = 128
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays, one per row."""
@@ -33,6 +36,12 @@ def marked_columns(marks: np.ndarray, numbers: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, numbers[np.nonzero(marks)[1]].astype(np.int32))
 
 
+def row_chunks(rows: int, width: int) -> list[slice]:
+    """Runs of rows such that a matrix of that width stays small."""
+    step = max(_MIN_ROWS_PER_CHUNK, _VALUES_PER_CHUNK // width)
+    return [slice(start, start + step) for start in range(0, rows, step)]
+
+
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 

@@ -101,7 +101,7 @@ def upsert_latest_batch(spark: SparkSession, data_dir: str, work_dir: str | None
     table = Workspace(spark, work_dir).table("user_totals", key=["user_id"])
     if not table.exists():
         table.replace(user_totals(log.where(F.col("batch_no") < latest), aliases))
-    apply_delivery(table, log, aliases, latest)
+    apply_deliveries(table, log, aliases)
     change = (
         F.when(F.col("first_batch") == latest, "inserted")
         .when(F.col("last_batch") == latest, "updated")
@@ -112,14 +112,15 @@ def upsert_latest_batch(spark: SparkSession, data_dir: str, work_dir: str | None
     )
 
 
-def apply_delivery(table: StoredTable, log: DataFrame, aliases: DataFrame, batch_no: int) -> None:
-    """Bring a table of :func:`user_totals` up to a delivery, writing only the users in it.
+def apply_deliveries(table: StoredTable, log: DataFrame, aliases: DataFrame) -> None:
+    """Apply the deliveries that a table of :func:`user_totals` has not seen, writing only the users in them.
 
-    A late event can split an old visit, so those users are worked out again from their whole history. That also
-    makes it harmless to apply a delivery twice.
+    A late event can split an old visit, so those users are worked out again from their whole history.
     """
-    changed = materialise(with_user(log).where(F.col("batch_no") == batch_no).select("user_id").distinct())
-    table.upsert(user_totals(restrict_to(log.where(F.col("batch_no") <= batch_no), changed, "user_id"), aliases))
+    seen = table.read().agg(F.max("last_batch")).first()[0]
+    unseen = log if seen is None else log.where(F.col("batch_no") > seen)
+    changed = materialise(with_user(unseen).select("user_id").distinct())
+    table.upsert(user_totals(restrict_to(log, changed, "user_id"), aliases))
 
 
 def user_totals(log: DataFrame, aliases: DataFrame) -> DataFrame:

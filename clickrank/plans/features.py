@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickrank.operators.bounded import local_frame
 from clickrank.operators.matrix import vector_cells
 from clickrank.operators.users import stack_sides
-from clickrank.plans.stages import PREPARE, SCORE, TRAIN, Stages
+from clickrank.plans.stages import PREPARE, SCORE, STAGES, TRAIN, Stages
 from clickrank.sources.tables import Tables
 from clickrank.sources.workspace import Workspace
 
@@ -52,10 +52,8 @@ def resume_after_stop(spark: SparkSession, data_dir: str, work_dir: str | None =
     first.run(stop_in=SCORE)
     second = _stages(spark, data_dir, first.workspace.root)
     second.run()
-    report = [
-        (stage, run_no, second.rows(stage).count(), len(second.manifest(stage)))
-        for stage, run_no in second.finished().items()
-    ]
+    runs = second.finished()
+    report = [(stage, runs[stage], second.rows(stage).count(), len(second.manifest(stage))) for stage in STAGES]
     return local_frame(spark, report, "stage string, built_in_run int, users bigint, features int")
 
 

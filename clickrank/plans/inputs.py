@@ -2,14 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.concurrency import run_together
-from clickrank.operators.activity import summarise_activity
 from clickrank.operators.dataset import Dataset, scoring_vectors, training_vectors
 from clickrank.operators.features import rows_of_both_sides
-from clickrank.operators.manifest import Manifest, event_manifest, profile_manifest
+from clickrank.operators.manifest import Manifest, profile_manifest
 from clickrank.operators.matrix import SparseMatrix
 from clickrank.operators.selection import candidate_features, select_best
 from clickrank.plans.stages import PREPARE, Stages
@@ -31,15 +29,10 @@ class AllFeatures:
 
 def all_features(tables: Tables, workspace: Workspace) -> AllFeatures:
     """Join both user tables to the activity: the one stored in the work folder if there is one, else the log's."""
-    train_users, test_users, stages = tables["train_users"], tables["test_users"], Stages(tables, workspace)
-
-    def from_log() -> tuple[DataFrame, Manifest]:
-        summary = summarise_activity(tables["session_log"], tables["action_aliases"])
-        return summary.rows, event_manifest(summary.actions)
-
+    train_users, test_users = tables["train_users"], tables["test_users"]
     (activity, event_features), train_profile, score_profile = run_together(
         tables.spark,
-        stages.activity if stages.has_activity() else from_log,
+        Stages(tables, workspace).activity,
         lambda: profile_manifest(train_users),
         lambda: profile_manifest(test_users),
     )

@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.values import array_literal
-from clickrank.operators.activity import summarise_activity
 from clickrank.operators.bounded import local_frame
 from clickrank.operators.features import training_rows
-from clickrank.operators.manifest import event_manifest, profile_manifest
+from clickrank.operators.manifest import profile_manifest
 from clickrank.operators.matrix import SparseMatrix
 from clickrank.operators.scaling import Scaler, feature_moments, standardise
 from clickrank.operators.selection import chi2, select_best, select_best_by_fold
 from clickrank.operators.splits import with_folds
 from clickrank.operators.users import stack_sides
 from clickrank.plans.inputs import all_features, model_input
+from clickrank.plans.stages import Stages
 from clickrank.settings import KEPT_FEATURES
 from clickrank.sources.tables import Tables
 from clickrank.sources.workspace import Workspace, materialise
 
 
-def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def chi2_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """How strongly each training feature depends on the destination, with the feature's total."""
     tables = Tables(spark, data_dir)
-    users, activity = tables["train_users"], summarise_activity(tables["session_log"], tables["action_aliases"])
-    manifest = profile_manifest(users) + event_manifest(activity.actions)
-    train = SparseMatrix(materialise(training_rows(users, activity.rows)), manifest)
+    activity, event_features = Stages(tables, Workspace(spark, work_dir)).activity()
+    manifest = profile_manifest(tables["train_users"]) + event_features
+    train = SparseMatrix(materialise(training_rows(tables["train_users"], activity)), manifest)
     return chi2(train, manifest).drop("position")
 
 

@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from posixpath import basename
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickrank.operators.activity import summarise_activity
@@ -15,10 +16,22 @@ from clickrank.operators.manifest import Manifest, event_manifest, profile_manif
 from clickrank.operators.matrix import SparseMatrix, WideMatrix
 from clickrank.operators.selection import candidate_features, select_best
 from clickrank.operators.users import scoring_users, stack_sides
+from clickrank.sources.filesystem import change_mark
+from clickrank.sources.stored import StoredTable
 from clickrank.sources.tables import Tables
 from clickrank.sources.workspace import Workspace
 
 TRAIN, SCORE, PREPARE = STAGES = ("features_train", "features_score", "prepare_dataset")
+ACTIVITY = "activity"
+
+_LOG_TABLES = ("session_log", "action_aliases")
+_INPUTS = {
+    ACTIVITY: _LOG_TABLES,
+    TRAIN: (*_LOG_TABLES, "train_users"),
+    SCORE: (*_LOG_TABLES, "test_users"),
+    PREPARE: (*_LOG_TABLES, "train_users", "test_users"),
+}
+_JOURNAL = "stage string, run int, attempt string, inputs array<string>"
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +39,9 @@ log = logging.getLogger(__name__)
 class Stages:
     """Stages hand over through stored tables and manifests in one work folder.
 
-    A stage is finished once the journal lists it, which happens after its output is written and checked. Finished
-    stages are never touched again, so a work folder belongs to one state of the input tables.
+    A stage is finished once the journal lists it, which happens after its output is written and checked. It is
+    then left alone until one of the input tables behind it changes. Both feature tables start from the stage
+    ``ACTIVITY``, so the log is summarised only once.
     """
 
     def __init__(self, tables: Tables, workspace: Workspace):
@@ -36,39 +50,43 @@ class Stages:
         self._journal = workspace.table("journal")
 
     def finished(self) -> dict[str, int]:
-        """The finished stages, each with the number of the run that built it."""
-        return dict(self._journal.read().collect()) if self._journal.exists() else {}
+        """The stages that are finished and up to date, each with the number of the run that built it."""
+        return {entry.stage: entry.run for entry in self._entries() if self._is_current(entry)}
 
     def run(self, stages: Sequence[str] = STAGES, stop_in: str | None = None) -> None:
-        """Build the unfinished ones of ``stages``, in order.
+        """Build ``ACTIVITY`` and then ``stages``, in order, except those that are finished.
 
         With ``stop_in``, the run ends inside that stage, with its feature names stored but not yet its table. That
         lets the names be looked over before the costly write.
         """
-        plans = {TRAIN: self._plan_training, SCORE: self._plan_scoring, PREPARE: self._plan_model_input}
-        finished = self.finished()
-        run_no = max(finished.values(), default=0) + 1
-        for stage in stages:
+        plans = {
+            ACTIVITY: self._plan_activity,
+            TRAIN: self._plan_training,
+            SCORE: self._plan_scoring,
+            PREPARE: self._plan_model_input,
+        }
+        finished, run_no = self.finished(), max((entry.run for entry in self._entries()), default=0) + 1
+        for stage in (ACTIVITY, *stages):
             if stage in finished:
                 log.info("%s: kept from run %d", stage, finished[stage])
                 continue
+            inputs = self._input_marks(stage)
             rows, manifest = plans[stage]()
-            manifest.save(self.workspace.table(f"{stage}_manifest"))
+            manifest.save(self._names(stage))
             if stage == stop_in:
                 return
             stored = self.workspace.table(stage).replace(rows)
             if stage == SCORE:
                 require_one_row_each(stored, self.tables["test_users"], "id")
             log.info("%s: %d rows, %d features", stage, stored.count(), len(manifest))
-            finished[stage] = run_no
-            entries = local_frame(self.tables.spark, finished.items(), "stage string, run int")
-            self._journal.replace(entries.coalesce(1))
+            entry = (stage, run_no, self._latest_attempt(stage), inputs)
+            self._journal.append(local_frame(self.tables.spark, [entry], _JOURNAL))
 
     def rows(self, stage: str) -> DataFrame:
         return self.workspace.table(stage).read()
 
     def manifest(self, stage: str) -> Manifest:
-        return Manifest.load(self.workspace.table(f"{stage}_manifest"))
+        return Manifest.load(self._names(stage))
 
     def matrix(self, stage: str) -> WideMatrix:
         """The stored training or scoring feature table."""
@@ -81,26 +99,40 @@ class Stages:
         score = rows.where(F.col("side") == "score").select("id", "features")
         return Dataset(train, score, self.manifest(PREPARE).names)
 
-    def has_activity(self) -> bool:
-        return self.workspace.table("activity").exists()
-
     def activity(self) -> tuple[DataFrame, Manifest]:
-        """The stored activity of all users and its feature names. The log is summarised once for both tables."""
-        if not self.has_activity():
-            activity = summarise_activity(self.tables["session_log"], self.tables["action_aliases"])
-            event_manifest(activity.actions).save(self.workspace.table("activity_manifest"))
-            self.workspace.table("activity").replace(activity.rows)
-        return self.rows("activity"), self.manifest("activity")
+        """The activity of all users and its feature names: as stored if that stage is finished, else from the log."""
+        return (self.rows(ACTIVITY), self.manifest(ACTIVITY)) if ACTIVITY in self.finished() else self._plan_activity()
+
+    def _names(self, stage: str) -> StoredTable:
+        return self.workspace.table(f"{stage}_manifest")
+
+    def _entries(self) -> list[Row]:
+        """One row for each time that a stage was finished."""
+        return self._journal.read().collect() if self._journal.exists() else []
+
+    def _is_current(self, entry: Row) -> bool:
+        """Whether the stage has not been started again since the entry, and its inputs are still the same."""
+        return entry.attempt == self._latest_attempt(entry.stage) and entry.inputs == self._input_marks(entry.stage)
+
+    def _latest_attempt(self, stage: str) -> str:
+        return basename(self._names(stage).latest_folder())
+
+    def _input_marks(self, stage: str) -> list[str]:
+        return [change_mark(self.tables.spark, self.tables.path(name)) for name in _INPUTS[stage]]
+
+    def _plan_activity(self) -> tuple[DataFrame, Manifest]:
+        activity = summarise_activity(self.tables["session_log"], self.tables["action_aliases"])
+        return activity.rows, event_manifest(activity.actions)
 
     def _plan_training(self) -> tuple[DataFrame, Manifest]:
-        users, (activity, event_features) = self.tables["train_users"], self.activity()
-        manifest = profile_manifest(users) + event_features
-        return SparseMatrix(training_rows(users, activity), manifest).widen().rows, manifest
+        users = self.tables["train_users"]
+        manifest = profile_manifest(users) + self.manifest(ACTIVITY)
+        return SparseMatrix(training_rows(users, self.rows(ACTIVITY)), manifest).widen().rows, manifest
 
     def _plan_scoring(self) -> tuple[DataFrame, Manifest]:
-        users, (activity, event_features) = self.tables["test_users"], self.activity()
-        manifest = profile_manifest(users) + event_features
-        return SparseMatrix(scoring_rows(scoring_users(users), activity), manifest).widen().rows, manifest
+        users = self.tables["test_users"]
+        manifest = profile_manifest(users) + self.manifest(ACTIVITY)
+        return SparseMatrix(scoring_rows(scoring_users(users), self.rows(ACTIVITY)), manifest).widen().rows, manifest
 
     def _plan_model_input(self) -> tuple[DataFrame, Manifest]:
         train, score = self.matrix(TRAIN), self.matrix(SCORE)

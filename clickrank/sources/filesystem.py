@@ -1,4 +1,4 @@
-"""The two file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,13 @@ def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(path) or ())
 
 
+def change_mark(spark: SparkSession, location: str) -> str:
+    """A text that changes when the file, or the set of files in the folder, does. No content is read."""
+    path, file_system = _resolve(spark, location)
+    status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
+    return f"{content.getFileCount()}:{content.getLength()}:{status.getModificationTime()}"
+
+
 def rename_if_present(spark: SparkSession, old: str, new: str) -> None:
     source, file_system = _resolve(spark, old)
     if file_system.exists(source) and not file_system.rename(source, _resolve(spark, new)[0]):

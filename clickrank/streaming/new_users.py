@@ -1,4 +1,8 @@
-"""Streams over users who sign up. Everything fitted is stored before a stream starts, and a restart reuses it."""
+"""Streams over users who sign up.
+
+The vocabulary and the model are stored before a stream first starts, and never change afterwards. The stored
+activity is refreshed at a restart if the log has changed, so that later users are described by all their events.
+"""
 
 from collections.abc import Callable
 
@@ -22,7 +26,7 @@ from clickrank.streaming.runner import for_each_delivery, stream_table
 def stream_score_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a feature row for each arriving user under the training vocabulary; return its non-zero cells."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
-    activity, event_features = Stages(tables, workspace).activity()
+    activity, event_features = _stored_activity(tables, workspace)
     names = workspace.table("new_user_features_manifest")
     if not names.exists():
         (profile_manifest(tables["train_users"]) + event_features).save(names)
@@ -33,7 +37,7 @@ def stream_score_features(spark: SparkSession, data_dir: str, work_dir: str | No
 def stream_rank_new_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rank each arriving user once, with a regression that was fitted and saved beforehand."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
-    activity, _ = Stages(tables, workspace).activity()
+    activity, _ = _stored_activity(tables, workspace)
     if not NamedModel.exists(workspace):
         fit_serving_model(model_input(tables, workspace)).save(workspace)
     users = stream_table(tables, "test_users", workspace)
@@ -54,6 +58,12 @@ def append_rankings(users: DataFrame, activity: DataFrame, model: NamedModel, wo
     return _append_once(users, activity, model.rank, workspace, "new_user_rankings")
 
 
+def _stored_activity(tables: Tables, workspace: Workspace) -> tuple[DataFrame, Manifest]:
+    stages = Stages(tables, workspace)
+    stages.run(stages=())
+    return stages.activity()
+
+
 def _append_once(
     users: DataFrame,
     activity: DataFrame,
