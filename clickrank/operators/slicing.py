@@ -102,17 +102,23 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, key: str, max_bytes: int = M
 
 def _count_not_above(ascending: Column, length: int, columns: Sequence[str]) -> Column:
     """How many structs of a sorted array are at most the row's own ``columns``, by binary search."""
+    steps = array_literal((1 << bit for bit in reversed(range(length.bit_length()))), "int")
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(_is_not_above(F.get(ascending, found + step - 1), columns), found + step).otherwise(found)
+    def search(place: Column) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            cut = F.get(ascending, found + step - 1)
+            return F.when(_is_not_above(cut, place, columns), found + step).otherwise(found)
 
-    steps = array_literal((1 << bit for bit in reversed(range(length.bit_length()))), "int")
-    return F.aggregate(steps, F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # The columns go in as a variable. When a lambda names them directly, Spark 4.1 can lose track of them while it
+    # infers filters, and the plan fails.
+    return F.transform(F.array(F.struct(*columns)), search)[0]
 
 
-def _is_not_above(cut: Column, columns: Sequence[str]) -> Column:
-    """``cut <= struct(*columns)``, spelt out because Spark compares structs several times more slowly."""
-    name, *later = columns
+def _is_not_above(cut: Column, place: Column, fields: Sequence[str]) -> Column:
+    """``cut <= place``, spelt out because Spark compares structs several times more slowly."""
+    name, *later = fields
     if not later:
-        return cut[name] <= F.col(name)
-    return F.when(cut[name] == F.col(name), _is_not_above(cut, later)).otherwise(cut[name] < F.col(name))
+        return cut[name] <= place[name]
+    return F.when(cut[name] == place[name], _is_not_above(cut, place, later)).otherwise(cut[name] < place[name])

@@ -34,6 +34,8 @@ def with_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
 
     This equals ``ntile`` over the class, without sending the commonest class to one task.
     """
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {folds}")
     placed = lookup_join(sum_before(rows, "label", _FILE_ORDER, F.lit(1), "place"), class_sizes(rows), "label")
     size, larger = f"(users div {folds})", f"(users % {folds})"
     fold = F.expr(f"if(place < {larger} * ({size} + 1), place div ({size} + 1), (place - {larger}) div {size})")
