@@ -46,12 +46,17 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
+def distance_factors(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product holds the squared distances between the rows of ``left`` and of ``right``."""
+    return (
+        np.column_stack([-2 * left, squared_norms(left), np.ones(len(left))]),
+        np.column_stack([right, np.ones(len(right)), squared_norms(right)]).T,
+    )
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Between the rows of two matrices, by one product. Its error grows with the rows' norms."""
-    distances = (-2 * left) @ right.T
-    distances += squared_norms(left)[:, None]
-    distances += squared_norms(right)
-    return distances
+    """Between the rows of two matrices. The error grows with the rows' norms."""
+    return np.matmul(*distance_factors(left, right))
 
 
 def sum_over_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from clickrank.operators.matrix import Matrix
 from clickrank.operators.splits import first_rows, fit_classes
+from clickrank.operators.users import stack_sides
 from clickrank.operators.vectors import compress
 from clickrank.sources.workspace import materialise
 
@@ -64,6 +65,10 @@ class Dataset:
         """``(id, features)``."""
         return materialise(self._score)
 
+    def both_sides(self) -> DataFrame:
+        """All users with their ``side``, for a single pass that needs nothing stored."""
+        return stack_sides(self._train, self._score)
+
     def first(self, n: int | None) -> "Dataset":
         """The same data with only the first ``n`` training users in file order; with all of them for None."""
         return self if n is None else Dataset(first_rows(self.train, n).drop("position"), self._score, self.features)

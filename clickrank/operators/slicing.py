@@ -6,9 +6,11 @@ summary per slice is combined afterwards. Ordinary groups stay whole and pay for
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,9 +47,8 @@ def plan_slices(rows: DataFrame, key: str, order: Sequence[str]) -> Slicing:
     places = rows.select(key, *order).dropna()
     probed = sorted(places.sample(min(1.0, probes / max(total, 1)), SEED).collect())
 
-    cuts = []
-    for _, group in groupby(probed, key=lambda place: place[0]):
-        cuts += list(group)[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
+    step = max(_PROBES_PER_SLICE, math.ceil(len(probed) / slices))
+    cuts = [cut for _, group in groupby(probed, key=itemgetter(0)) for cut in list(group)[step::step]]
     if not cuts:
         return Slicing(F.lit(0), F.lit(False))
     cut_places = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(places.schema))
@@ -68,7 +69,7 @@ def sum_before(rows: DataFrame, key: str, order: Sequence[str], amount: Column,
         frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("_amount").over(frame) - F.col("_amount")
 
-    # Safe to broadcast: at most two rows per cut, and the cuts stay near MAX_SLICES however large the table is.
+    # Safe to broadcast: at most two rows per cut, and at most MAX_SLICES cuts however large the table is.
     offsets = (
         sliced.where(slicing.is_split)
         .groupBy(key, "_slice")

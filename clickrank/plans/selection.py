@@ -11,7 +11,6 @@ from clickrank.operators.matrix import SparseMatrix
 from clickrank.operators.scaling import Scaler, feature_moments, standardise
 from clickrank.operators.selection import chi2, select_best, select_best_by_fold
 from clickrank.operators.splits import with_folds
-from clickrank.operators.users import stack_sides
 from clickrank.plans.inputs import all_features, model_input
 from clickrank.plans.stages import Stages
 from clickrank.settings import KEPT_FEATURES
@@ -53,7 +52,7 @@ def scaler_statistics(spark: SparkSession, data_dir: str, work_dir: str | None =
     """The mean and population deviation of every selected feature, on each side."""
     data = model_input(Tables(spark, data_dir), Workspace(spark, work_dir))
     feature = array_literal(data.features, "string")[F.col("position")]
-    moments = feature_moments(stack_sides(data.train, data.score), "side")
+    moments = feature_moments(data.both_sides(), "side")
     return moments.select("side", feature.alias("feature"), "users", "mean", "deviation")
 
 

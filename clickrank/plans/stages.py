@@ -90,7 +90,7 @@ class Stages:
 
     def matrix(self, stage: str) -> WideMatrix:
         """The stored training or scoring feature table."""
-        return WideMatrix(self.rows(stage), self.manifest(stage))
+        return WideMatrix.load(self.workspace, stage)
 
     def dataset(self) -> Dataset:
         """The stored model input."""
