@@ -42,12 +42,12 @@ def recurring_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partials_to_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-delivery rows of recurring users, which each tell only part of a history."""
-    return rows_with_repeated_key(_user_deliveries(Tables(spark, data_dir)["session_log"]), "user_id")
+    return rows_with_repeated_key(materialise(_user_deliveries(Tables(spark, data_dir)["session_log"])), "user_id")
 
 
 def complete_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-delivery rows that already hold their user's whole history."""
-    return rows_with_unique_key(_user_deliveries(Tables(spark, data_dir)["session_log"]), "user_id")
+    return rows_with_unique_key(materialise(_user_deliveries(Tables(spark, data_dir)["session_log"])), "user_id")
 
 
 def merge_activity_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.gains import baseline_gain, discounted_gain
 from clickrank.functions.values import array_literal
-from clickrank.operators.consolidate import first_per_group
 from clickrank.operators.metrics import judged_guesses, user_gains
 from clickrank.operators.ranking import rank_scores
 from clickrank.operators.users import active_ids, true_labels
@@ -51,19 +50,27 @@ def ndcg_by_cutoff(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFr
 
 def ndcg_by_destination(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Each submission's quality by true destination, and the wrong country that it most often puts first."""
-    judged, group = _judged(spark, data_dir, k).where(_is_known()), ["submission", "label"]
-    quality = (
-        user_gains(judged, _BY)
-        .groupBy(*group)
+    is_right, is_first = F.col("country") == F.col("label"), F.col("rank") == 1
+    # A user has one row per guessed country, so every figure is a plain sum once a single row stands for the user.
+    stands_for_user = F.row_number().over(Window.partitionBy("id", "submission").orderBy("country")) == 1
+    by_guess = (
+        _judged(spark, data_dir, k)
+        .where(_is_known())
+        .withColumn("stands_for_user", stands_for_user)
+        .groupBy("submission", "label", "country")
         .agg(
-            F.count("*").alias("users"),
-            F.count_if(F.col("hit_rank") == 1).alias("first_hits"),
-            F.avg("ndcg").alias("ndcg"),
+            F.count_if("stands_for_user").alias("users"),
+            F.count_if(is_first).alias("firsts"),
+            F.sum(discounted_gain(F.when(is_right, F.col("rank")))).alias("gain"),
         )
     )
-    mistakes = judged.where((F.col("rank") == 1) & (F.col("country") != F.col("label")))
-    commonest = first_per_group(mistakes.groupBy(*group, "country").count(), group, [F.desc("count"), "country"])
-    return quality.join(commonest.select(*group, F.col("country").alias("mistaken_for")), group, "left")
+    mistake = F.when(~is_right & (F.col("firsts") > 0), F.struct(-F.col("firsts"), "country"))
+    return by_guess.groupBy("submission", "label").agg(
+        F.sum("users").alias("users"),
+        F.sum(F.when(is_right, F.col("firsts")).otherwise(0)).alias("first_hits"),
+        (F.sum("gain") / F.sum("users")).alias("ndcg"),
+        F.min(mistake)["country"].alias("mistaken_for"),
+    )
 
 
 def baseline_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:

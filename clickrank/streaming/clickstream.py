@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickrank.operators.bounded import broadcast_if_small
 from clickrank.operators.events import cleaned_events, recoded_events, with_user
-from clickrank.operators.slicing import restrict_to
+from clickrank.operators.slicing import MAX_SLICES, restrict_to
 from clickrank.operators.visits import coarsen_summaries, stats_of_summaries, summarise_slices
 from clickrank.sources.tables import Tables
 from clickrank.sources.workspace import Workspace, materialise
@@ -64,12 +64,20 @@ def maintain_visit_stats(log: DataFrame, workspace: Workspace, slice_bits: int =
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:
         gaps.append(delivery, batch_id)
-        touched = materialise(delivery.select(*summaries.key).distinct())
-        their_gaps = gaps.read().join(broadcast_if_small(touched), summaries.key, "left_semi")
-        summaries.upsert(summarise_slices(their_gaps, F.col("slice")))
-        histories = materialise(restrict_to(summaries.read(), touched.select("user_id").distinct(), "user_id"))
-        stats.upsert(stats_of_summaries(coarsen_summaries(histories)))
+        all_gaps, touched = gaps.read(), materialise(delivery.select(*summaries.key).distinct())
+        touched_gaps = all_gaps.join(broadcast_if_small(touched), summaries.key, "left_semi")
+        summaries.upsert(summarise_slices(touched_gaps, F.col("slice")))
+        histories = restrict_to(summaries.read(), touched.select("user_id").distinct(), "user_id")
+        if _slices_spanned(all_gaps) > MAX_SLICES:
+            histories = coarsen_summaries(materialise(histories))
+        stats.upsert(stats_of_summaries(histories))
 
     sliced = with_user(log).select("user_id", F.shiftright("seq", slice_bits).alias("slice"), "seq", "secs_elapsed")
     for_each_delivery(sliced, absorb, workspace, "visit_stats")
     return stats.read()
+
+
+def _slices_spanned(gaps: DataFrame) -> int:
+    """The most slices that any one user can have."""
+    first, last = gaps.agg(F.min("slice"), F.max("slice")).first()
+    return 0 if first is None else last - first + 1

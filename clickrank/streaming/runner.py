@@ -10,6 +10,7 @@ from clickrank.sources.tables import Tables, schema_of
 from clickrank.sources.workspace import Workspace
 
 DELIVERIES = 3
+_FILES_PER_COPIED_DELIVERY = 2
 
 
 def read_deliveries(spark: SparkSession, name: str, folder: str, files_per_delivery: int = 1) -> DataFrame:
@@ -26,8 +27,9 @@ def stream_table(tables: Tables, name: str, workspace: Workspace, deliveries: in
     rows, folder = tables[name], tables.path(name)
     if [file.rsplit("/", 1)[-1] for file in rows.inputFiles()] == [f"{name}.parquet"]:
         copy = workspace.table(f"{name}_deliveries")
-        rows = copy.read() if copy.exists() else copy.replace(rows, maxRecordsPerFile=rows.count() // deliveries + 1)
-        folder = copy.latest_folder()
+        if not copy.exists():
+            copy.replace(rows, maxRecordsPerFile=rows.count() // (deliveries * _FILES_PER_COPIED_DELIVERY) + 1)
+        rows, folder = copy.read(), copy.latest_folder()
     return read_deliveries(tables.spark, name, folder, max(1, math.ceil(len(rows.inputFiles()) / deliveries)))
 
 
