@@ -69,6 +69,6 @@ class Dataset:
         """All users with their ``side``, for a single pass that needs nothing stored."""
         return stack_sides(self._train, self._score)
 
-    def first(self, n: int | None) -> "Dataset":
-        """The same data with only the first ``n`` training users in file order; with all of them for None."""
-        return self if n is None else Dataset(first_rows(self.train, n).drop("position"), self._score, self.features)
+    def first_train(self, n: int | None) -> DataFrame:
+        """The first ``n`` rows of ``train`` in file order; all of them for None."""
+        return self.train if n is None else materialise(first_rows(self.train, n).drop("position"))
