@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 128 << 20
+from clickrank.sources.workspace import materialise
+
+MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 # A lookup table that is too big to broadcast is joined under this many salts.
@@ -27,37 +28,32 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of values that are already in memory, such as fitted parameters. It starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Join many facts to a table with one row per ``key``, where one key may hold most of the facts.
 
-    The lookup is broadcast if it passes the size check. Otherwise it is copied once per salt, and a hash of each
-    fact picks its copy, which spreads a hot key over many tasks. ``how`` is ``inner`` or ``left``.
+    The lookup is computed once, and broadcast if it passes the size check. Otherwise it is copied once per salt, and a
+    hash of each fact picks its copy, which spreads a hot key over many tasks. ``how`` is ``inner`` or ``left``.
     """
-    head = lookup.take(max_rows + 1)
-    if len(head) <= max_rows:
-        table = _arrow_table(head, lookup.schema)
-        if table.nbytes <= MAX_BROADCAST_BYTES:
-            return facts.join(F.broadcast(lookup.sparkSession.createDataFrame(table, lookup.schema)), key, how)
+    lookup = materialise(lookup)
+    if fits_broadcast(lookup, max_bytes):
+        return facts.join(F.broadcast(lookup), key, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure a table of join keys against the broadcast limit. This reads it, so it should be stored or cheap."""
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
-    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
-
-
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """``keys``, marked for broadcast if they fit; otherwise a join with them shuffles as usual."""
-    return F.broadcast(keys) if fits_broadcast(keys) else keys
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a table against the broadcast limit. This reads it, so it should be stored or cheap."""
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return (rows.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= max_bytes
 
 
-def _arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if they fit; otherwise a join with them shuffles as usual."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

@@ -43,10 +43,10 @@ def test_rows_are_numbered_by_number_then_code_point(spark, places):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("max_rows", [0, 100], ids=["salted", "broadcast"])
-def test_lookup_join_equals_a_plain_join(spark, log, how, max_rows):
+@pytest.mark.parametrize("max_bytes", [0, 1000], ids=["salted", "broadcast"])
+def test_lookup_join_equals_a_plain_join(spark, log, how, max_bytes):
     lookup = local_frame(spark, [("robot", 1), ("u7", 2), ("nobody", 3)], "user_id string, value int")
-    joined = lookup_join(log, lookup, "user_id", how, max_rows)
+    joined = lookup_join(log, lookup, "user_id", how, max_bytes)
     assert Counter(joined.collect()) == Counter(log.join(lookup, "user_id", how).collect())
 
 
