@@ -23,6 +23,7 @@ _ID_TYPE = np.dtype("<u4")
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema([("sequence_id", pa.int64()), ("ids", pa.binary()), ("pieces", pa.list_(_PIECE))])
 _SEQUENCES_PER_BATCH = 128
+_CHUNK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(*tokenizer_and_cache.value)
-        for task, chunks in itertools.groupby(text_chunks(batches), lambda chunk: chunk["task"][0].as_py()):
+        for task, chunks in itertools.groupby(text_chunks(batches, _CHUNK_BYTES), lambda chunk: chunk["task"][0].as_py()):
             windows = fill_windows(_documents(chunks, encoder, layout.end_id), layout)
             rows = (_sequence(number, window, layout) for number, window in enumerate(windows, task << 32))
             while some := list(itertools.islice(rows, _SEQUENCES_PER_BATCH)):

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_BYTES_PER_CHUNK = 1 << 20
 _ROW_OVERHEAD_BYTES = 256
 
 
@@ -39,11 +38,11 @@ def per_text(function: Callable[[str], Any], result_type: str, text: Column) ->
     return apply(readable(text))
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in runs of about a megabyte of text, which keeps whatever is derived from a run small."""
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in runs of about that much text, which keeps whatever is derived from a run small."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_PER_CHUNK, prepend=-1))
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_bytes, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
 

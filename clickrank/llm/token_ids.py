@@ -1,15 +1,19 @@
 """The ids that a ``tokenizers`` vocabulary gives to texts, with each distinct word encoded only once."""
 
+import array
 import itertools
-from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_CACHED_WORDS = 1 << 20
 
-_MAX_CACHED_WORD_BYTES = 40
+_MAX_CACHED_WORD_LENGTH = 40
+_WORDS_PER_CALL = 64
 _PROBE = "One  word, then\tanother's:\n42 (Éte) x"
+_SEPARATOR = "^"
 
 
 class TokenEncoder:
@@ -19,41 +23,47 @@ class TokenEncoder:
     kept in ``cache``, which is several times faster. With other vocabularies, texts are encoded as they are.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cache: dict[bytes, bytes], max_cached_words: int = MAX_CACHED_WORDS):
+    def __init__(self, tokenizer: Tokenizer, cache: dict[str, bytes], max_cached_words: int = MAX_CACHED_WORDS):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._cache = cache
         self._max_cached_words = max_cached_words
-        self._by_word = self._whole(_PROBE) == [token for word in _PROBE.split() for token in self._whole(word)]
+        self._separator = self._whole(_SEPARATOR)
+        self._by_word = bool(self._separator) and self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
 
-    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """The ids of each UTF-8 text."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each of one or more texts."""
+        texts = texts.cast(pa.string())
         if not self._by_word:
-            return [np.array(self._whole(text.decode()), np.uint32) for text in texts]
-        words = [text.split() for text in texts]
-        new = list(set(itertools.filterfalse(self._cache.__contains__, itertools.chain.from_iterable(words))))
-        self._cache.update(zip(new, self._each(new)))
-        ids = [np.frombuffer(b"".join(map(self._cache.__getitem__, text)), np.uint32) for text in words]
-        self._trim(new)
-        return ids
-
-    def _whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _each(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as bytes."""
-        encoded = self._tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, np.uint32)
-        bounds = (np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ids.itemsize).tolist()
-        data = ids.tobytes()
-        return [data[start:end] for start, end in itertools.pairwise(bounds)]
-
-    def _trim(self, new: list[bytes]) -> None:
-        """Forget long words, and the newest of a full cache: frequent words are met early."""
-        for word in new:
-            if len(word) > _MAX_CACHED_WORD_BYTES:
-                del self._cache[word]
+            return [np.frombuffer(self._whole(text.as_py()), np.uint32) for text in texts]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        of_words = pa.array(self._look_up(distinct), pa.binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, of_words), b"")
+        return [np.frombuffer(ids, np.uint32) for ids in joined.to_pylist()]
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words. A full cache forgets its newest quarter, because frequent words are met early."""
+        found = list(map(self._cache.get, words))
+        missing = (place for place, ids in enumerate(found) if ids is None)
+        while places := list(itertools.islice(missing, _WORDS_PER_CALL)):
+            for place, ids in zip(places, self._each([words[place] for place in places])):
+                found[place] = ids
+                if len(words[place]) <= _MAX_CACHED_WORD_LENGTH:
+                    self._cache[words[place]] = ids
         if len(self._cache) > self._max_cached_words:
             while len(self._cache) > self._max_cached_words * 3 // 4:
                 self._cache.popitem()
+        return found
+
+    def _each(self, words: list[str]) -> list[bytes]:
+        """One call for all words, cut at the separators; or a call for each, if a word holds the separator's ids too."""
+        parts = self._whole(f" {_SEPARATOR} ".join(words)).split(self._separator)
+        if len(parts) == len(words) and not any(len(part) % 4 for part in parts):
+            return parts
+        return list(map(self._whole, words))
+
+    def _whole(self, text: str) -> bytes:
+        return array.array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
