@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.pii_examples import KINDS, LabelledText, labelled_sentences
 from clickrank.llm.pii_features import Line, lines_to_search
-from clickrank.llm.pii_patterns import base_matches
+from clickrank.llm.pii_patterns import CHECKED_KINDS, base_matches, checks_passed
 from clickrank.llm.semi_crf import Candidate, Example, SemiCrf, fit_semi_crf
 from clickrank.llm.spans import PLACEHOLDER, SPANS_TYPE, Span, redact
 from clickrank.llm.texts import per_text
@@ -57,11 +57,15 @@ def fit_tagger(labelled: DataFrame, max_rows: int = MAX_LABELLED_ROWS) -> SemiCr
 
 
 def personal_spans(tagger: SemiCrf, text: str) -> list[Span]:
-    """The tagger's entities and the base matches of one text. What both find is reported once, as a base span."""
+    """The tagger's entities, unless they fail their kind's checksum or range, and the base matches.
+
+    What both find is reported once, as a base span.
+    """
     found = {}
     for start, end in lines_to_search(text):
         for span in (*tagged_spans(tagger, Line(text, start, end)), *base_matches(text, start, end)):
-            found[tagger.kinds.index(span.kind), span.start, span.end] = span
+            if span.kind not in CHECKED_KINDS or span.kind in checks_passed(text[span.start : span.end]):
+                found[tagger.kinds.index(span.kind), span.start, span.end] = span
     return [found[place] for place in sorted(found)]
 
 

@@ -37,7 +37,7 @@ _DECOYS = (
     *("#", "##", "###", "####", "######", "##########", "## ## ##", "#### ####", "### ### ###", "#,###,###", "(##)"),
     *("Version #.#", "version #.##.#", "CC BY-NC #.#", "$##.##", "####-##-##", "##/##/####", "##:##:##", "####-####"),
     *("## ^ ####", "^ ##, ####", "## ^ ^", "^ ###", "^ ^ ^, ~ #", "9##.%.3##.%", "#.#.#.#.#", "###-#-##-######-#"),
-    *('"&&&&&&&&&&"', "&&-&-&-&-&&&", "~#", "~##~", "^#", "@~", "~@~", "~_##", "https://~.com/~/####", "AB##CD##EF"),
+    *('"&&&&&&&&&&"', "&&-&-&-&-&&&", "~#", "~##~", "^#", "@~", "~@~", "~_##", "https://~.com/~/####", "AB##CD##EF", "ABCDEF#GHIJK##"),
     *("Dear ~ ^", "Dear. ^", "Dear, ^", "name. ^", "name of ^", "Name ~ ^", "name, ^", "Name. ^"),
 )
 _COMMON_WORDS = ("the", "of", "and", "to", "in", "is", "at", "for", "from", "a", "de", "la", "und")

@@ -1,5 +1,7 @@
 """The segments of a text that could be personal data, and their whole-span features."""
 
+import functools
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -12,7 +14,6 @@ NAME_CUES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Mme", "Sra", "Dear", "Name", "nam
 _TOKEN = re.compile(r"\([0-9]+\)|\+?\w+(?:[-.@:%+'/]+\w+)*|\S")
 _HAS_ANCHOR = re.compile(r"[0-9@]")
 _MAY_HOLD_ANCHOR = re.compile("|".join([*"0123456789@", *NAME_CUES]))
-_REPEATS = re.compile(r"(.)\1+")
 
 
 def lines_to_search(text: str) -> Iterator[tuple[int, int]]:
@@ -32,6 +33,7 @@ class Line:
         self._text = text
         self._bounds = [match.span() for match in _TOKEN.finditer(text, start, end)]
         self.words = [text[first:last] for first, last in self._bounds]
+        self._shape = functools.lru_cache(4 * MAX_TOKENS)(lambda word: _squeezed(_layout(word)))
 
     def code_points(self, start: int, end: int) -> tuple[int, int]:
         return self._bounds[start][0], self._bounds[end - 1][1]
@@ -59,22 +61,21 @@ class Line:
     def features(self, start: int, end: int) -> list[str]:
         span = self._text[slice(*self.code_points(start, end))]
         layout = _layout(span)
-        shape = _REPEATS.sub(r"\1", layout)
         before, two_before, after = self._word(start - 1), self._word(start - 2), self._word(end)
         found = [
             "bias",
             f"tokens={end - start}",
             f"layout={layout}",
-            f"shape={shape}",
+            f"shape={_squeezed(layout)}",
             f"digits={min(len(digits_of(span)), 24)}",
-            f"first={_shape(self.words[start])}",
-            f"last={_shape(self.words[end - 1])}",
+            f"first={self._shape(self.words[start])}",
+            f"last={self._shape(self.words[end - 1])}",
             f"last word={self.words[end - 1].lower()}",
             f"before={before.lower()}",
             f"two before={two_before.lower()} {before.lower()}",
-            f"opening={_shape(before)} {_shape(self.words[start])}",
-            f"closing={_shape(self.words[end - 1])} {_shape(after)}",
-            *(f"holds={_shape(word)}" for word in self.words[start:end]),
+            f"opening={self._shape(before)} {self._shape(self.words[start])}",
+            f"closing={self._shape(self.words[end - 1])} {self._shape(after)}",
+            *(f"holds={self._shape(word)}" for word in self.words[start:end]),
             *(f"valid={kind}" for kind in checks_passed(span) or ["nothing"]),
         ]
         return list(dict.fromkeys(found))
@@ -94,5 +95,6 @@ def _layout(text: str) -> str:
     return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in text)
 
 
-def _shape(text: str) -> str:
-    return _REPEATS.sub(r"\1", _layout(text))
+def _squeezed(layout: str) -> str:
+    """``Aa-99`` gives ``Aa-9``."""
+    return "".join(symbol for symbol, _ in itertools.groupby(layout))

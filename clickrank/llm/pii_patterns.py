@@ -50,6 +50,9 @@ _BASE_RULES = {
 }
 BASE_KINDS = tuple(_BASE_RULES)
 
+# The kinds of which every true instance passes ``checks_passed``.
+CHECKED_KINDS = ("ip", "card", "iban")
+
 
 def base_matches(text: str, start: int, end: int) -> Iterator[Span]:
     """Per base kind, those of the leftmost non-overlapping matches in ``text[start:end]`` that pass its check."""

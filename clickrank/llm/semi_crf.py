@@ -7,6 +7,8 @@ A lattice holds the score of each entity at ``[last token, length - 1, kind]``,
 candidate. Among the labels, 0 is "outside" and the kinds follow.
 """
 
+import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,7 +17,8 @@ import numpy as np
 
 MAX_TOKENS = 8
 
-_EPOCHS = 6
+_MIN_FEATURE_COUNT = 4
+_EPOCHS = 5
 _EXAMPLES_PER_STEP = 32
 _LEARNING_RATE = 0.5
 _L2_PER_STEP = 0.002
@@ -79,41 +82,55 @@ class SemiCrf:
 
 
 def fit_semi_crf(examples: Sequence[Example], kinds: Sequence[str], seed: int = 0) -> SemiCrf:
-    """Maximise the L2-penalised conditional likelihood of the examples, by AdaGrad."""
-    examples = [example for example in examples if example.candidates]
-    names = sorted({name for example in examples for candidate in example.candidates for name in candidate.features})
+    """Maximise the L2-penalised conditional likelihood of the examples, by AdaGrad. Very rare features are left out."""
+    seen = Counter(name for example in examples for candidate in example.candidates for name in candidate.features)
+    names = sorted(name for name, count in seen.items() if count >= _MIN_FEATURE_COUNT)
     weights, transitions = np.zeros((len(names), len(kinds))), np.zeros((len(kinds) + 1, len(kinds) + 1))
     model = SemiCrf(tuple(kinds), {name: row for row, name in enumerate(names)}, weights, transitions)
+
+    by_length = sorted(examples, key=lambda example: example.length)
+    firsts = range(0, len(examples), _EXAMPLES_PER_STEP)
+    batches = [Batch(model, by_length[first : first + _EXAMPLES_PER_STEP]) for first in firsts]
     squares = [np.full_like(weights, 0.1), np.full_like(transitions, 0.1)]
-    random = np.random.default_rng(seed)
+    chance = random.Random(seed)
     for _ in range(_EPOCHS):
-        order = random.permutation(len(examples))
-        for first in range(0, len(order), _EXAMPLES_PER_STEP):
-            slopes = likelihood_gradient(model, [examples[i] for i in order[first : first + _EXAMPLES_PER_STEP]])
-            for values, slope, square in zip((weights, transitions), slopes, squares):
+        for batch in chance.sample(batches, len(batches)):
+            for values, slope, square in zip((weights, transitions), batch.gradient(weights, transitions), squares):
                 slope -= _L2_PER_STEP * values
                 square += slope**2
                 values += _LEARNING_RATE * slope / np.sqrt(square)
     return model
 
 
-def likelihood_gradient(model: SemiCrf, examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
-    """Observed minus expected counts, of the features by kind and of the transitions."""
-    length = max(example.length for example in examples)
-    lattices = np.stack([model.lattice(length, example.candidates) for example in examples])
-    expected_entities, expected_transitions = _marginals(lattices, model.transitions)
-    by_feature, by_transition = np.zeros_like(model.weights), -expected_transitions
-    for example, surplus in zip(examples, -expected_entities):
-        labels, done = [0], 0
-        for (start, end), kind in sorted(example.entities.items()):
-            surplus[end - 1, end - start - 1, model.kinds.index(kind)] += 1
-            labels += [0] * (start - done) + [model.kinds.index(kind) + 1]
-            done = end
-        labels += [0] * (length - done + 1)
-        np.add.at(by_transition, (labels[:-1], labels[1:]), 1)
-        for start, end, features in example.candidates:
-            by_feature[model.rows_of(features)] += surplus[end - 1, end - start - 1]
-    return by_feature, by_transition
+class Batch:
+    """Examples laid out once as a stack of lattices. The shorter ones are filled up with outside tokens."""
+
+    def __init__(self, model: SemiCrf, examples: Sequence[Example]):
+        length = max(example.length for example in examples)
+        self._blank = np.full((len(examples), length, MAX_TOKENS, len(model.kinds)), -np.inf)
+        self._entities = np.zeros(self._blank.shape, bool)
+        self._transitions = np.zeros_like(model.transitions)
+        uses = []
+        for number, example in enumerate(examples):
+            for start, end, features in example.candidates:
+                self._blank[number, end - 1, end - start - 1] = 0
+                uses += [(number, end - 1, end - start - 1, row) for row in model.rows_of(features)]
+            labels, done = [0], 0
+            for (start, end), kind in sorted(example.entities.items()):
+                self._entities[number, end - 1, end - start - 1, model.kinds.index(kind)] = True
+                labels += [0] * (start - done) + [model.kinds.index(kind) + 1]
+                done = end
+            labels += [0] * (length - done + 1)
+            np.add.at(self._transitions, (labels[:-1], labels[1:]), 1)
+        *self._cells, self._rows = np.array(uses, np.int64).reshape(-1, 4).T
+
+    def gradient(self, weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the log likelihood: observed minus expected counts, of the features by kind and of the transitions."""
+        lattices, by_feature = self._blank.copy(), np.zeros_like(weights)
+        np.add.at(lattices, tuple(self._cells), weights[self._rows])
+        expected_entities, expected_transitions = _marginals(lattices, transitions)
+        np.add.at(by_feature, self._rows, (self._entities - expected_entities)[tuple(self._cells)])
+        return by_feature, self._transitions - expected_transitions
 
 
 def _marginals(lattices: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
