@@ -97,7 +97,7 @@ def fill_windows(documents: Iterable[Piece], layout: Layout) -> Iterator[Window]
 def _documents(chunks: Iterable[pa.RecordBatch], encoder: TokenEncoder, end_id: int) -> Iterator[Piece]:
     end = np.array([end_id], _ID_TYPE)
     for chunk in chunks:
-        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"].to_pylist())):
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
             yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
 
 
