@@ -42,6 +42,13 @@ def row_chunks(rows: int, width: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, rows, step)]
 
 
+def mix_bits(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers that look random but depend only on the given ones (the SplitMix64 finaliser)."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
