@@ -1,88 +1,110 @@
-"""Clusters of similar points, which let a neighbour search send each query to only a part of the data."""
+"""Two levels of clusters, which let the approximate neighbour search look at only a part of the data.
 
+Spark divides the points into regions, and a query travels to the nearest few. There a task divides its points into small
+cells, and compares the query with a fixed number of points from the nearest of those.
+"""
+
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.values import unit_hash
-from clickrank.models.arrays import marked_columns, row_chunks, squared_distances, squared_norms, to_matrix
+from clickrank.models.arrays import marked_columns, row_chunks, squared_distances, to_matrix
 from clickrank.operators.dataset import lay_out
 from clickrank.settings import SEED
 from clickrank.sources.workspace import materialise
 
-# Every task gets the cells' centres and boxes, so their number has a ceiling.
-MAX_CELLS = 8192
+POINTS_PER_CELL = 48
+POINTS_PER_VISIT = 512
 
-# Rough centres are enough, because every point is then placed and every box measured exactly.
-_EXAMPLES_PER_CENTRE = 64
+# Rough centres are enough, because every point is then placed and every distance measured exactly.
+_EXAMPLES_PER_CENTRE = 200
 _CLUSTERING_STEPS = 4
 
 
 @dataclass(frozen=True)
-class Cells:
-    """The stored ``points``, each with its ``cell``; and one entry or matrix row for each non-empty cell."""
+class Regions:
+    """The stored ``points``, each with its ``region``; and the size and the centre of each non-empty region."""
 
     points: DataFrame
-    numbers: np.ndarray
-    sizes: np.ndarray
+    sizes: dict[int, int]
     centres: np.ndarray
-    lower: np.ndarray
-    upper: np.ndarray
 
     @classmethod
-    def fit(cls, points: DataFrame, count: int, wanted: int) -> "Cells":
-        """Cluster ``count`` stored points, at least one, into about ``wanted`` cells."""
-        wanted = min(wanted, MAX_CELLS)
-        placed = materialise(_clustered(points, count, wanted) if wanted > 1 else points.withColumn("cell", F.lit(0)))
-        extent = Summarizer.metrics("count", "mean", "min", "max").summary(array_to_vector("features"))
-        described = placed.groupBy("cell").agg(extent.alias("extent")).select("cell", "extent.*")
-        numbers, sizes, *vectors = zip(*sorted(described.collect()))
-        centres, lower, upper = (np.array([vector.toArray() for vector in column]) for column in vectors)
-        return cls(placed, np.array(numbers), np.array(sizes), centres, lower, upper)
+    def single(cls, points: DataFrame, count: int) -> "Regions":
+        return cls(points.withColumn("region", F.lit(0)), {0: count}, np.empty((1, 0)))
 
-    def nearest(self, probes: int, k: int) -> Column:
-        """The ``probes`` cells nearest to a query's ``features``, and as many more as it takes to hold ``k`` points."""
-        numbers, sizes, centres = self.numbers, self.sizes, self.centres
+    @classmethod
+    def fit(cls, points: DataFrame, count: int) -> "Regions":
+        """Cluster ``count`` stored points. A region's mean size grows only with the cube root of that."""
+        wanted = math.ceil(count ** (2 / 3) / 64)
+        if wanted < 2:
+            return cls.single(points, count)
+        # Single precision hides differences in the last bits, which could otherwise tip a point into another region.
+        vectors = points.withColumn("vector", array_to_vector(F.col("features").cast("array<float>")))
+        examples = min(count, wanted * _EXAMPLES_PER_CENTRE)
+        chosen = vectors.where(unit_hash(F.lit("centre"), F.col("id"), seed=SEED) < examples / count)
+        k_means = KMeans(
+            featuresCol="vector", predictionCol="region", k=wanted, initMode="random", maxIter=_CLUSTERING_STEPS
+        )
+        model = k_means.setSeed(SEED).fit(lay_out(chosen.select("id", "vector"), examples))
+        placed = materialise(model.transform(vectors).drop("vector"))
+        sizes = dict(sorted(placed.groupBy("region").count().collect()))
+        return cls(placed, sizes, np.array(model.clusterCenters())[list(sizes)])
 
-        def of_chunk(places: np.ndarray) -> pa.Array:
-            nearest_first = np.argsort(squared_distances(places, centres), axis=1, kind="stable")
-            points_before = sizes[nearest_first].cumsum(axis=1) - sizes[nearest_first]
-            marks = np.zeros(nearest_first.shape, bool)
-            np.put_along_axis(marks, nearest_first, (np.arange(len(numbers)) < probes) | (points_before < k), axis=1)
-            return marked_columns(marks, numbers)
+    def nearest(self, probes: int, k: int) -> Column:
+        """The ``probes`` regions nearest to a query's ``features``, and as many more as it takes to hold ``k`` points."""
+        if len(self.sizes) <= probes:
+            return F.lit(list(self.sizes))
+        (numbers, sizes), centres = np.array(list(self.sizes.items())).T, self.centres
 
         @F.arrow_udf("array<int>")
-        def nearest_cells(features: pa.Array) -> pa.Array:
+        def nearest_regions(features: pa.Array) -> pa.Array:
             places = to_matrix(features)
-            return pa.concat_arrays([of_chunk(places[chunk]) for chunk in row_chunks(len(places), len(numbers))])
-
-        return nearest_cells("features")
-
-    def within_reach(self) -> Column:
-        """The cells whose box lies within ``reach`` of a query's ``features``; no point of another cell can."""
-        numbers, boxes = self.numbers, list(zip(self.lower, self.upper))
-
-        @F.arrow_udf("array<int>")
-        def cells_within_reach(features: pa.Array, reach: pa.Array) -> pa.Array:
-            places, limit = to_matrix(features), reach.to_numpy() ** 2
-            marks = [squared_norms(places - places.clip(lower, upper)) <= limit for lower, upper in boxes]
-            return marked_columns(np.stack(marks, axis=1), numbers)
-
-        return cells_within_reach("features", "reach")
-
-
-def _clustered(points: DataFrame, count: int, cells: int) -> DataFrame:
-    # Single precision hides differences in the last bits, which could otherwise tip a point into another cell.
-    vectors = points.withColumn("vector", array_to_vector(F.col("features").cast("array<float>")))
-    examples = min(count, cells * _EXAMPLES_PER_CENTRE)
-    chosen = vectors.where(unit_hash(F.lit("centre"), F.col("id"), seed=SEED) < examples / count)
-    k_means = KMeans(
-        featuresCol="vector", predictionCol="cell", k=cells, initMode="random", maxIter=_CLUSTERING_STEPS, seed=SEED
-    )
-    return k_means.fit(lay_out(chosen.select("id", "vector"), examples)).transform(vectors).drop("vector")
+            chunks = (places[chunk] for chunk in row_chunks(len(places), len(numbers)))
+            return pa.concat_arrays([marked_columns(_nearest(some, centres, sizes, probes, k), numbers) for some in chunks])
+
+        return nearest_regions("features")
+
+
+def likely_pairs(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers that pair each query with the nearest ``k`` of the points in its nearest cells, by query."""
+    centres, cell_of_point = _cells(points)
+    sizes, budget = np.bincount(cell_of_point, minlength=len(centres)), max(k, POINTS_PER_VISIT)
+    chunks = row_chunks(len(queries), len(centres))
+    visits = np.vstack([_nearest(queries[chunk], centres, sizes, 1, budget) for chunk in chunks])
+    best, found = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
+    for cell in np.flatnonzero(sizes):
+        members, visitors = np.flatnonzero(cell_of_point == cell), np.flatnonzero(visits[:, cell])
+        for rows in (visitors[chunk] for chunk in row_chunks(len(visitors), len(members))):
+            distances = np.hstack([best[rows], squared_distances(queries[rows], points[members])])
+            candidates = np.hstack([found[rows], np.tile(members, (len(rows), 1))])
+            kept = distances.argpartition(k - 1)[:, :k]
+            best[rows], found[rows] = np.take_along_axis(distances, kept, 1), np.take_along_axis(candidates, kept, 1)
+    return np.nonzero(found >= 0)[0], found[found >= 0]
+
+
+def _cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A few steps of k-means: the centres, and each point's cell."""
+    centres = points[::POINTS_PER_CELL].copy()
+    chunks = row_chunks(len(points), len(centres))
+    for _ in range(_CLUSTERING_STEPS):
+        cells = np.concatenate([squared_distances(points[chunk], centres).argmin(axis=1) for chunk in chunks])
+        for cell in np.unique(cells):
+            centres[cell] = points[cells == cell].mean(axis=0)
+    return centres, cells
+
+
+def _nearest(places: np.ndarray, centres: np.ndarray, sizes: np.ndarray, clusters: int, points: int) -> np.ndarray:
+    """Marks each place's nearest clusters, until there are so many of them and they hold so many points."""
+    nearest_first = np.argsort(squared_distances(places, centres), axis=1, kind="stable")
+    points_before = sizes[nearest_first].cumsum(axis=1) - sizes[nearest_first]
+    marks = np.zeros(nearest_first.shape, bool)
+    np.put_along_axis(marks, nearest_first, (np.arange(len(sizes)) < clusters) | (points_before < points), axis=1)
+    return marks
