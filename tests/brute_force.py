@@ -99,3 +99,38 @@ def converged_logistic(values: np.ndarray, is_class: np.ndarray) -> np.ndarray:
         weights -= step
         if before - logistic_objective(values, is_class, weights) < 1e-4:
             return weights
+
+
+def top_five(chances: np.ndarray, classes: list[str]) -> list[list[str]]:
+    return np.array(classes)[np.argsort(-chances, kind="stable")[:, :5]].tolist()
+
+
+def gini_gain(is_class: np.ndarray, goes_left: np.ndarray) -> float:
+    """How much a split lowers the user-weighted impurity. ``is_class`` may hold weights."""
+    whole, left, right = (side.sum(axis=0) for side in (is_class, is_class[goes_left], is_class[~goes_left]))
+    return (left @ left) / left.sum() + (right @ right) / right.sum() - (whole @ whole) / whole.sum()
+
+
+def radial_kernel(points: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    return np.exp(-((points[:, None] - landmarks) ** 2).mean(axis=2))
+
+
+def svm_objective(values, signs, landmarks, weights) -> tuple[float, np.ndarray]:
+    """The smoothed hinge loss plus half the squared kernel norm, and its gradient. The last weights are the biases."""
+    design = np.c_[radial_kernel(values, landmarks), np.ones(len(values))]
+    pulled = np.pad(radial_kernel(landmarks, landmarks), (0, 1)) @ weights
+    gap = 1 - signs * (design @ weights)
+    loss = np.select([gap <= -0.25, gap >= 0.25], [0, gap], (gap + 0.25) ** 2)
+    return loss.sum() + (weights * pulled).sum() / 2, pulled - design.T @ (signs * np.clip(2 * gap + 0.5, 0, 1))
+
+
+def converged_svm_objective(values, signs, landmarks) -> float:
+    """The minimum, by gradient descent with Barzilai-Borwein steps."""
+    weights, rate = np.zeros((len(landmarks) + 1, signs.shape[1])), 1e-3
+    objective, gradient = svm_objective(values, signs, landmarks, weights)
+    while np.abs(gradient).max() > 1e-4:
+        step = -rate * gradient
+        weights, earlier = weights + step, gradient
+        objective, gradient = svm_objective(values, signs, landmarks, weights)
+        rate = (step * (gradient - earlier)).sum() / ((gradient - earlier) ** 2).sum()
+    return objective
