@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.gaps import is_session
-from clickrank.operators.activity import fit_actions, require_few_actions
+from clickrank.operators.activity import fit_actions
+from clickrank.operators.bounded import lookup_join
 from clickrank.operators.consolidate import (
     gathered_map,
     merge_partials,
@@ -79,8 +80,7 @@ def conform_to_manifest(spark: SparkSession, data_dir: str, work_dir: str | None
     known = manifest.to_frame(spark).select(F.col("feature").alias("action"), F.lit(True).alias("is_known"))
     is_known = F.col("is_known").isNotNull()
     per_user = materialise(
-        action_counts(delivery)
-        .join(F.broadcast(known), "action", "left")
+        lookup_join(action_counts(delivery), known, "action", "left")
         .groupBy("user_id")
         .agg(
             F.map_from_entries(F.collect_list(F.when(is_known, F.struct("action", "events")))).alias("cells"),
@@ -115,10 +115,11 @@ def upsert_latest_batch(spark: SparkSession, data_dir: str, work_dir: str | None
 def apply_deliveries(table: StoredTable, log: DataFrame, aliases: DataFrame) -> None:
     """Apply the deliveries that a table of :func:`user_totals` has not seen, writing only the users in them.
 
-    A late event can split an old visit, so those users are worked out again from their whole history.
+    The last one that it has seen is applied again, because more of its rows may have landed since. A late event can
+    split an old visit, so those users are worked out again from their whole history.
     """
     seen = table.read().agg(F.max("last_batch")).first()[0]
-    unseen = log if seen is None else log.where(F.col("batch_no") > seen)
+    unseen = log if seen is None else log.where(F.col("batch_no") >= seen)
     changed = materialise(with_user(unseen).select("user_id").distinct())
     table.upsert(user_totals(restrict_to(log, changed, "user_id"), aliases))
 
@@ -147,7 +148,6 @@ def _user_deliveries(log: DataFrame) -> DataFrame:
 
 def _partial_activity(events: DataFrame) -> DataFrame:
     """``(batch_no, user_id, cells)`` with the additive features: the action counts and, always, the sessions."""
-    require_few_actions(events)
     counts = events.groupBy("batch_no", "user_id", "action").agg(
         F.count("*").alias("events"), F.count_if(is_session(F.col("secs_elapsed"))).alias("sessions")
     )

@@ -9,6 +9,17 @@ def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(path) or ())
 
 
+def subfolders(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the folders directly inside one."""
+    path, file_system = _resolve(spark, folder)
+    return {status.getPath().getName() for status in file_system.listStatus(path) if status.isDirectory()}
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    path, file_system = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def change_mark(spark: SparkSession, location: str) -> str:
     """A text that changes when the file, or the set of files in the folder, does. No content is read."""
     path, file_system = _resolve(spark, location)
@@ -22,6 +33,12 @@ def rename_if_present(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"could not rename {old} to {new}")
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Only for a folder that the caller has made itself."""
+    path, file_system = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

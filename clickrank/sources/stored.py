@@ -1,21 +1,22 @@
 """Parquet tables that jobs hand to each other and keep current.
 
 Every write goes to a new subfolder, and counts only once Spark has put its ``_SUCCESS`` marker there. A stopped
-write therefore leaves the table as it was, and nothing is ever deleted.
+write therefore leaves the table as it was. Nothing is deleted, except by an explicit ``vacuum``.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickrank.sources.filesystem import folders_holding
+from clickrank.sources.filesystem import delete_folder, folders_holding, subfolders
 
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
 _WRITE_NO = "_write_no"
+_PART = "part"
 
 # After this many writes, an upsert folds them into one full copy, so that reads stay cheap.
 _MAX_PENDING_WRITES = 16
@@ -35,6 +36,7 @@ class StoredTable:
         self.path = path
         self.key = list(key)
         self._schema: StructType | None = None
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -55,6 +57,22 @@ class StoredTable:
             raise ValueError(f"{self.path} has a key; use upsert")
         self._write(rows, _ADDED, self._next_number() if batch_id is None else batch_id)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether an append with that ``batch_id`` has finished."""
+        return any(write.number == batch_id for write in self._current_writes())
+
+    def append_in_parts(self, rows: DataFrame, part: Column, batch_id: int) -> None:
+        """Like ``append``, with a subfolder for each value of the integer ``part``. Read it with ``read_parts``."""
+        self._write(rows.withColumn(_PART, part), _ADDED, batch_id, partitionBy=_PART)
+
+    def read_parts(self, parts: Collection[int], schema: StructType) -> DataFrame:
+        """The rows of some parts. No file of another part is opened."""
+        names = {f"{_PART}={part}" for part in parts}
+        folders = [
+            f"{write.path}/{name}" for write in self._current_writes() for name in names & subfolders(self.spark, write.path)
+        ]
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def upsert(self, rows: DataFrame) -> None:
         """Replace all rows of each key in ``rows``, writing only those rows. Doing so twice changes nothing."""
         if not self.key:
@@ -63,28 +81,40 @@ class StoredTable:
         if len(self._current_writes()) > _MAX_PENDING_WRITES:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The content as of now; later writes do not alter the returned DataFrame."""
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The content as of now; later writes do not alter the returned DataFrame.
+
+        ``only`` picks rows by their key. It is applied first, so that only the wanted rows' versions are sorted out.
+        """
         writes = self._current_writes()
         if not writes:
             raise FileNotFoundError(f"no finished table at {self.path}")
         if self._schema is None:
             self._schema = self.spark.read.parquet(writes[-1].path).drop(_WRITE_NO).schema
-        settled = self.spark.read.schema(self._schema).parquet(*(w.path for w in writes if w.kind != _CHANGED))
+        settled = only(self.spark.read.schema(self._schema).parquet(*(w.path for w in writes if w.kind != _CHANGED)))
         change_paths = [w.path for w in writes if w.kind == _CHANGED]
         if not change_paths:
             return settled
-        changes = self.spark.read.schema(StructType(list(self._schema)).add(_WRITE_NO, "long")).parquet(*change_paths)
+        stamped = StructType(list(self._schema)).add(_WRITE_NO, "long")
+        changes = only(self.spark.read.schema(stamped).parquet(*change_paths))
         is_newest = F.col(_WRITE_NO) == F.max(_WRITE_NO).over(Window.partitionBy(*self.key))
         newest = changes.withColumn(_WRITE_NO, is_newest).where(_WRITE_NO).drop(_WRITE_NO)
         if len(change_paths) == len(writes):
             return newest
         return newest.unionByName(settled.join(changes, self.key, "left_anti"))
 
+    def vacuum(self) -> None:
+        """Delete the superseded folders that this handle wrote. DataFrames that were read earlier may stop working."""
+        for folder in self._own_folders - {write.path for write in self._current_writes()}:
+            delete_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+
     def _write(self, rows: DataFrame, kind: str, number: int, **options) -> None:
         stamped = rows.withColumn(_WRITE_NO, F.lit(number).cast("long")) if kind == _CHANGED else rows
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{number:08d}_{kind}_{uuid.uuid4().hex[:8]}", "parquet", **options)
+        folder = f"{self.path}/{number:08d}_{kind}_{uuid.uuid4().hex[:8]}"
+        writer.save(folder, "parquet", **options)
+        self._own_folders.add(folder)
         self._schema = rows.schema
 
     def _next_number(self) -> int:

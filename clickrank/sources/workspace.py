@@ -43,3 +43,8 @@ class Workspace:
     def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
         """The stored table of that name. Its handle is kept, so that its schema is not read from the files again."""
         return self._tables.setdefault((name, *key), StoredTable(self.spark, self.path(name), key))
+
+    def vacuum(self) -> None:
+        """Delete the table versions that were written through this object and have been superseded since."""
+        for table in self._tables.values():
+            table.vacuum()

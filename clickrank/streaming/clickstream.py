@@ -13,6 +13,8 @@ from clickrank.streaming.runner import catch_up, for_each_delivery, stream_table
 
 # A slice spans 2^24 values of ``seq``. That column is unique, so no slice has more events than that.
 SLICE_BITS = 24
+# Slices are stored in turn in this many folders.
+_GAP_PARTS = 4096
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -56,20 +58,23 @@ def maintain_visit_stats(log: DataFrame, workspace: Workspace, slice_bits: int =
     """Catch up on a streaming log and return the visit statistics.
 
     Any old visit can still be split, so the gaps are kept in a table rather than in per-user state, which a robot
-    would burst. A delivery sorts only the slices that it touches; the users' other slices stay summarised.
+    would burst. A delivery reads and sorts only the slices that it touches; the others stay summarised.
     """
     gaps = workspace.table("visit_gaps")
     summaries = workspace.table("visit_slices", key=["user_id", "slice"])
     stats = workspace.table("visit_stats", key=["user_id"])
+    part = F.pmod("slice", F.lit(_GAP_PARTS))
 
     def absorb(delivery: DataFrame, batch_id: int) -> None:
-        gaps.append(delivery, batch_id)
-        all_gaps, touched = gaps.read(), materialise(delivery.select(*summaries.key).distinct())
-        touched_gaps = all_gaps.join(broadcast_if_small(touched), summaries.key, "left_semi")
+        gaps.append_in_parts(delivery, part, batch_id)
+        touched = materialise(delivery.select(*summaries.key).distinct())
+        nearby = gaps.read_parts([row[0] for row in touched.select(part).distinct().collect()], delivery.schema)
+        touched_gaps = nearby.join(broadcast_if_small(touched), summaries.key, "left_semi")
         summaries.upsert(summarise_slices(touched_gaps, F.col("slice")))
-        histories = restrict_to(summaries.read(), touched.select("user_id").distinct(), "user_id")
-        if _slices_spanned(all_gaps) > MAX_SLICES:
-            histories = coarsen_summaries(materialise(histories))
+        users = materialise(touched.select("user_id").distinct())
+        histories = materialise(summaries.read(lambda rows: restrict_to(rows, users, "user_id")))
+        if _slices_spanned(histories) > MAX_SLICES:
+            histories = coarsen_summaries(histories)
         stats.upsert(stats_of_summaries(histories))
 
     sliced = with_user(log).select("user_id", F.shiftright("seq", slice_bits).alias("slice"), "seq", "secs_elapsed")
@@ -77,7 +82,7 @@ def maintain_visit_stats(log: DataFrame, workspace: Workspace, slice_bits: int =
     return stats.read()
 
 
-def _slices_spanned(gaps: DataFrame) -> int:
+def _slices_spanned(summaries: DataFrame) -> int:
     """The most slices that any one user can have."""
-    first, last = gaps.agg(F.min("slice"), F.max("slice")).first()
+    first, last = summaries.agg(F.min("slice"), F.max("slice")).first()
     return 0 if first is None else last - first + 1

@@ -78,10 +78,10 @@ def _append_once(
     table = workspace.table(name)
 
     def absorb(delivery: DataFrame, _: int) -> None:
-        arrivals = scoring_users(delivery)
+        arrivals = materialise(scoring_users(delivery))
         if table.exists():
-            arrivals = arrivals.join(table.read(), "id", "left_anti")
-        arrivals = materialise(arrivals)
+            known = table.read().select("id").join(broadcast_if_small(arrivals.select("id")), "id", "left_semi")
+            arrivals = materialise(arrivals.join(known, "id", "left_anti"))
         ids = broadcast_if_small(arrivals.select(F.col("id").alias("user_id")))
         table.append(build(arrivals, activity.join(ids, "user_id", "left_semi")))
 

@@ -37,40 +37,53 @@ def maintain_rankings(scores: DataFrame, workspace: Workspace, k: int = TOP_K) -
     table = workspace.table("running_rankings", key=["model", "id"])
 
     def absorb(delivery: DataFrame, _: int) -> None:
-        table.upsert(rank_scores(_with_stored(rank_scores(delivery, table.key, k), table), table.key, k))
+        arrived = materialise(rank_scores(delivery, table.key, k))
+        table.upsert(rank_scores(arrived.unionByName(_stored_under_keys(table, arrived)), table.key, k))
 
     for_each_delivery(scores, absorb, workspace, "running_rankings")
     return table.read()
 
 
 def maintain_ndcg(guesses: DataFrame, truth: DataFrame, workspace: Workspace, k: int = TOP_K) -> DataFrame:
-    """Catch up on a stream of guesses and return the scores. Only each user's best hit so far is remembered."""
+    """Catch up on a stream of guesses and return the scores.
+
+    Each user's best hit so far is remembered. A delivery logs how many users it moves to and from each rank, and the scores
+    are summed from that small log, never from the users.
+    """
     hits = workspace.table("running_hits", key=["submission", "id"])
+    moves = workspace.table("running_moves")
     scores = workspace.table("running_ndcg")
 
-    def absorb(delivery: DataFrame, _: int) -> None:
-        judged = judged_guesses(delivery, truth, ["submission"], k).dropna(subset="label")
-        arrived = user_gains(judged, ["submission"]).select(*hits.key, "hit_rank")
-        hits.upsert(_with_stored(arrived, hits).groupBy(*hits.key).agg(F.min("hit_rank").alias("hit_rank")))
-        totals = (
-            hits.read()
-            .groupBy("submission")
-            .agg(
-                F.count("*").alias("users"),
-                F.count("hit_rank").alias("hits"),
-                F.avg(discounted_gain(F.col("hit_rank"))).alias("ndcg"),
-            )
-        )
-        scores.replace(totals)
+    def absorb(delivery: DataFrame, batch_id: int) -> None:
+        their_truth = truth.join(broadcast_if_small(materialise(delivery.select("id").distinct())), "id", "left_semi")
+        judged = judged_guesses(delivery, their_truth, ["submission"], k).dropna(subset="label")
+        arrived = materialise(user_gains(judged, ["submission"]).select(*hits.key, "hit_rank"))
+        before = materialise(_stored_under_keys(hits, arrived))
+        after = arrived.unionByName(before).groupBy(*hits.key).agg(F.min("hit_rank").alias("hit_rank"))
+        # The moves go first and only once: after the upsert, a delivery that is handled again would seem to move nobody.
+        if not moves.has_batch(batch_id):
+            signed = after.withColumn("users", F.lit(1)).unionByName(before.withColumn("users", F.lit(-1)))
+            moves.append(signed.groupBy("submission", "hit_rank").agg(F.sum("users").alias("users")), batch_id)
+        hits.upsert(after)
+        scores.replace(_scores(moves.read()))
 
     for_each_delivery(guesses, absorb, workspace, "running_ndcg")
     return scores.read()
 
 
-def _with_stored(arrived: DataFrame, table: StoredTable) -> DataFrame:
-    """The rows of a delivery, and those that the table already holds under the same keys."""
+def _scores(moves: DataFrame) -> DataFrame:
+    users, hit_rank = F.col("users"), F.col("hit_rank")
+    by_rank = moves.groupBy("submission", "hit_rank").agg(F.sum(users).alias("users"))
+    return by_rank.groupBy("submission").agg(
+        F.sum(users).alias("users"),
+        F.sum(F.when(hit_rank.isNotNull(), users).otherwise(0)).alias("hits"),
+        (F.sum(users * discounted_gain(hit_rank)) / F.sum(users)).alias("ndcg"),
+    )
+
+
+def _stored_under_keys(table: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The rows that the table already holds under the keys of a stored delivery."""
     if not table.exists():
-        return arrived
-    arrived = materialise(arrived)
+        return arrived.limit(0)
     keys = broadcast_if_small(arrived.select(*table.key))
-    return arrived.unionByName(table.read().join(keys, table.key, "left_semi"))
+    return table.read(lambda rows: rows.join(keys, table.key, "left_semi"))

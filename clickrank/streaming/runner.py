@@ -1,36 +1,48 @@
 """Reading deliveries as a stream, and running a stream until it has caught up."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from clickrank.sources.filesystem import change_mark, folders_holding, total_bytes
+from clickrank.sources.stored import StoredTable
 from clickrank.sources.tables import Tables, schema_of
 from clickrank.sources.workspace import Workspace
 
 DELIVERIES = 3
+MAX_DELIVERY_BYTES = 16 << 30
+
 _FILES_PER_COPIED_DELIVERY = 2
 
 
-def read_deliveries(spark: SparkSession, name: str, folder: str, files_per_delivery: int = 1) -> DataFrame:
-    """A stream of the Parquet files that arrive in ``folder``, with the declared schema of the table ``name``."""
-    return spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_delivery).parquet(folder)
+class SourceChangedError(RuntimeError):
+    """A single file that a stream has already read was rewritten."""
+
+
+def read_deliveries(spark: SparkSession, name: str, folder: str, max_bytes: int = MAX_DELIVERY_BYTES) -> DataFrame:
+    """A stream of the Parquet files that arrive in ``folder``, with the declared schema of the table ``name``.
+
+    A delivery is files of at most ``max_bytes`` together, or a single larger one.
+    """
+    return spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", max_bytes).parquet(folder)
 
 
 def stream_table(tables: Tables, name: str, workspace: Workspace, deliveries: int = DELIVERIES) -> DataFrame:
-    """An input table as a stream of about that many deliveries.
+    """An input table as a stream of about that many deliveries, or of more if they would exceed ``MAX_DELIVERY_BYTES``.
 
     A folder is read where it lies, and files added to it are picked up by the next run. A table that is a single
-    file is first copied, unchanged and once per work folder, into several.
+    file is first copied, unchanged and once per work folder, into several. If it changes after that, nobody can tell its
+    new rows from the old ones, so that is an error.
     """
     rows, folder = tables[name], tables.path(name)
     if [file.rsplit("/", 1)[-1] for file in rows.inputFiles()] == [f"{name}.parquet"]:
-        copy = workspace.table(f"{name}_deliveries")
-        if not copy.exists():
-            copy.replace(rows, maxRecordsPerFile=rows.count() // (deliveries * _FILES_PER_COPIED_DELIVERY) + 1)
+        copy = _copy_in_files(tables, name, workspace, deliveries * _FILES_PER_COPIED_DELIVERY)
         rows, folder = copy.read(), copy.latest_folder()
-    return read_deliveries(tables.spark, name, folder, max(1, math.ceil(len(rows.inputFiles()) / deliveries)))
+    # Half a file to spare keeps files of slightly different sizes from starting one more delivery.
+    share = 1 / deliveries + 0.5 / max(1, len(rows.inputFiles()))
+    max_bytes = min(MAX_DELIVERY_BYTES, int(share * total_bytes(tables.spark, folder)) + 1)
+    return read_deliveries(tables.spark, name, folder, max_bytes)
 
 
 def catch_up(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
@@ -45,5 +57,27 @@ def catch_up(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
 def for_each_delivery(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], workspace: Workspace, name: str, mode: str = "append"
 ) -> None:
-    """Catch up, calling ``handle`` per delivery. It is called again for the one that a stop interrupted."""
-    catch_up(stream.writeStream.outputMode(mode).foreachBatch(handle), workspace, name)
+    """Catch up, calling ``handle`` per delivery. It is called again for the one that a stop interrupted.
+
+    Table versions that this run wrote and then superseded are deleted as it goes.
+    """
+
+    def handle_and_tidy(delivery: DataFrame, batch_id: int) -> None:
+        handle(delivery, batch_id)
+        workspace.vacuum()
+
+    catch_up(stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), workspace, name)
+
+
+def _copy_in_files(tables: Tables, name: str, workspace: Workspace, files: int) -> StoredTable:
+    """The copy's folder is named for the state of the source, which is how a later run notices a change."""
+    copies, mark = f"{name}_deliveries", change_mark(tables.spark, tables.path(name)).replace(":", "-")
+    copy = workspace.table(f"{copies}/{mark}")
+    if not copy.exists():
+        if folders_holding(tables.spark, workspace.path(f"{copies}/*/*/_SUCCESS")):
+            raise SourceChangedError(
+                f"{tables.path(name)} has changed since it was streamed into {workspace.root}; "
+                "use a new work folder, or make the table a folder and add new rows as new files"
+            )
+        copy.replace(tables[name], maxRecordsPerFile=tables[name].count() // files + 1)
+    return copy

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from clickrank.operators.bounded import local_frame
 from clickrank.operators.consolidate import RowCountError
 from clickrank.plans import stages as stages_module
-from clickrank.plans.deliveries import apply_deliveries, user_totals
+from clickrank.plans.deliveries import apply_deliveries, upsert_latest_batch, user_totals
+from clickrank.plans.deliveries_sql import UPSERT_LATEST_BATCH
 from clickrank.plans.features import prepare_dataset
 from clickrank.plans.features_sql import PREPARE_DATASET
 from clickrank.plans.stages import ACTIVITY, PREPARE, SCORE, TRAIN, Stages
@@ -52,6 +53,24 @@ def test_many_upserts_are_folded_into_one_copy(spark, tmp_path, monkeypatch):
     assert sorted(table.read().collect()) == [("a", 2), ("b", 1)]
 
 
+def test_reading_some_keys_gives_their_newest_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), key=["id"])
+    table.replace(pairs(spark, ("a", 1), ("b", 2), ("c", 3)))
+    table.upsert(pairs(spark, ("a", 4), ("c", 5)))
+    assert sorted(table.read(lambda rows: rows.where("id < 'c'")).collect()) == [("a", 4), ("b", 2)]
+
+
+def test_a_vacuum_deletes_only_its_own_superseded_writes(spark, tmp_path):
+    earlier_run, table = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    earlier_run.replace(pairs(spark, ("a", 0)))
+    foreign = earlier_run.latest_folder()
+    for value in (1, 2):
+        table.replace(pairs(spark, ("a", value)))
+    table.vacuum()
+    assert sorted(map(str, tmp_path.iterdir())) == [foreign, table.latest_folder()]
+    assert table.read().collect() == [("a", 2)]
+
+
 def test_a_batch_that_is_appended_again_counts_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for batch_id in (0, 1, 1):
@@ -83,6 +102,14 @@ def test_deliveries_can_be_applied_singly_together_or_twice(spark, awkward_data,
     assert sorted(table.read().collect()) == sorted(user_totals(log, aliases).collect())
 
 
+def test_rows_that_join_the_latest_batch_after_a_run_are_not_lost(spark, tmp_path):
+    log = [(1, "a", "view", 5.0, 1), (2, "a", "view", 5.0, 2)]
+    for rows in (log, [*log, (3, "a", "search", None, 2), (4, "b", "view", 5.0, 2)]):
+        data_dir = write_tables(tmp_path / "data", session_log=rows)
+        found = upsert_latest_batch(spark, data_dir, str(tmp_path / "work"))
+        assert_same_table(found, run_sql(data_dir, UPSERT_LATEST_BATCH))
+
+
 def test_a_run_that_fails_while_writing_resumes_where_it_was(spark, awkward_data, tmp_path, monkeypatch):
     stages = Stages(Tables(spark, awkward_data), Workspace(spark, str(tmp_path)))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):

@@ -5,8 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickrank.models.saved import NamedModel
+from clickrank.operators.activity import summarise_activity
+from clickrank.operators.users import scoring_users
 from clickrank.sources.stored import StoredTable
-from clickrank.streaming import clickstream, new_users, rankings, streams_sql
+from clickrank.sources.tables import Tables
+from clickrank.sources.workspace import Workspace
+from clickrank.streaming import clickstream, new_users, rankings, runner, streams_sql
 from tests.comparing import assert_same_table, run_sql
 from tests.made_up import awkward_rows, write_rows, write_tables
 
@@ -17,6 +22,7 @@ STREAMS = [
     (new_users.stream_score_features, "test_users", streams_sql.STREAM_SCORE_FEATURES, "new_user_features"),
     (rankings.stream_top5_rankings, "outside_scores", streams_sql.STREAM_TOP5_RANKINGS, "running_rankings"),
     (rankings.stream_ndcg, "submitted_guesses", streams_sql.STREAM_NDCG, "running_hits"),
+    (rankings.stream_ndcg, "submitted_guesses", streams_sql.STREAM_NDCG, "running_moves"),
 ]
 
 
@@ -33,12 +39,8 @@ class Inbox:
         write_rows(self.files / f"{number}.parquet", self.table, self.rows[number::3])
 
 
-@pytest.mark.parametrize(("job", "table", "sql", "written"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS])
-def test_a_stop_between_writing_and_saving_progress(spark, tmp_path, monkeypatch, job, table, sql, written):
-    inbox, work_dir = Inbox(tmp_path / "data", table), str(tmp_path / "work")
-    inbox.deliver(0)
-    assert_same_table(job(spark, inbox.data_dir, work_dir), run_sql(inbox.data_dir, sql))
-
+def run_until_written(spark, job, data_dir: str, work_dir: str, written: str) -> None:
+    """Run a stream, and stop it right after its first write to the table ``written``."""
     write = StoredTable._write
 
     def write_then_stop(self, *arguments, **options):
@@ -46,15 +48,68 @@ def test_a_stop_between_writing_and_saving_progress(spark, tmp_path, monkeypatch
         if self.path.endswith(written):
             raise RuntimeError("made-up stop")
 
-    inbox.deliver(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
         patch.setattr(StoredTable, "_write", write_then_stop)
-        job(spark, inbox.data_dir, work_dir)
+        job(spark, data_dir, work_dir)
+
 
+@pytest.mark.parametrize(("job", "table", "sql", "written"), STREAMS, ids=[stream[3] for stream in STREAMS])
+def test_a_stop_between_writing_and_saving_progress(spark, tmp_path, job, table, sql, written):
+    inbox, work_dir = Inbox(tmp_path / "data", table), str(tmp_path / "work")
+    inbox.deliver(0)
+    assert_same_table(job(spark, inbox.data_dir, work_dir), run_sql(inbox.data_dir, sql))
+    inbox.deliver(1)
+    run_until_written(spark, job, inbox.data_dir, work_dir, written)
     inbox.deliver(2)
     assert_same_table(job(spark, inbox.data_dir, work_dir), run_sql(inbox.data_dir, sql))
 
 
+def test_new_users_are_ranked_once_and_by_one_model_across_a_stop(spark, tmp_path):
+    inbox, work_dir = Inbox(tmp_path / "data", "test_users"), str(tmp_path / "work")
+    inbox.deliver(0)
+    run_until_written(spark, new_users.stream_rank_new_users, inbox.data_dir, work_dir, "new_user_rankings")
+    model = NamedModel.load(Workspace(spark, work_dir))
+    inbox.deliver(1)
+    inbox.deliver(2)
+    tables = Tables(spark, inbox.data_dir)
+    activity = summarise_activity(tables["session_log"], tables["action_aliases"]).rows
+    expected = model.rank(scoring_users(tables["test_users"]), activity).toArrow()
+    assert_same_table(new_users.stream_rank_new_users(spark, inbox.data_dir, work_dir), expected)
+
+
+def test_a_single_file_that_changes_is_an_error_and_not_a_stale_result(spark, tmp_path):
+    log, work_dir = [(seq, "a", "view", 5.0, 1) for seq in range(4)], str(tmp_path / "work")
+    data_dir = write_tables(tmp_path / "data", session_log=log[:2])
+    for _ in range(2):
+        assert clickstream.stream_action_counts(spark, data_dir, work_dir).collect() == [("a", "view", 2, 1)]
+    write_rows(tmp_path / "data" / "session_log.parquet", "session_log", log)
+    with pytest.raises(runner.SourceChangedError):
+        clickstream.stream_action_counts(spark, data_dir, work_dir)
+
+
+def test_deliveries_are_bounded_in_bytes(spark, tmp_path, monkeypatch):
+    inbox, workspace, sizes = Inbox(tmp_path / "data", "session_log"), Workspace(spark, str(tmp_path / "work")), []
+    for number in range(3):
+        inbox.deliver(number)
+    monkeypatch.setattr(runner, "MAX_DELIVERY_BYTES", max(file.stat().st_size for file in inbox.files.iterdir()))
+    stream = runner.stream_table(Tables(spark, inbox.data_dir), "session_log", workspace, deliveries=1)
+    runner.for_each_delivery(stream, lambda delivery, _: sizes.append(delivery.count()), workspace, "sizes")
+    assert len(sizes) == 3 and sum(sizes) == len(inbox.rows)
+
+
+def test_a_small_delivery_does_not_read_untouched_slices(spark, tmp_path):
+    data_dir, work_dir = write_tables(tmp_path / "data", skip="session_log"), tmp_path / "work"
+    files, later = tmp_path / "data" / "session_log.parquet", 1 << clickstream.SLICE_BITS
+    write_rows(files / "0.parquet", "session_log", [(seq, "a", "view", 5.0, 1) for seq in (1, 2, later)])
+    clickstream.stream_visit_stats(spark, data_dir, str(work_dir))
+
+    # The stored events of the first slice are deliberately corrupted, so reading them would fail.
+    (untouched,) = work_dir.glob("visit_gaps/*/part=0/*.parquet")
+    untouched.write_text("corrupted")
+    write_rows(files / "1.parquet", "session_log", [(later + 1, "a", "view", 5000.0, 2)])
+    assert clickstream.stream_visit_stats(spark, data_dir, str(work_dir)).collect() == [("a", 4, 1, 1, 3.0)]
+
+
 def test_cleaned_events_are_appended_once_across_restarts(spark, tmp_path):
     inbox, work_dir = Inbox(tmp_path / "data", "session_log"), str(tmp_path / "work")
     for deliveries in ([0], [], [1, 2]):
