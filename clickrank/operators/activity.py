@@ -29,11 +29,6 @@ def fit_actions(events: DataFrame) -> tuple[str, ...]:
     return tuple(sorted(row.action for row in found))
 
 
-def require_few_actions(events: DataFrame) -> None:
-    """Fail if a user could have too many distinct actions to hold in one row."""
-    fit_actions(events)
-
-
 def action_maps(counts: DataFrame) -> DataFrame:
     """``(user_id, actions)`` from ``action_counts``. Run :func:`fit_actions` first: its check bounds each map."""
     return regroup(counts, "user_id").agg(gathered_map("action", "events").alias("actions"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.operators.bounded import collect_at_most, local_frame
+from clickrank.operators.bounded import collect_at_most, local_frame, lookup_join
 from clickrank.settings import CATEGORICAL_COLUMNS
 
 # Every level becomes a feature; columns with more than this many between them are not categorical.
@@ -57,8 +57,7 @@ class Levels:
             .otherwise("encoded")
         )
         slot = F.when(F.col("level_no") > 0, F.col("level_no") - 1)
-        return (
-            attribute_levels(users, list(self.by_attribute))
-            .join(F.broadcast(known), ["attribute", "level"], "left")
-            .select("id", "attribute", "level", status.alias("status"), slot.alias("slot"))
-        )
+        pair = F.struct("attribute", "level").alias("pair")
+        values = attribute_levels(users, list(self.by_attribute)).select("*", pair)
+        matched = lookup_join(values, known.select(pair, "level_no"), "pair", "left")
+        return matched.select("id", "attribute", "level", status.alias("status"), slot.alias("slot"))

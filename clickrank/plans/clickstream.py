@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.values import nan_to_null
-from clickrank.operators.activity import action_maps, fit_actions, summarise_activity
+from clickrank.operators.activity import action_maps, fit_actions
 from clickrank.operators.consolidate import distinct_rows
 from clickrank.operators.events import action_counts, cleaned_events, recoded_events
 from clickrank.operators.manifest import Manifest
@@ -40,11 +40,14 @@ def user_visit_stats(spark: SparkSession, data_dir: str, gap_secs: float = VISIT
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visit statistics next to the number of distinct actions and the commonest one."""
     tables = Tables(spark, data_dir)
-    activity = summarise_activity(tables["session_log"], tables["action_aliases"]).rows
-    most = F.array_max(F.map_values("actions"))
-    top_action = F.array_min(F.map_keys(F.map_filter("actions", lambda _, count: count == F.col("most"))))
-    summaries = {"top_action": top_action, "actions": F.size("actions")}
-    return activity.withColumn("most", most).withColumns(summaries).withColumnRenamed("most", "top_action_events")
+    counts = action_counts(recoded_events(tables["session_log"], tables["action_aliases"]))
+    top = F.min(F.struct((-F.col("events")).alias("negated"), "action"))
+    variety = counts.groupBy("user_id").agg(
+        F.count("*").cast("int").alias("actions"),
+        (-top["negated"]).alias("top_action_events"),
+        top["action"].alias("top_action"),
+    )
+    return visit_stats(tables["session_log"]).join(variety, "user_id", "full")
 
 
 def action_count_matrix(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
