@@ -49,7 +49,11 @@ class NamedModel:
             raise ValueError("the model was fitted on other features")
         return name_probabilities(self.classifier.predict(data.score), self.classifier.classes)
 
-    def rank(self, users: DataFrame, activity: DataFrame) -> DataFrame:
-        """``(id, rank, country, prob)`` for raw user rows. No user's ranking depends on the other users."""
+    def guess(self, users: DataFrame, activity: DataFrame) -> DataFrame:
+        """``(id, guesses)`` for raw user rows. No user's ranking depends on the other users."""
         vector = dense_values(F.col("cells"), self.features).alias("features")
-        return explode_guesses(rank_users(self.classifier, scoring_rows(users, activity).select("id", vector)))
+        return rank_users(self.classifier, scoring_rows(users, activity).select("id", vector))
+
+    def rank(self, users: DataFrame, activity: DataFrame) -> DataFrame:
+        """The same rankings as ``(id, rank, country, prob)``."""
+        return explode_guesses(self.guess(users, activity))

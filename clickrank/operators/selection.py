@@ -15,7 +15,7 @@ from clickrank.functions.values import array_literal
 from clickrank.operators.consolidate import first_per_group
 from clickrank.operators.manifest import Manifest
 from clickrank.operators.matrix import Matrix
-from clickrank.settings import EXCLUDED_FEATURES, FOLDS, KEPT_FEATURES
+from clickrank.settings import EXCLUDED_FEATURES, FOLDS, KEPT_FEATURES, MIN_VARIANCE
 
 
 class Selected(NamedTuple):
@@ -52,7 +52,7 @@ def select_best_by_fold(train: Matrix, candidates: Manifest, k: int = KEPT_FEATU
 
     The rows are summed once per fold and class; each fold then adds up the sums of the others.
     """
-    other_folds = F.explode(F.array_remove(array_literal(range(folds), "int"), F.col("fold")))
+    other_folds = _other_folds(folds)
     sums = (
         _class_sums(train, "fold")
         .withColumn("fold", other_folds)
@@ -69,6 +69,29 @@ def select_best_by_fold(train: Matrix, candidates: Manifest, k: int = KEPT_FEATU
     return best.select("fold", "position", "feature", "score")
 
 
+def select_varying_by_fold(
+    train: Matrix, candidates: Manifest, min_variance: float = MIN_VARIANCE, folds: int = FOLDS
+) -> DataFrame:
+    """``(fold, position, feature)``: the candidates whose population variance outside each ``fold``, to six decimals,
+    exceeds ``min_variance``. No label is looked at."""
+    value = F.col("value").cast("double")
+    sums = train.cells("fold").groupBy("fold", "feature").agg(F.sum(value).alias("sum"), F.sum(value**2).alias("squares"))
+    sizes = train.rows.groupBy("fold").count().withColumn("fold", _other_folds(folds))
+    variance = F.sum("squares") / F.col("users") - (F.sum("sum") / F.col("users")) ** 2
+    varying = (
+        sums.withColumn("fold", _other_folds(folds))
+        .join(sizes.groupBy("fold").agg(F.sum("count").alias("users")), "fold")
+        .groupBy("fold", "feature", "users")
+        .agg(F.round(variance, 6).alias("variance"))
+        .where(F.col("variance") > min_variance)
+    )
+    return varying.join(candidates.to_frame(varying.sparkSession), "feature").select("fold", "position", "feature")
+
+
+def _other_folds(folds: int) -> Column:
+    return F.explode(F.array_remove(array_literal(range(folds), "int"), F.col("fold")))
+
+
 def _best_first() -> list[Column]:
     """Scores are compared to six decimals, so that the order of a sum cannot decide; ties go to the later feature."""
     return [F.round("score", 6).desc_nulls_last(), F.col("position").desc()]

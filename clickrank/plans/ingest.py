@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.operators.activity import summarise_activity
+from clickrank.operators.activity import Activity, summarise_activity
 from clickrank.operators.bounded import local_frame
 from clickrank.operators.consolidate import first_per_group, require_one_row_each
 from clickrank.operators.events import standard_aliases
@@ -70,11 +70,8 @@ def features_from_files(spark: SparkSession, data_dir: str, work_dir: str | None
     File order is the time axis, and a user's first readable line decides the profile and the side.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
-    events = ingest_events(tables["session_files"], workspace.table("event_lines")).table(EVENTS)
-    known, unknown = _first_profiles(ingest_users(tables["user_files"], workspace.table("user_lines")))
+    known, unknown, summary = read_drop(tables, workspace)
     known = known.withColumn("seq", F.struct(*FILE_ORDER))
-
-    summary = summarise_activity(events, tables["action_aliases"], FILE_ORDER)
     activity, event_features = materialise(summary.rows), event_manifest(summary.actions)
     train = SparseMatrix(training_rows(known, activity), profile_manifest(known) + event_features)
     score = SparseMatrix(scoring_rows(unknown, activity), profile_manifest(unknown) + event_features)
@@ -87,6 +84,13 @@ def features_from_files(spark: SparkSession, data_dir: str, work_dir: str | None
     return cells.select("id", "side", "label", "feature", "value")
 
 
+def read_drop(tables: Tables, workspace: Workspace) -> tuple[DataFrame, DataFrame, Activity]:
+    """The raw files' users with a destination, those without, and everybody's activity. Bad lines go to quarantine."""
+    events = ingest_events(tables["session_files"], workspace.table("event_lines")).table(EVENTS)
+    known, unknown = _first_profiles(ingest_users(tables["user_files"], workspace.table("user_lines")))
+    return known, unknown, summarise_activity(events, tables["action_aliases"], FILE_ORDER)
+
+
 def _first_profiles(users: Ingested) -> tuple[DataFrame, DataFrame]:
     """Each user's first readable line: those with a destination, and those without."""
     readable = users.table(LABELLED).unionByName(users.table(UNLABELLED))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.values import array_literal
 from clickrank.operators.bounded import local_frame
+from clickrank.operators.drift import drift
 from clickrank.operators.features import training_rows
 from clickrank.operators.manifest import profile_manifest
 from clickrank.operators.matrix import SparseMatrix
@@ -48,6 +49,17 @@ def selection_by_fold(
     return select_best_by_fold(folded, features.candidates, k).drop("position").withColumn("folds_kept", folds_kept)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """How far each candidate feature has moved between the training users and the later ones, and whether it is kept.
+
+    A holdout score says little about the users to be ranked if the selected features have drifted.
+    """
+    features = all_features(Tables(spark, data_dir), Workspace(spark, work_dir))
+    kept = [selected.feature for selected in select_best(features.train, features.candidates)]
+    moved = drift(features.train, features.score, features.candidates)
+    return moved.select("feature", F.col("feature").isin(kept).alias("selected"), "drift", "outside_users")
+
+
 def scaler_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The mean and population deviation of every selected feature, on each side."""
     data = model_input(Tables(spark, data_dir), Workspace(spark, work_dir))

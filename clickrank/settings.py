@@ -42,6 +42,8 @@ LABEL_COLUMN = "country_destination"
 EXCLUDED_FEATURES = ("age",)
 KEPT_FEATURES = 150
 FEATURE_COUNTS = (25, 50, 100, 150, 250)
+# The variance of an indicator that four users in five share.
+MIN_VARIANCE = 0.16
 
 # Rankings: their length, and the list that the naive baseline gives to everybody.
 TOP_K = 5
