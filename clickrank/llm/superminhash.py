@@ -6,6 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 import xxhash
 
+from clickrank.models.arrays import mix_bits
+
 _ELEMENTS_AT_ONCE = 1 << 16
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _FRACTION_BITS = 40
@@ -71,7 +73,7 @@ def _offer(result: np.ndarray, elements: np.ndarray, owners: np.ndarray) -> None
     permutations = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(elements))
     starts = np.arange(len(elements)) * slots
     for rank in range(slots):
-        draws = _mix(elements + np.uint64((rank + 1) * _GOLDEN_RATIO % 2**64))
+        draws = mix_bits(elements + np.uint64((rank + 1) * _GOLDEN_RATIO % 2**64))
         picks = starts + rank + ((draws >> _FRACTION_BITS) * (slots - rank) >> 64 - _FRACTION_BITS).view(np.int64)
         chosen = permutations[picks]
         permutations[picks] = permutations[starts + rank]
@@ -93,12 +95,5 @@ def _chain(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A hash of several columns that depends on their order."""
     combined = columns[0]
     for column in columns[1:]:
-        combined = _mix(combined) ^ column
+        combined = mix_bits(combined) ^ column
     return combined
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
