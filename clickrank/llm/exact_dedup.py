@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from clickrank.sources.workspace import materialise
 
-# The filter is broadcast, so its 64-bit words are limited. Past four rows a word it sends more unique rows into the
-# shuffle; the result stays exact.
+# Only the repeated cells are broadcast, folded into at most this many 64-bit words. That suits some ten million groups of
+# copies. With more, a growing share of the unique rows is shuffled too; the result stays exact.
 MAX_FILTER_WORDS = 1 << 22
 
-_ROWS_PER_WORD = 4
+_COUNTING_WORDS_PER_ROW = 4
+_REPEATED_CELLS_PER_WORD = 10
 _CELLS_PER_ROW = 3
 _SALTS = 256
 
@@ -48,15 +49,16 @@ def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
 def split_by_bloom_filter(rows: DataFrame, key: Column, max_words: int = MAX_FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
     """The rows whose 64-bit ``key`` certainly occurs once, and the others. Neither part has been shuffled."""
     # All cells of a key lie in one word, so a probe is a single lookup.
-    word = F.shiftrightunsigned("_key", 6 * _CELLS_PER_ROW) % min(max_words, rows.count() // _ROWS_PER_WORD + 1)
+    word = F.shiftrightunsigned("_key", 6 * _CELLS_PER_ROW) % (_COUNTING_WORDS_PER_ROW * rows.count() + 1)
     bits = [F.expr(f"shiftleft(1L, int(shiftright(_key, {6 * cell}) & 63))") for cell in range(_CELLS_PER_ROW)]
     keyed = rows.withColumn("_key", key)
 
     hits = keyed.select(word.alias("_word"), F.explode(F.array_distinct(F.array(*bits))).alias("_bit"))
-    hit_again = hits.groupBy("_word", "_bit").count().where(F.col("count") > 1)
-    words = materialise(hit_again.groupBy("_word").agg(F.bit_or("_bit").alias("_repeated")))
+    hit_again = materialise(hits.groupBy("_word", "_bit").count().where(F.col("count") > 1))
+    size = min(max_words, hit_again.count() // _REPEATED_CELLS_PER_WORD + 1)
+    folded = hit_again.groupBy((F.col("_word") % size).alias("_word")).agg(F.bit_or("_bit").alias("_repeated"))
 
-    probed = keyed.join(F.broadcast(words), word == F.col("_word"), "left")
+    probed = keyed.join(F.broadcast(materialise(folded)), word % size == F.col("_word"), "left")
     mask = functools.reduce(lambda left, right: left.bitwiseOR(right), bits)
     suspect = F.coalesce("_repeated", F.lit(0)).bitwiseAND(mask) == mask
     return probed.where(~suspect).select(rows.columns), probed.where(suspect).select(rows.columns)
