@@ -21,7 +21,7 @@ from clickrank.settings import SEED
 from clickrank.sources.workspace import materialise
 
 POINTS_PER_CELL = 48
-POINTS_PER_VISIT = 512
+POINTS_PER_VISIT = 1024
 
 # Rough centres are enough, because every point is then placed and every distance measured exactly.
 _EXAMPLES_PER_CENTRE = 200

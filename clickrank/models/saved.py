@@ -4,26 +4,31 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.values import dense_values
 from clickrank.models.base import MllibClassifier, rank_users
+from clickrank.models.logistic import Regression
 from clickrank.operators.bounded import local_frame
 from clickrank.operators.dataset import Dataset
 from clickrank.operators.features import scoring_rows
 from clickrank.operators.ranking import explode_guesses, name_probabilities
 from clickrank.sources.workspace import Workspace
 
-_CARD = "pipeline string, features array<string>, classes array<string>, seen array<struct<label:string,users:bigint>>"
+_CARD = (
+    "features array<string>, classes array<string>, seen array<struct<label:string,users:bigint>>, "
+    "weights array<array<double>>, pipeline string"
+)
 
 
 @dataclass(frozen=True)
 class NamedModel:
     """A classifier and the names of its features, in order."""
 
-    classifier: MllibClassifier
+    classifier: Regression | MllibClassifier
     features: Sequence[str]
 
     @staticmethod
@@ -33,14 +38,20 @@ class NamedModel:
     @classmethod
     def load(cls, workspace: Workspace, name: str = "model") -> "NamedModel":
         card = workspace.table(name).read().first()
+        if card.pipeline is None:
+            return cls(Regression(np.array(card.weights), dict(card.seen), card.classes), card.features)
         pipeline = PipelineModel.load(workspace.path(card.pipeline))
         return cls(MllibClassifier(pipeline, dict(card.seen), card.classes), card.features)
 
     def save(self, workspace: Workspace, name: str = "model") -> None:
-        """Write the pipeline, then the card that points to it, so that a stop leaves the earlier model in place."""
-        pipeline = f"{name}/pipeline-{uuid.uuid4().hex[:8]}"
-        self.classifier.pipeline.save(workspace.path(pipeline))
-        card = (pipeline, list(self.features), list(self.classifier.classes), list(self.classifier.seen.items()))
+        """The card holds the weights or points to a pipeline. It is written last, so a stop leaves the earlier model."""
+        model, weights, pipeline = self.classifier, None, None
+        if isinstance(model, Regression):
+            weights = model.weights.tolist()
+        else:
+            pipeline = f"{name}/pipeline-{uuid.uuid4().hex[:8]}"
+            model.pipeline.save(workspace.path(pipeline))
+        card = (list(self.features), list(model.classes), list(model.seen.items()), weights, pipeline)
         workspace.table(name).replace(local_frame(workspace.spark, [card], _CARD))
 
     def probabilities(self, data: Dataset) -> DataFrame:
