@@ -38,10 +38,11 @@ def union_find(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _unsettled_nodes(links: DataFrame) -> DataFrame:
-    """The nodes, as ``parent``, that have several parents or both a parent and a child, with the lowest one ``above``."""
+    """As ``parent``, the nodes with several parents or with a parent and a child; ``above`` is the lowest parent."""
     ends = links.select("node", "parent").union(links.select("parent", F.lit(None)))
     nodes = ends.groupBy("node").agg(F.min("parent").alias("above"), F.count("*").alias("degree"))
-    return nodes.where(F.col("above").isNotNull() & (F.col("degree") > 1)).select(F.col("node").alias("parent"), "above")
+    unsettled = nodes.where(F.col("above").isNotNull() & (F.col("degree") > 1))
+    return unsettled.select(F.col("node").alias("parent"), "above")
 
 
 def _unite_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

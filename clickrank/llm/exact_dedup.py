@@ -1,8 +1,8 @@
 """Exact deduplication by two-pass Bloom filtering. Only DataFrame functions are used.
 
-The first pass counts all text hashes into a Bloom filter and keeps the cells that were hit more than once. In the second,
-a row with any cell outside those is certainly unique and passes straight through. Only the others, which are the copies
-and about one in a hundred of the rest, are shuffled and compared by SHA-256.
+The first pass counts all text hashes into a Bloom filter and keeps the cells that were hit more than once. In the
+second, a row with any cell outside those is certainly unique and passes straight through. Only the others, which are
+the copies and about one in a hundred of the rest, are shuffled and compared by SHA-256.
 """
 
 import functools
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from clickrank.sources.workspace import materialise
 
-# Only the repeated cells are broadcast, folded into at most this many 64-bit words. That suits some ten million groups of
-# copies. With more, a growing share of the unique rows is shuffled too; the result stays exact.
+# Only the repeated cells are broadcast, folded into at most this many 64-bit words. That suits some ten million groups
+# of copies. With more, a growing share of the unique rows is shuffled too; the result stays exact.
 MAX_FILTER_WORDS = 1 << 22
 
 _COUNTING_WORDS_PER_ROW = 4
@@ -25,14 +25,15 @@ _SALTS = 256
 def exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. No text is shuffled.
 
-    Texts are compared whole and unchanged, and null counts as empty. Exactly one row of each group is kept, the one with
-    the largest id, even if that row is repeated. A null id is the smallest. No rows give no rows, and other columns are
-    ignored.
+    Texts are compared whole and unchanged, and null counts as empty. Exactly one row of each group is kept, the one
+    with the largest id, even if that row is repeated. A null id is the smallest. No rows give no rows, and other
+    columns are ignored.
     """
     digests = materialise(docs.select("doc_id", F.sha2(_text("text"), 256).alias("text_sha256")))
     unique, suspects = split_by_bloom_filter(digests, F.xxhash64("text_sha256"), max_filter_words)
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
-    return alone.unionByName(_with_group_totals(suspects)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    marked = alone.unionByName(_with_group_totals(suspects))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
@@ -46,7 +47,9 @@ def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
     return unique.union(winners.select("row")).select("row.*")
 
 
-def split_by_bloom_filter(rows: DataFrame, key: Column, max_words: int = MAX_FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+def split_by_bloom_filter(
+    rows: DataFrame, key: Column, max_words: int = MAX_FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose 64-bit ``key`` certainly occurs once, and the others. Neither part has been shuffled."""
     # All cells of a key lie in one word, so a probe is a single lookup.
     word = F.shiftrightunsigned("_key", 6 * _CELLS_PER_ROW) % (_COUNTING_WORDS_PER_ROW * rows.count() + 1)
@@ -79,4 +82,5 @@ def _with_group_totals(digests: DataFrame) -> DataFrame:
         .select(*part, F.max("largest").over(group).alias("keep_id"), F.sum("size").over(group).alias("group_size"))
     )
     leads_part = F.row_number().over(Window.partitionBy(part).orderBy(F.desc("doc_id"))) == 1
-    return salted.join(totals, part).withColumn("kept", leads_part & F.col("doc_id").eqNullSafe(F.col("keep_id"))).drop("salt")
+    kept = leads_part & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return salted.join(totals, part).withColumn("kept", kept).drop("salt")

@@ -1,7 +1,8 @@
 """Near-duplicate groups by SuperMinHash banding, verification on full shingle sets and union-find.
 
-Documents that share a band key share a bucket. Every such pair ends up compared or already connected, yet pairs are never
-listed and no bucket is capped. Documents travel to tiles of bounded size instead, and a tile returns a spanning forest:
+Documents that share a band key share a bucket. Every such pair ends up compared or already connected, yet pairs are
+never listed and no bucket is capped. Documents travel to tiles of bounded size instead, and a tile returns a spanning
+forest:
 
 1. Documents with equal sets are linked at once, and one of them stands for all.
 2. Each document joins the family of the smallest id in its buckets. A family is one tile, or several if it is large.
@@ -35,9 +36,10 @@ def near_copies(docs: DataFrame, likeness: Likeness = Likeness(), block_bytes: i
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it is linked to, however indirectly,
     or its own) and ``kept`` (the two ids are equal).
 
-    Whole texts are compared, and a pair exactly at the threshold is linked. A text that is null or has no words is linked
-    with nothing. So is a row with a null id; its component is null and it is kept. Rows that share an id are one document
-    with several texts. No rows give no rows, and other columns are ignored. ``block_bytes`` affects only the cost.
+    Whole texts are compared, and a pair exactly at the threshold is linked. A text that is null or has no words is
+    linked with nothing. So is a row with a null id; its component is null and it is kept. Rows that share an id are one
+    document with several texts. No rows give no rows, and other columns are ignored. ``block_bytes`` affects only the
+    cost.
     """
     sketches, groups = _sketch_and_group(docs, likeness, block_bytes)
     rows = _with_component(sketches.select("doc_id", "n_shingles"), groups)
@@ -105,7 +107,7 @@ def _first_of_shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _families(members: DataFrame) -> DataFrame:
-    """For each document in a shared bucket: the smallest id in its buckets as ``home``, and that one's as ``family``."""
+    """For each document: the smallest id in its buckets as ``home``, and the home of that one as ``family``."""
     homes = materialise(members.groupBy("doc_id").agg(F.min("first").alias("home"), F.max("weight").alias("weight")))
     return materialise(homes.join(homes.select("doc_id", "home").toDF("home", "family"), "home"))
 
@@ -135,7 +137,7 @@ def _open_bucket_members(members: DataFrame, placed: DataFrame) -> DataFrame:
         F.max(F.struct("size", "component_id"))["component_id"].alias("largest"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("open"),
     )
-    inside = members.join(buckets.where("open").drop("open").transform(materialise), "key")
+    inside = members.join(materialise(buckets.where("open").drop("open")), "key")
     return materialise(inside.withColumn("outsider", F.col("component_id") != F.col("largest")).drop("largest"))
 
 
@@ -179,10 +181,11 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     sides, components = tile["side"].to_numpy(), tile["component_id"].to_numpy()
     roots, in_set = components.copy(), np.zeros(len(vocabulary), bool)
 
-    by_size = np.argsort(sizes)
+    by_size = np.argsort(sizes)[np.count_nonzero(sizes == 0) :]
     for place, one in enumerate(by_size[:-1]):
         rest = by_size[place + 1 :]
-        rest = rest[(roots[rest] != roots[one]) & (sides[rest] != sides[one]) & likeness.reached_by(sizes[one], sizes[rest])]
+        rest = rest[likeness.reached_by(sizes[one], sizes[rest])]
+        rest = rest[(roots[rest] != roots[one]) & (sides[rest] != sides[one])]
         in_set[numbered[one]] = True
         for other in rest[(keys[rest] == keys[one]).any(axis=1)]:
             if roots[other] != roots[one]:

@@ -30,9 +30,9 @@ _CHUNK_BYTES = 8 << 20
 class Layout:
     """How sequences are made.
 
-    A task ends, or has ``max_open_windows``, with some windows partly filled. It then cuts up the emptiest ones to close
-    every gap above ``tolerated_gap``, which can leave one window short. Small inputs are therefore packed in few tasks,
-    of about ``min_docs_per_task`` documents or more.
+    A task ends, or has ``max_open_windows``, with some windows partly filled. It then cuts up the emptiest ones to
+    close every gap above ``tolerated_gap``, which can leave one window short. Small inputs are therefore packed in few
+    tasks, of about ``min_docs_per_task`` documents or more.
     """
 
     capacity: int = 4096
@@ -46,9 +46,10 @@ class Layout:
 def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout()) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``ids`` (little-endian unsigned 32-bit) and the ``pieces`` in it.
 
-    A document is its ids followed by ``end_id``, and each id lies in exactly one piece. A document longer than a sequence
-    fills whole ones first. Sequences are padded to the capacity unless their length is a power of two. Their numbers are
-    unique but not consecutive. A partition is sorted first, so a task that runs again gives the same sequences.
+    A document is its ids followed by ``end_id``, and each id lies in exactly one piece. A document longer than a
+    sequence fills whole ones first. Sequences are padded to the capacity unless their length is a power of two. Their
+    numbers are unique but not consecutive. A partition is sorted first, so a task that runs again gives the same
+    sequences.
 
     A null or empty text is just ``end_id``. Repeated rows and null ids are packed like any other, no rows give no rows,
     and other columns are ignored.
@@ -60,8 +61,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(*tokenizer_and_cache.value)
-        for task, chunks in itertools.groupby(text_chunks(batches, _CHUNK_BYTES), lambda chunk: chunk["task"][0].as_py()):
-            windows = fill_windows(_documents(chunks, encoder, layout.end_id), layout)
+        chunks = text_chunks(batches, _CHUNK_BYTES)
+        for task, its_chunks in itertools.groupby(chunks, lambda chunk: chunk["task"][0].as_py()):
+            windows = fill_windows(_documents(its_chunks, encoder, layout.end_id), layout)
             rows = (_sequence(number, window, layout) for number, window in enumerate(windows, task << 32))
             while some := list(itertools.islice(rows, _SEQUENCES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(some, _SEQUENCES)
@@ -107,5 +109,7 @@ def _sequence(number: int, window: Window, layout: Layout) -> dict:
     return {
         "sequence_id": number,
         "ids": np.concatenate([*(piece.ids for piece in window), padding], dtype=_ID_TYPE).tobytes(),
-        "pieces": [(piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, at) for piece, at in zip(window, offsets)],
+        "pieces": [
+            (piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, at) for piece, at in zip(window, offsets)
+        ],
     }

@@ -70,7 +70,7 @@ def personal_spans(tagger: SemiCrf, text: str) -> list[Span]:
 
 
 def tagged_spans(tagger: SemiCrf, line: Line) -> Iterator[Span]:
-    """The entities in the best labelling of a line. Runs of candidates do not affect each other, so each is decoded alone."""
+    """The entities in the best labelling of a line. Runs of candidates are independent, so each is decoded alone."""
     for run in line.segment_runs():
         first, length = _extent(run)
         for start, end, kind in tagger.decode(length, _candidates(line, run)):

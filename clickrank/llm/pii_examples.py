@@ -25,10 +25,17 @@ _ENTITIES = {
     "ssn": (("###-##-####",), ("", "SSN", "SSN:")),
     "iban": (("DE00 #### #### #### #### ##", "GB00BANK##############", "NL00 BANK #### #### ##"), ("", "IBAN")),
     "address": (
-        tuple(f"{house} {road}" for house in ("# ^", "## ^", "### ^ ^", "#### ^") for road in ("Street", "Road", "Avenue", "Lane")),
+        tuple(
+            f"{house} {road}"
+            for house in ("# ^", "## ^", "### ^ ^", "#### ^")
+            for road in ("Street", "Road", "Avenue", "Lane")
+        ),
         ("", "at", "Address:"),
     ),
-    "name": (("^ ^", "^ ^", "^", "^ ^ ^", "^ ^-^"), ("Mr", "Mr.", "Mrs.", "Ms.", "Dr", "Dr.", "Prof.", "Mme", "Sra.", "Dear", "Name:", "name is")),
+    "name": (
+        ("^ ^", "^ ^", "^", "^ ^ ^", "^ ^-^"),
+        ("Mr", "Mr.", "Mrs.", "Ms.", "Dr", "Dr.", "Prof.", "Mme", "Sra.", "Dear", "Name:", "name is"),
+    ),
 }
 KINDS = tuple(_ENTITIES)
 
@@ -37,7 +44,8 @@ _DECOYS = (
     *("#", "##", "###", "####", "######", "##########", "## ## ##", "#### ####", "### ### ###", "#,###,###", "(##)"),
     *("Version #.#", "version #.##.#", "CC BY-NC #.#", "$##.##", "####-##-##", "##/##/####", "##:##:##", "####-####"),
     *("## ^ ####", "^ ##, ####", "## ^ ^", "^ ###", "^ ^ ^, ~ #", "9##.%.3##.%", "#.#.#.#.#", "###-#-##-######-#"),
-    *('"&&&&&&&&&&"', "&&-&-&-&-&&&", "~#", "~##~", "^#", "@~", "~@~", "~_##", "https://~.com/~/####", "AB##CD##EF", "ABCDEF#GHIJK##"),
+    *('"&&&&&&&&&&"', "&&-&-&-&-&&&", "~#", "~##~", "^#", "@~", "~@~", "~_##", "https://~.com/~/####"),
+    *("AB##CD##EF", "ABCDEF#GHIJK##"),
     *("Dear ~ ^", "Dear. ^", "Dear, ^", "name. ^", "name of ^", "Name ~ ^", "name, ^", "Name. ^"),
 )
 _COMMON_WORDS = ("the", "of", "and", "to", "in", "is", "at", "for", "from", "a", "de", "la", "und")
@@ -69,7 +77,9 @@ def _sentence(chance: random.Random) -> LabelledText:
 
 
 def _prose(chance: random.Random) -> str:
-    forms = chance.choices(("~", "~", "~", "~,", "~. ^", "^ ~", *chance.sample(_COMMON_WORDS, 4)), k=chance.randint(0, 3))
+    forms = chance.choices(
+        ("~", "~", "~", "~,", "~. ^", "^ ~", *chance.sample(_COMMON_WORDS, 4)), k=chance.randint(0, 3)
+    )
     return "".join(f"{_fill(form, chance)} " for form in forms)
 
 

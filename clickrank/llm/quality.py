@@ -32,7 +32,7 @@ _CHARACTERS_PER_WORD = 6
 
 
 def statistics(text: str) -> list[float]:
-    """What the classifier sees of a text. Counts are taken as logarithms and shares as roots, which evens their spread."""
+    """What the classifier sees of a text: logarithms of counts and roots of shares, which have an even spread."""
     words = text.split()
     lines = text.count("\n") + 1
     word_count = len(words) + _PRIOR_WORDS
@@ -52,7 +52,7 @@ def statistics(text: str) -> list[float]:
 
 @dataclass(frozen=True)
 class ClassDensity:
-    """A Gaussian times its class's prior. The covariance is factored once; ``whitener`` is the inverse Cholesky factor."""
+    """A Gaussian times its class's prior. ``whitener`` is the inverse Cholesky factor, computed once."""
 
     mean: np.ndarray
     whitener: np.ndarray
@@ -87,10 +87,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on all documents for which ``labels`` (``doc_id``, ``quality``) has a 0 or a 1.
 
-    A class's covariance is moved towards the pooled one by ``pooling``, and then by ``shrinkage``, which must be above 0,
-    towards the diagonal of the overall variances. A repeated label counts once, a repeated document each time, and one
-    with both labels in both classes. Null ids and labels are ignored, as are other columns. Unless both classes occur,
-    every text gets the smoothed share of label 1, which is 0.5 without any label.
+    A class's covariance is moved towards the pooled one by ``pooling``, and then by ``shrinkage``, which must be above
+    0, towards the diagonal of the overall variances. A repeated label counts once, a repeated document each time, and
+    one with both labels in both classes. Null ids and labels are ignored, as are other columns. Unless both classes
+    occur, every text gets the smoothed share of label 1, which is 0.5 without any label.
     """
     moments = _class_moments(docs, labels)
     counts = moments[:, 0, 0]
@@ -126,10 +126,11 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         labels = F.broadcast(labels)
         docs = docs.join(labels, "doc_id", "left_semi")
     # The statistics come before the join, so that no text is shuffled when the labels are too many to broadcast.
-    points = docs.select("doc_id", per_text(lambda text: [1.0, *statistics(text)], "array<double>", F.col("text")).alias("x"))
+    point = per_text(lambda text: [1.0, *statistics(text)], "array<double>", F.col("text"))
+    labelled = docs.select("doc_id", point.alias("x")).join(labels, "doc_id")
     width = len(statistics("")) + 1
     cells = list(itertools.combinations_with_replacement(range(width), 2))
-    sums = points.join(labels, "doc_id").groupBy("quality").agg(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in cells))
+    sums = labelled.groupBy("quality").agg(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in cells))
     moments = np.zeros((2, width, width))
     for label, *totals in sums.collect():
         for (i, j), total in zip(cells, totals):

@@ -20,9 +20,10 @@ from clickrank.llm.texts import ids_and_bytes, list_column, text_chunks
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """For every row: ``doc_id``, the ``ids`` of its whole text without begin or end ids, and their ``bounds``.
 
-    Piece i stands for the UTF-8 bytes of the original text from ``bounds[i]`` up to ``bounds[i + 1]``. Where a character
-    becomes several pieces, the last covers it and the others are empty. A null or empty text has no ids. Repeated rows
-    and null ids are answered like any other, no rows give no rows, and other columns are ignored. Nothing is shuffled.
+    Piece i stands for the UTF-8 bytes of the original text from ``bounds[i]`` up to ``bounds[i + 1]``. Where a
+    character becomes several pieces, the last covers it and the others are empty. A null or empty text has no ids.
+    Repeated rows and null ids are answered like any other, no rows give no rows, and other columns are ignored. Nothing
+    is shuffled.
     """
     model = Path(model_path).read_bytes()
 
@@ -36,7 +37,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
-    """``rows`` with the text of their ``ids`` as ``decoded``, in place of any such column. Null ids give an empty text."""
+    """``rows`` with the text of their ``ids`` as ``decoded``, in place of any such column. Nulls add no text."""
     model = Path(model_path).read_bytes()
 
     @F.arrow_udf("string")
@@ -63,7 +64,9 @@ class AligningEncoder:
             space_before=spec.add_dummy_prefix and not as_suffix,
             space_after=spec.add_dummy_prefix and as_suffix,
         )
-        self._widths = np.array([1 if piece.type == piece.BYTE else len(piece.piece.encode()) for piece in model.pieces])
+        self._widths = np.array(
+            [1 if piece.type == piece.BYTE else len(piece.piece.encode()) for piece in model.pieces]
+        )
         spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces = b"", False, False
         self._segmenter = SentencePieceProcessor(model_proto=model.SerializeToString())
 

@@ -4,8 +4,8 @@ A bucket holds the documents whose hash starts with its prefix, and only an over
 when the corpus grows, every shard that still fits keeps its documents. A bucket's number is its prefix behind a leading
 1 bit: the root is 1, and the halves of bucket n are 2n and 2n + 1.
 
-The directory maps the leading bits of a hash to a bucket. It has levels, each indexed by more bits and covering only the
-slots that the one before could not settle, so one deep bucket does not double the whole directory.
+The directory maps the leading bits of a hash to a bucket. It has levels, each indexed by more bits and covering only
+the slots that the one before could not settle, so one deep bucket does not double the whole directory.
 """
 
 from dataclasses import dataclass
@@ -24,12 +24,12 @@ _BITS_PER_LEVEL = 8
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """``docs`` with ``n_bytes`` (of the text in UTF-8), ``shard_id``, ``shard_depth``, ``shard_bytes`` and ``oversized``.
+    """``docs`` with ``n_bytes`` (in UTF-8), ``shard_id``, ``shard_depth``, ``shard_bytes`` and ``oversized``.
 
-    A shard is the bucket with the shortest prefix that holds at most ``max_bytes``. The hash covers id and text, so copies
-    of a text spread out. A single document above the limit cannot be split, nor can rows that are equal in both; they get
-    a shard to themselves, which is marked ``oversized``. A null text has no bytes, a null id is hashed like any other, and
-    no rows give no rows. Other columns stay, except that those with one of the five names are replaced.
+    A shard is the bucket with the shortest prefix that holds at most ``max_bytes``. The hash covers id and text, so
+    copies of a text spread out. A single document above the limit cannot be split, nor can rows that are equal in both;
+    they get a shard to themselves, which is marked ``oversized``. A null text has no bytes, a null id is hashed like
+    any other, and no rows give no rows. Other columns stay, except that those with one of the five names are replaced.
     """
     rows = docs.select(F.struct("*").alias("row"), _hash().alias("hash"), _bytes().alias("bytes"))
     levels = _build_directory(materialise(rows.drop("row")), max_bytes)
@@ -52,12 +52,13 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
 def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> None:
     """Write each shard as one Parquet file, ordered by id, in ``<path>/shard_id=<number>``. ``path`` must be new."""
     sharded = assign_shards(docs, max_bytes).drop("n_bytes", "shard_depth", "shard_bytes", "oversized")
-    sharded.repartition("shard_id").sortWithinPartitions("shard_id", "doc_id").write.partitionBy("shard_id").parquet(path)
+    ordered = sharded.repartition("shard_id").sortWithinPartitions("shard_id", "doc_id")
+    ordered.write.partitionBy("shard_id").parquet(path)
 
 
 @dataclass(frozen=True)
 class _Level:
-    """``entries`` has each occupied ``slot`` of ``depth`` bits and its ``shard``, which is null if it needs more bits."""
+    """``entries`` has each occupied ``slot`` of ``depth`` bits and its ``shard``, null if it needs more bits."""
 
     depth: int
     entries: DataFrame

@@ -39,4 +39,6 @@ def count_of_kind(spans: Column, kind: str) -> Column:
 
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )

@@ -18,8 +18,8 @@ _UNSET = np.iinfo(np.uint64).max
 class Likeness:
     """Texts are alike if the Jaccard index of their sets of ``shingle_words``-word shingles reaches ``percent``.
 
-    A pair with index J shares no band with probability about ``(1 - J ** band_rows) ** bands``. With the defaults that is
-    five in a million at 0.8, and six in a billion at 0.85. A lower ``percent`` needs more bands or fewer rows.
+    A pair with index J shares no band with probability about ``(1 - J ** band_rows) ** bands``. With the defaults that
+    is five in a million at 0.8, and six in a billion at 0.85. A lower ``percent`` needs more bands or fewer rows.
     """
 
     shingle_words: int = 5
@@ -53,8 +53,8 @@ def signatures(sets: Sequence[np.ndarray], slots: int) -> np.ndarray:
     """One signature for each of one or more sets of hashes.
 
     Every element ranks the slots by a random permutation of its own, and offers each slot that rank plus a random
-    fraction. A slot keeps the smallest offer. An element makes only one offer of each rank, which spreads the slots over
-    the elements more evenly than independent hashes do, and so lowers the variance.
+    fraction. A slot keeps the smallest offer. An element makes only one offer of each rank, which spreads the slots
+    over the elements more evenly than independent hashes do, and so lowers the variance.
     """
     result = np.full((len(sets), slots), _UNSET)
     elements = np.concatenate(sets)

@@ -19,8 +19,8 @@ _SEPARATOR = "^"
 class TokenEncoder:
     """Equals ``Tokenizer.encode(text, add_special_tokens=False).ids``, without truncation or padding.
 
-    Where the vocabulary drops white space, as a probe text shows, a text's ids are those of its words in turn. These are
-    kept in ``cache``, which is several times faster. With other vocabularies, texts are encoded as they are.
+    Where the vocabulary drops white space, as a probe text shows, a text's ids are those of its words in turn. These
+    are kept in ``cache``, which is several times faster. With other vocabularies, texts are encoded as they are.
     """
 
     def __init__(self, tokenizer: Tokenizer, cache: dict[str, bytes], max_cached_words: int = MAX_CACHED_WORDS):
@@ -59,7 +59,7 @@ class TokenEncoder:
         return found
 
     def _each(self, words: list[str]) -> list[bytes]:
-        """One call for all words, cut at the separators; or a call for each, if a word holds the separator's ids too."""
+        """One call for all words, cut at the separators; or one for each, if a word holds a separator too."""
         parts = self._whole(f" {_SEPARATOR} ".join(words)).split(self._separator)
         if len(parts) == len(words) and not any(len(part) % 4 for part in parts):
             return parts

@@ -32,13 +32,13 @@ def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 def top_inner_products(
     queries: DataFrame, vectors: DataFrame, k: int, values_per_part: int = VALUES_PER_PART
 ) -> DataFrame:
-    """For each query, the ``k`` other vectors with the highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """For each query, its ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. Ties go to the smaller id, and
-    a query with fewer than ``k`` candidates gets them all. Rows with the query's id are not its candidates. A shorter
-    vector counts as filled up with zeros. Rows with a null id, vector or component take no part. A repeated vector fills
-    a rank for each copy, a repeated query is asked once, and if either table is empty so is the result. Components so
-    large that a score could overflow 64 bits are an error.
+    Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. Ties go to the smaller id,
+    and a query with fewer than ``k`` candidates gets them all. Rows with the query's id are not its candidates. A
+    shorter vector counts as filled up with zeros. Rows with a null id, vector or component take no part. A repeated
+    vector fills a rank for each copy, a repeated query is asked once, and if either table is empty so is the result.
+    Components so large that a score could overflow 64 bits are an error.
     """
     queries = _usable(queries).distinct()
     shards, blocks = _parts(_usable(vectors), values_per_part), _parts(queries, values_per_part)
@@ -49,7 +49,9 @@ def top_inner_products(
     asked = queries.select("*", _own_part(blocks).alias("block"), _every_part(shards).alias("shard"))
     offered = vectors.select("*", _every_part(blocks).alias("block"), _own_part(shards).alias("shard"))
     tiles = asked.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
-    matches = tiles.applyInArrow(lambda block, shard: _search(block, shard, k), "query_id long, vec_id long, score long")
+    matches = tiles.applyInArrow(
+        lambda block, shard: _search(block, shard, k), "query_id long, vec_id long, score long"
+    )
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -27,8 +27,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     ``rule`` is null and the verdict is ``default``. ``prefix_bytes``, from 1 to 7, affects only the cost.
 
     A URL that is null or lacks ``://`` has an empty host and path and fits no rule. Rules without a host or a verdict
-    are ignored, and a null path is an empty one. Repeated rows and null ids are answered like any other, no rows give no
-    rows, and other columns of either table are ignored. However long a URL is, it has one expression per rule shape.
+    are ignored, and a null path is an empty one. Repeated rows and null ids are answered like any other, no rows give
+    no rows, and other columns of either table are ignored. However long a URL is, it has one expression per rule shape.
     """
     rules = _distinct_rules(rules)
     urls = pages.select("page_id", "url", _url_part(1, lower=True).alias("host"), _url_part(2).alias("path"))
@@ -52,7 +52,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A short list of ``(host, path, verdict)`` as a table of rules."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(1, numPartitions=1).select(F.inline(rows.cast("array<struct<host string, path string, verdict string>>")))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(rows.cast("array<struct<host string, path string, verdict string>>"))
+    )
 
 
 def _url_part(group: int, lower: bool = False) -> Column:

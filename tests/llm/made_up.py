@@ -11,7 +11,21 @@ from clickrank.operators.bounded import local_frame
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     *("row", "spans", "score", "quality", "x", "salt", "count", "kept", "keep_id", "_key", "_word", "node", "parent"),
-    *("key", "digest", "first", "block", "hash", "bytes", "slot", "shard_id", "n_bytes", "ids", "task", "start", "host"),
+    *(
+        "key",
+        "digest",
+        "first",
+        "block",
+        "hash",
+        "bytes",
+        "slot",
+        "shard_id",
+        "n_bytes",
+        "ids",
+        "task",
+        "start",
+        "host",
+    ),
     *("path", "rule", "verdict", "prefix", "rank", "shard", "query_id", "decoded", "a.b"),
 )
 
@@ -21,7 +35,10 @@ def prose(seed: int, words: int) -> str:
     sentences = []
     while words > 0:
         length = min(words, chance.randint(4, 14))
-        chosen = ["".join(chance.choices("ba de ki lo mu né ra so ti vu".split(), k=chance.randint(1, 4))) for _ in range(length)]
+        chosen = [
+            "".join(chance.choices("ba de ki lo mu né ra so ti vu".split(), k=chance.randint(1, 4)))
+            for _ in range(length)
+        ]
         sentences.append(" ".join(chosen).capitalize() + chance.choice([". ", ". ", ".\n"]))
         words -= length
     return "".join(sentences).rstrip()

@@ -10,7 +10,9 @@ from tests.llm.made_up import ODD_ROWS, documents
 
 
 def test_all_repeated_keys_and_few_others_are_suspects(spark, plan_of):
-    rows = spark.range(20_000).select(F.when(F.col("id") < 2_000, F.col("id") % 700).otherwise(F.col("id")).alias("value"))
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") < 2_000, F.col("id") % 700).otherwise(F.col("id")).alias("value")
+    )
     unique, suspects = split_by_bloom_filter(rows, F.xxhash64("value"))
     assert unique.where("value < 2000").count() == 0
     assert 2_000 <= suspects.count() == 20_000 - unique.count() < 2_000 + 0.02 * 18_000
@@ -30,7 +32,14 @@ def test_a_third_of_all_rows_are_one_text(spark, max_filter_words):
 def test_one_row_stays_even_if_ids_repeat_or_lack(spark):
     docs = documents(spark, [(7, "a"), (7, "a"), (None, "a"), (None, "b"), (None, "b"), (7, "A")])
     assert Counter(exact_copies(docs).drop("text_sha256").collect()) == Counter(
-        [(7, 7, 3, True), (7, 7, 3, False), (None, 7, 3, False), (None, None, 2, True), (None, None, 2, False), (7, 7, 1, True)]
+        [
+            (7, 7, 3, True),
+            (7, 7, 3, False),
+            (None, 7, 3, False),
+            (None, None, 2, True),
+            (None, None, 2, False),
+            (7, 7, 1, True),
+        ]
     )
     assert Counter(drop_exact_copies(docs).collect()) == Counter([(7, "a"), (None, "b"), (7, "A")])
 
@@ -38,5 +47,7 @@ def test_one_row_stays_even_if_ids_repeat_or_lack(spark):
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     found = exact_copies(odd_docs).collect()
     assert len(found) == len(ODD_ROWS)
-    assert Counter((row.doc_id, row.keep_id) for row in found if not row.kept) == Counter([(1, 2), (None, 2), (4, 5), (4, 5)])
+    assert Counter((row.doc_id, row.keep_id) for row in found if not row.kept) == Counter(
+        [(1, 2), (None, 2), (4, 5), (4, 5)]
+    )
     assert exact_copies(no_docs).collect() == []

@@ -19,10 +19,24 @@ STATEMENTS = {
     jobs.near_copy_groups: jobs_sql.NEAR_COPY_GROUPS,
 }
 URLS = [
-    *(None, "", "example.org/es/", "://", "x://org/", "http://example.org", "http://example.org?/es/", "http://a.org#/"),
+    *(
+        None,
+        "",
+        "example.org/es/",
+        "://",
+        "x://org/",
+        "http://example.org",
+        "http://example.org?/es/",
+        "http://a.org#/",
+    ),
     *("HTTP://Blog.EXAMPLE.org/es/x?y#z", "http://example.org/ES/", "http://notexample.org/es/", "http://É.com/de/"),
     *("http://example.org/en/1", "http://example.org/en/19", "http://example.org/en/", "http://a.com:80/de/"),
-    *("http://a.net/?to=http://b.com/de/", "http://.com/fr/\n", "http://com./de/", f"http://{'a.' * 5000}com/de/{'b/' * 5000}"),
+    *(
+        "http://a.net/?to=http://b.com/de/",
+        "http://.com/fr/\n",
+        "http://com./de/",
+        f"http://{'a.' * 5000}com/de/{'b/' * 5000}",
+    ),
 ]
 VECTORS = [[0.5, -0.001], [0.5, -0.001], [0.0, 0.0], None, [math.nan, 1.0], [None, 1.0], [-math.inf, 0.0], [-3.0, 7.0]]
 TEXTS = [text for _, text in ODD_ROWS] + ["One", "one", "É", "é", "a b c d e", "A b c d e f", "a\x0bb c d e f g h"]
@@ -58,7 +72,9 @@ def test_no_python_runs_in_the_native_jobs(spark, small_data, plan_of, job):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.personal_data_report, jobs.secret_report, jobs.quality_scores, jobs.packed_pieces, jobs.piece_round_trip]
+    "job", [
+        jobs.personal_data_report, jobs.secret_report, jobs.quality_scores, jobs.packed_pieces, jobs.piece_round_trip
+    ]
 )
 def test_the_per_document_jobs_read_two_columns_and_shuffle_nothing(spark, small_data, plan_of, job):
     plan = plan_of(job(spark, small_data))

@@ -66,8 +66,12 @@ def test_pairs_at_the_threshold_share_a_band():
 
 def test_components_of_long_paths_and_a_star_across_tasks(spark, many_partitions):
     order = random.Random(0).sample(range(200), 200)
-    links = [*itertools.pairwise(order[:120]), *itertools.pairwise(order[120:]), *((999, leaf) for leaf in range(200, 300))]
-    found = connected_components(local_frame(spark, [(max(link), min(link)) for link in links] * 2, "node long, parent long"))
+    links = [
+        *itertools.pairwise(order[:120]), *itertools.pairwise(order[120:]), *((999, leaf) for leaf in range(200, 300))
+    ]
+    found = connected_components(
+        local_frame(spark, [(max(link), min(link)) for link in links] * 2, "node long, parent long")
+    )
     expected = smallest_reachable([*range(300), 999], links)
     assert sorted(found.collect()) == [(node, root) for node, root in expected.items() if node != root]
 

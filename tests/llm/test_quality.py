@@ -46,12 +46,15 @@ def test_held_out_accuracy(spark, medium_data):
     assert len(scored) == jobs.read_table(spark, medium_data, "documents").count()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
-    assert np.mean([row.predicted == truth[row.doc_id] for row in scored if row.held_out and row.doc_id in truth]) > 0.97
+    held_out = [row for row in scored if row.held_out and row.doc_id in truth]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in held_out]) > 0.97
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, small_data, tmp_path):
     flipped = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, 1 - F.col("quality")).otherwise(F.col("quality"))
-    jobs.read_table(spark, small_data, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    jobs.read_table(spark, small_data, "labels").withColumn("quality", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     jobs.read_table(spark, small_data, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     original, again = jobs.quality_model(spark, small_data), jobs.quality_model(spark, str(tmp_path))
     assert np.allclose(original.bad.mean, again.bad.mean) and np.allclose(original.good.whitener, again.good.whitener)
@@ -60,7 +63,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_data, tmp_path):
 def test_odd_rows_and_no_rows(model, odd_docs, no_docs):
     scored = score_quality(odd_docs, model)
     assert scored.columns == odd_docs.columns
-    assert [row.score for row in scored.collect()] == pytest.approx([model.probability(text or "") for _, text in ODD_ROWS])
+    assert [row.score for row in scored.collect()] == pytest.approx(
+        [model.probability(text or "") for _, text in ODD_ROWS]
+    )
     assert score_quality(no_docs, model).collect() == []
 
 

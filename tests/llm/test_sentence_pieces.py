@@ -14,7 +14,15 @@ from clickrank.llm.texts import tokenizer_file
 from clickrank.operators.bounded import local_frame
 from tests.llm.made_up import ODD_ROWS
 
-FRAGMENTS = [*"  \n\te\u0301ﬁＡ①㍿▁\u00a0\u3000¨\x00ｶﾞ4\ufffd", "word", "the", "<s>", "\U0001d518", "\U0001f9ed", "\u1100\u1161\u11a8"]
+FRAGMENTS = [
+    *"  \n\te\u0301ﬁＡ①㍿▁\u00a0\u3000¨\x00ｶﾞ4\ufffd",
+    "word",
+    "the",
+    "<s>",
+    "\U0001d518",
+    "\U0001f9ed",
+    "\u1100\u1161\u11a8",
+]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +65,14 @@ def variant(model_path: str, change) -> bytes:
 
 @pytest.mark.parametrize(
     "change",
-    [None, with_compatibility_map, with_squeezed_spaces, with_a_protected_symbol, with_the_space_behind, without_byte_pieces],
+    [
+        None,
+        with_compatibility_map,
+        with_squeezed_spaces,
+        with_a_protected_symbol,
+        with_the_space_behind,
+        without_byte_pieces,
+    ],
 )
 def test_ids_and_spans_are_the_librarys(model_path, change):
     model, chance = variant(model_path, change), random.Random(0)
@@ -88,7 +103,9 @@ def test_the_report_on_sample_documents(spark, small_data, model_path):
 def test_odd_rows_and_no_rows(odd_docs, no_docs, model_path):
     library = SentencePieceProcessor(model_file=model_path)
     found = decode_pieces(encode_pieces(odd_docs, model_path), model_path).collect()
-    assert [(row.doc_id, row.ids) for row in found] == [(doc_id, library.encode(text or "")) for doc_id, text in ODD_ROWS]
+    assert [(row.doc_id, row.ids) for row in found] == [
+        (doc_id, library.encode(text or "")) for doc_id, text in ODD_ROWS
+    ]
     assert [row.decoded for row in found] == [(text or "").replace("▁", " ") for _, text in ODD_ROWS]
     assert [row.bounds[-1] for row in found] == [len((text or "").encode()) for _, text in ODD_ROWS]
     assert decode_pieces(encode_pieces(no_docs, model_path), model_path).collect() == []
