@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last return the columns
-they were given, whatever these are called, and an empty table passes through every stage as an empty table.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last return the
+columns they were given, whatever these are called, and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep one row with the largest id. A null text equals an empty one; a null id is the smallest."""
+    """Of identical texts, keep one row with the largest id.
+
+    A null text equals an empty one, and a null id is the smallest.
+    """
     return drop_exact_copies(docs)
 
 
@@ -70,7 +73,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``.
 
-    Each result is written as Parquet, to ``work_dir`` or a new folder in the shared one, and read back for the next stage.
+    Each result is written as Parquet, to ``work_dir`` or a new folder in the shared one, and read back for the next
+    stage.
     """
     workspace = Workspace(spark, work_dir)
     docs = jobs.read_table(spark, sf_dir, "documents")
