@@ -1,7 +1,7 @@
 """Two levels of clusters, which let the approximate neighbour search look at only a part of the data.
 
-Spark divides the points into regions, and a query travels to the nearest few. There a task divides its points into small
-cells, and compares the query with a fixed number of points from the nearest of those.
+Spark divides the points into regions, and a query travels to the nearest few. There a task divides its points into
+small cells, and compares the query with a fixed number of points from the nearest of those.
 """
 
 import math
@@ -59,7 +59,7 @@ class Regions:
         return cls(placed, sizes, np.array(model.clusterCenters())[list(sizes)])
 
     def nearest(self, probes: int, k: int) -> Column:
-        """The ``probes`` regions nearest to a query's ``features``, and as many more as it takes to hold ``k`` points."""
+        """The ``probes`` regions nearest to a query's ``features``, and more if they hold under ``k`` points."""
         if len(self.sizes) <= probes:
             return F.lit(list(self.sizes))
         (numbers, sizes), centres = np.array(list(self.sizes.items())).T, self.centres
@@ -68,7 +68,9 @@ class Regions:
         def nearest_regions(features: pa.Array) -> pa.Array:
             places = to_matrix(features)
             chunks = (places[chunk] for chunk in row_chunks(len(places), len(numbers)))
-            return pa.concat_arrays([marked_columns(_nearest(some, centres, sizes, probes, k), numbers) for some in chunks])
+            return pa.concat_arrays(
+                [marked_columns(_nearest(some, centres, sizes, probes, k), numbers) for some in chunks]
+            )
 
         return nearest_regions("features")
 

@@ -44,7 +44,7 @@ class NamedModel:
         return cls(MllibClassifier(pipeline, dict(card.seen), card.classes), card.features)
 
     def save(self, workspace: Workspace, name: str = "model") -> None:
-        """The card holds the weights or points to a pipeline. It is written last, so a stop leaves the earlier model."""
+        """The card holds the weights or names a pipeline. It goes last, so a stop leaves the earlier model."""
         model, weights, pipeline = self.classifier, None, None
         if isinstance(model, Regression):
             weights = model.weights.tolist()

@@ -75,7 +75,9 @@ def select_varying_by_fold(
     """``(fold, position, feature)``: the candidates whose population variance outside each ``fold``, to six decimals,
     exceeds ``min_variance``. No label is looked at."""
     value = F.col("value").cast("double")
-    sums = train.cells("fold").groupBy("fold", "feature").agg(F.sum(value).alias("sum"), F.sum(value**2).alias("squares"))
+    sums = train.cells("fold").groupBy("fold", "feature").agg(
+        F.sum(value).alias("sum"), F.sum(value**2).alias("squares")
+    )
     sizes = train.rows.groupBy("fold").count().withColumn("fold", _other_folds(folds))
     variance = F.sum("squares") / F.col("users") - (F.sum("sum") / F.col("users")) ** 2
     varying = (

@@ -24,7 +24,8 @@ value_counts AS (
 steps AS (
     SELECT feature, score,
            abs(sum(train) OVER so_far / sum(train) OVER whole - sum(score) OVER so_far / sum(score) OVER whole) AS gap,
-           level NOT BETWEEN min(level) FILTER (train > 0) OVER whole AND max(level) FILTER (train > 0) OVER whole AS beyond
+           level NOT BETWEEN min(level) FILTER (train > 0) OVER whole
+                     AND max(level) FILTER (train > 0) OVER whole AS beyond
     FROM value_counts
     WHERE (SELECT count(DISTINCT side) FROM kept_users) = 2
     WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY level))

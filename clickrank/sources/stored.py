@@ -69,7 +69,9 @@ class StoredTable:
         """The rows of some parts. No file of another part is opened."""
         names = {f"{_PART}={part}" for part in parts}
         folders = [
-            f"{write.path}/{name}" for write in self._current_writes() for name in names & subfolders(self.spark, write.path)
+            f"{write.path}/{name}" for write in self._current_writes() for name in names & subfolders(
+                self.spark, write.path
+            )
         ]
         return self.spark.read.schema(schema).parquet(*folders)
 

@@ -47,8 +47,8 @@ def maintain_rankings(scores: DataFrame, workspace: Workspace, k: int = TOP_K) -
 def maintain_ndcg(guesses: DataFrame, truth: DataFrame, workspace: Workspace, k: int = TOP_K) -> DataFrame:
     """Catch up on a stream of guesses and return the scores.
 
-    Each user's best hit so far is remembered. A delivery logs how many users it moves to and from each rank, and the scores
-    are summed from that small log, never from the users.
+    Each user's best hit so far is remembered. A delivery logs how many users it moves to and from each rank, and the
+    scores are summed from that small log, never from the users.
     """
     hits = workspace.table("running_hits", key=["submission", "id"])
     moves = workspace.table("running_moves")
@@ -60,7 +60,8 @@ def maintain_ndcg(guesses: DataFrame, truth: DataFrame, workspace: Workspace, k:
         arrived = materialise(user_gains(judged, ["submission"]).select(*hits.key, "hit_rank"))
         before = materialise(_stored_under_keys(hits, arrived))
         after = arrived.unionByName(before).groupBy(*hits.key).agg(F.min("hit_rank").alias("hit_rank"))
-        # The moves go first and only once: after the upsert, a delivery that is handled again would seem to move nobody.
+        # The moves go first and only once: after the upsert, a delivery that is handled again would seem to move
+        # nobody.
         if not moves.has_batch(batch_id):
             signed = after.withColumn("users", F.lit(1)).unionByName(before.withColumn("users", F.lit(-1)))
             moves.append(signed.groupBy("submission", "hit_rank").agg(F.sum("users").alias("users")), batch_id)

@@ -31,9 +31,9 @@ def read_deliveries(spark: SparkSession, name: str, folder: str, max_bytes: int
 def stream_table(tables: Tables, name: str, workspace: Workspace, deliveries: int = DELIVERIES) -> DataFrame:
     """An input table as a stream of about that many deliveries, or of more if they would exceed ``MAX_DELIVERY_BYTES``.
 
-    A folder is read where it lies, and files added to it are picked up by the next run. A table that is a single
-    file is first copied, unchanged and once per work folder, into several. If it changes after that, nobody can tell its
-    new rows from the old ones, so that is an error.
+    A folder is read where it lies, and files added to it are picked up by the next run. A table that is a single file
+    is first copied, unchanged and once per work folder, into several. If it changes after that, nobody can tell its new
+    rows from the old ones, so that is an error.
     """
     rows, folder = tables[name], tables.path(name)
     if [file.rsplit("/", 1)[-1] for file in rows.inputFiles()] == [f"{name}.parquet"]:
