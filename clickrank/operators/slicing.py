@@ -6,11 +6,8 @@ summary per slice is combined afterwards. Ordinary groups stay whole and pay for
 """
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,18 +34,19 @@ class Slicing:
 def plan_slices(rows: DataFrame, key: str, order: Sequence[str]) -> Slicing:
     """Choose where to cut the oversized groups of ``rows``.
 
-    The cuts come from a probe of fixed size and are then constants of the plan, so a retried task sees the same
-    slices. They only balance the work: any cuts give the same results. The null group is never cut.
+    The cuts come from a probe of bounded size, and only they are collected. They are then constants of the plan, so a
+    retried task sees the same slices. They only balance the work: any cuts give the same results. The null group is
+    never cut.
     """
     total = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(MAX_SLICES, max(_SLICES_PER_PARTITION * partitions, total // _ROWS_PER_SLICE))
     probes = slices * _PROBES_PER_SLICE
     places = rows.select(key, *order).dropna()
-    probed = sorted(places.sample(min(1.0, probes / max(total, 1)), SEED).collect())
-
-    step = max(_PROBES_PER_SLICE, math.ceil(len(probed) / slices))
-    cuts = [cut for _, group in groupby(probed, key=itemgetter(0)) for cut in list(group)[step::step]]
+    probed = places.sample(min(1.0, probes / max(total, 1)), SEED)
+    earlier = F.row_number().over(Window.partitionBy(key).orderBy(key, *order)) - 1
+    marked = probed.withColumn("_is_cut", (earlier > 0) & (earlier % _PROBES_PER_SLICE == 0))
+    cuts = sorted(marked.where("_is_cut").drop("_is_cut").collect())
     if not cuts:
         return Slicing(F.lit(0), F.lit(False))
     cut_places = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(places.schema))
@@ -69,7 +67,7 @@ def sum_before(rows: DataFrame, key: str, order: Sequence[str], amount: Column,
         frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("_amount").over(frame) - F.col("_amount")
 
-    # Safe to broadcast: at most two rows per cut, and at most MAX_SLICES cuts however large the table is.
+    # Safe to broadcast: at most two rows per cut, and about MAX_SLICES cuts at most, however large the table is.
     offsets = (
         sliced.where(slicing.is_split)
         .groupBy(key, "_slice")
