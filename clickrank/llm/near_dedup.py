@@ -9,6 +9,9 @@ forest:
    This settles nearly everything, also a huge group of near copies, in linear work.
 3. A bucket that still spans several tiles and several components is open. There, the members outside its largest
    component meet all others.
+
+A passage that many unlike documents share crowds a few buckets with outsiders. Before those meet, one count over their
+shingles sets aside every document that has too much text of its own to reach the threshold with any other.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.components import LINKS_TYPE, connected_components
 from clickrank.llm.superminhash import Likeness
-from clickrank.llm.texts import ids_and_bytes, text_chunks
+from clickrank.llm.texts import ids_and_bytes, list_column, text_chunks
 from clickrank.models.arrays import from_matrix
 from clickrank.operators.bounded import broadcast_if_small, lookup_join
 from clickrank.sources.workspace import materialise
@@ -30,6 +33,7 @@ BLOCK_BYTES = 4 << 20
 
 _ROW_OVERHEAD_BYTES = 1024
 _SKETCH_TYPE = "doc_id long, n_shingles long, weight long, digest binary, keys array<long>"
+_SETS_TYPE = "doc_id long, component_id long, shingles array<long>"
 
 
 def near_copies(docs: DataFrame, likeness: Likeness = Likeness(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -65,7 +69,7 @@ def _sketch_and_group(docs: DataFrame, likeness: Likeness, block_bytes: int) ->
 
     unsettled = _open_bucket_members(members, _with_component(placed, groups))
     if not unsettled.isEmpty():
-        seats = _open_bucket_seats(unsettled, block_bytes)
+        seats = _open_bucket_seats(_thin_crowded_buckets(unsettled, needed, likeness, block_bytes), block_bytes)
         groups = connected_components(groups.union(_verified_links(seats, needed, likeness)))
     return sketches, groups
 
@@ -141,6 +145,37 @@ def _open_bucket_members(members: DataFrame, placed: DataFrame) -> DataFrame:
     return materialise(inside.withColumn("outsider", F.col("component_id") != F.col("largest")).drop("largest"))
 
 
+def _thin_crowded_buckets(members: DataFrame, texts: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+    """Where a bucket's outsiders outweigh a block, keeps only the members that could still gain a link."""
+    outsiders = members.where("outsider").groupBy("key").agg(F.sum("weight").alias("weight"))
+    crowded = materialise(outsiders.where(F.col("weight") > block_bytes).select("key"))
+    if crowded.isEmpty():
+        return members
+    crowded = broadcast_if_small(crowded)
+    inside = members.join(crowded, "key", "left_semi")
+    docs = materialise(inside.select("doc_id", "component_id").distinct())
+    linkable = _sharing_enough(texts.join(broadcast_if_small(docs), "doc_id"), likeness)
+    elsewhere = members.join(crowded, "key", "left_anti")
+    return materialise(elsewhere.unionByName(inside.join(linkable, "doc_id", "left_semi")))
+
+
+def _sharing_enough(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ids of the documents that would reach the threshold if all their shingles that occur in other components
+    occurred in a single document. No other one can be linked to another component of ``docs``."""
+    sets = materialise(docs.mapInArrow(lambda batches: _shingle_sets(batches, likeness), _SETS_TYPE))
+    entries = sets.select("*", F.size("shingles").alias("size")).withColumn("shingle", F.explode("shingles"))
+    holders = entries.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("several"))
+    common = materialise(holders.where("several").select("shingle"))
+    shared = entries.join(common, "shingle").groupBy("doc_id", "size").count()
+    return shared.where(likeness.reached_by(F.col("count"), F.col("size").cast("long"))).select("doc_id")
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        sets = [likeness.shingles(text).view(np.int64) for text in chunk["text"].to_pylist()]
+        yield chunk.select(["doc_id", "component_id"]).append_column("shingles", list_column(sets))
+
+
 def _open_bucket_seats(members: DataFrame, block_bytes: int) -> DataFrame:
     """Seats such that every outsider meets all members of its bucket. A tile is a pair of blocks, or one block.
 
@@ -173,7 +208,10 @@ def _verified_links(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> D
 
 
 def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
-    """Union-find over the documents that share a band. A pair that is connected already is not compared."""
+    """Union-find over the documents that share a band.
+
+    A pair that is connected already is not compared, nor is a document that shares too little with the whole tile.
+    """
     sets = [likeness.shingles(text) for text in tile["text"].to_pylist()]
     keys, sizes = likeness.band_keys(sets), np.array([len(one) for one in sets])
     vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)
@@ -181,7 +219,10 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     sides, components = tile["side"].to_numpy(), tile["component_id"].to_numpy()
     roots, in_set = components.copy(), np.zeros(len(vocabulary), bool)
 
-    by_size = np.argsort(sizes)[np.count_nonzero(sizes == 0) :]
+    repeated = np.bincount(numbers) > 1
+    at_most_shared = np.array([np.count_nonzero(repeated[own]) for own in numbered])
+    linkable = np.flatnonzero((sizes > 0) & likeness.reached_by(at_most_shared, sizes))
+    by_size = linkable[np.argsort(sizes[linkable])]
     for place, one in enumerate(by_size[:-1]):
         rest = by_size[place + 1 :]
         rest = rest[likeness.reached_by(sizes[one], sizes[rest])]

@@ -29,6 +29,13 @@ def shingle_set(text: str | None, width: int) -> set:
     return {tuple(words[start : start + width]) for start in range(max(1, len(words) - width + 1)) if words}
 
 
+def groups_of_all_pairs(texts: list[str], width: int) -> list[tuple]:
+    sets = [shingle_set(text, width) for text in texts]
+    shared = ((a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(range(len(texts)), 2))
+    links = [(a, b) for a, b, both in shared if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both)]
+    return [(n, len(sets[n]), root, n == root) for n, root in smallest_reachable(range(len(texts)), links).items()]
+
+
 def edited(text: str, changes: int, chance: random.Random) -> str:
     words = text.split()
     for place in chance.sample(range(len(words)), changes):
@@ -85,22 +92,37 @@ def test_groups_equal_those_of_all_pairs(spark, width, block_bytes):
     texts += [f"{prose(102, 60)} {prose(200 + seed, chance.randint(3, 30))}" for seed in range(50)]
     chance.shuffle(texts)
 
-    sets = [shingle_set(text, width) for text in texts]
-    pairs = itertools.combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    expected = [(n, len(sets[n]), root, n == root) for n, root in smallest_reachable(range(len(texts)), links).items()]
-    assert sorted(near_copies(documents(spark, enumerate(texts)), Likeness(width), block_bytes).collect()) == expected
+    found = near_copies(documents(spark, enumerate(texts)), Likeness(width), block_bytes)
+    assert sorted(found.collect()) == groups_of_all_pairs(texts, width)
 
 
-def test_a_large_group_takes_small_tiles_and_linear_work(spark, monkeypatch):
-    chance, original, tiles = random.Random(0), prose(0, 200), []
-    verify = near_dedup._verified_links
+@pytest.fixture
+def tiles(monkeypatch) -> list[int]:
+    """Fills with the number of documents in each tile that is verified."""
+    sizes, verify = [], near_dedup._verified_links
 
     def record_tiles(seats, *rest):
-        tiles.extend(Counter(row.tile for row in seats.collect()).values())
+        sizes.extend(Counter(row.tile for row in seats.collect()).values())
         return verify(seats, *rest)
 
     monkeypatch.setattr(near_dedup, "_verified_links", record_tiles)
+    return sizes
+
+
+def test_a_shared_passage_takes_linear_work_and_hides_no_link(spark, tiles):
+    chance, passage = random.Random(0), prose(0, 150)
+    texts = [f"{passage} {prose(seed, 50)}" for seed in range(1, 801)]
+    texts += [edited(text, 3, chance) for text in texts[:20]]
+    texts += [f"{passage} {prose(1000 + words, words)}" for words in range(0, 40, 4)]
+    chance.shuffle(texts)
+
+    found = near_copies(documents(spark, enumerate(texts)), block_bytes=30_000)
+    assert sorted(found.collect()) == groups_of_all_pairs(texts, 5)
+    assert max(tiles) < 60 and sum(tiles) < 2.5 * len(texts)
+
+
+def test_a_large_group_takes_small_tiles_and_linear_work(spark, tiles):
+    chance, original = random.Random(0), prose(0, 200)
     texts = [edited(original, 1, chance) for _ in range(1000)] + [edited(original, 20, chance) for _ in range(5)]
     found = near_copies(documents(spark, enumerate(texts)), Likeness(2), block_bytes=50_000)
     assert sorted(row.doc_id for row in found.where("kept").collect()) == [0, *range(1000, 1005)]
