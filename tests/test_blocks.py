@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.values import dense_values
 from clickrank.models.blocks import Block, store_blocks
 from clickrank.models.logistic import fit_logistic
+from clickrank.models.svm import fit_svms
 from clickrank.operators.vectors import features_of_cells
 from tests.test_models import CLASSES, rows_of
 
@@ -52,3 +53,9 @@ def test_the_regression_does_not_read_its_rows_again_in_every_step(spark, counts
     rows, reads = with_read_counter(rows_of(spark, *counts))
     fit_logistic(rows, CLASSES)
     assert 300 <= reads.value <= 600
+
+
+def test_the_kernel_machine_does_not_read_its_rows_again_in_every_step(spark, counts):
+    rows, reads = with_read_counter(rows_of(spark, *counts, folds=3))
+    fit_svms(rows, CLASSES, folds=3, landmarks=8)
+    assert 300 <= reads.value <= 900
