@@ -29,9 +29,9 @@ def fit_actions(events: DataFrame) -> tuple[str, ...]:
     return tuple(sorted(row.action for row in found))
 
 
-def action_maps(counts: DataFrame) -> DataFrame:
+def action_maps(counts: DataFrame, size: int = 0) -> DataFrame:
     """``(user_id, actions)`` from ``action_counts``. Run :func:`fit_actions` first: its check bounds each map."""
-    return regroup(counts, "user_id").agg(gathered_map("action", "events").alias("actions"))
+    return regroup(counts, "user_id", size=size).agg(gathered_map("action", "events").alias("actions"))
 
 
 def summarise_activity(log: DataFrame, aliases: DataFrame, order: Sequence[str] = ("seq",)) -> Activity:
@@ -40,5 +40,7 @@ def summarise_activity(log: DataFrame, aliases: DataFrame, order: Sequence[str]
     Both sides cover the same users and arrive partitioned by user, so the join loses nobody and adds no shuffle.
     """
     events = recoded_events(log, aliases)
-    actions, visits = run_together(log.sparkSession, lambda: fit_actions(events), lambda: visit_stats(log, order))
-    return Activity(visits.join(action_maps(action_counts(events)).hint("merge"), "user_id"), actions)
+    actions, visits, size = run_together(
+        log.sparkSession, lambda: fit_actions(events), lambda: visit_stats(log, order), log.count
+    )
+    return Activity(visits.join(action_maps(action_counts(events), size).hint("merge"), "user_id"), actions)

@@ -1,5 +1,6 @@
-"""Size checks for everything that is collected or broadcast."""
+"""Size checks for everything that is collected, broadcast or sorted in one task."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from clickrank.sources.workspace import materialise
 
 MAX_BROADCAST_BYTES = 64 << 20
+ROWS_PER_TASK = 500_000
 _ROW_OVERHEAD_BYTES = 32
 
 # A lookup table that is too big to broadcast is joined under this many salts.
@@ -32,6 +34,17 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(table, schema)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], size: int = 0) -> DataFrame:
+    """Partition by ``keys``, into as many tasks as it takes to give each about ``ROWS_PER_TASK`` of ``size`` rows.
+
+    Spark sizes tasks by compressed bytes, and narrow rows need many times those to be sorted and grouped. The choice
+    is left to it only if the rows are too few to fill all cores, or if ``size`` is not given.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(size / ROWS_PER_TASK)
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:

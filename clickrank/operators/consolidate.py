@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from clickrank.operators.bounded import spread
+
 
 class RowCountError(ValueError):
     """A table does not have exactly one row per expected key."""
@@ -46,12 +48,12 @@ def rows_with_unique_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(repeated_keys(rows, key), key, "left_anti")
 
 
-def regroup(aggregated: DataFrame, *keys: str) -> GroupedData:
-    """Group already aggregated rows in order to gather them into maps.
+def regroup(aggregated: DataFrame, *keys: str, size: int = 0) -> GroupedData:
+    """Group already aggregated rows in order to gather them into maps. ``size`` is that of ``bounded.spread``.
 
     Gathering before the shuffle would shrink nothing, and would build and serialise a list for nearly every row.
     """
-    return aggregated.repartition(*keys).groupBy(*keys)
+    return spread(aggregated, keys, size).groupBy(*keys)
 
 
 def gathered_map(key: Column | str, value: Column | str) -> Column:

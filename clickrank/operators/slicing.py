@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clickrank.functions.values import array_literal
-from clickrank.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast
+from clickrank.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast, spread
 from clickrank.settings import SEED
 
 MAX_SLICES = 1 << 16
@@ -25,10 +25,14 @@ _PROBES_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class Slicing:
-    """``number`` never falls along a group's order; ``is_split`` marks the rows of the groups that were cut."""
+    """``number`` never falls along a group's order; ``is_split`` marks the rows of the groups that were cut.
+
+    ``size`` is the number of rows in all groups.
+    """
 
     number: Column
     is_split: Column
+    size: int
 
 
 def plan_slices(rows: DataFrame, key: str, order: Sequence[str]) -> Slicing:
@@ -48,11 +52,12 @@ def plan_slices(rows: DataFrame, key: str, order: Sequence[str]) -> Slicing:
     marked = probed.withColumn("_is_cut", (earlier > 0) & (earlier % _PROBES_PER_SLICE == 0))
     cuts = sorted(marked.where("_is_cut").drop("_is_cut").collect())
     if not cuts:
-        return Slicing(F.lit(0), F.lit(False))
+        # One number per group. Spark would drop a constant from a window's keys, and then shuffle a second time.
+        return Slicing(F.hash(key), F.lit(False), total)
     cut_places = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(places.schema))
     is_split = F.col(key).isin(sorted({cut[0] for cut in cuts}))
     passed = _count_not_above(cut_places, len(cuts), places.columns)
-    return Slicing(F.when(is_split, passed).otherwise(0), is_split)
+    return Slicing(F.when(is_split, passed).otherwise(0), is_split, total)
 
 
 def sum_before(rows: DataFrame, key: str, order: Sequence[str], amount: Column, name: str) -> DataFrame:
@@ -75,7 +80,8 @@ def sum_before(rows: DataFrame, key: str, order: Sequence[str], amount: Column,
         .select(key, "_slice", earlier([key], ["_slice"]).alias("_offset"))
     )
     return (
-        sliced.withColumn("_within", earlier([key, "_slice"], order))
+        spread(sliced, [key, "_slice"], slicing.size)
+        .withColumn("_within", earlier([key, "_slice"], order))
         .join(F.broadcast(offsets), [key, "_slice"], "left")
         .select(*rows.columns, (F.col("_within") + F.coalesce("_offset", F.lit(0))).alias(name))
     )

@@ -5,7 +5,8 @@ after a user's last break form an open visit, which the statistics leave out.
 
 The statistics work on runs, rows of ``(pages, visits, sessions)``. A run stands for ``visits`` closed visits of
 ``pages`` pages each or, if ``visits`` is 0, for pages that are still open. An event is the smallest run, and the
-same step fuses events into the summary of a slice, and summaries into a whole history.
+same step fuses events into the summary of a slice, and summaries into a whole history. Given the ``size`` of
+the log, each step takes more tasks for more events, so that a task needs no more memory for a larger log.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.gaps import is_break, is_session
+from clickrank.operators.bounded import spread
 from clickrank.operators.events import with_user
 from clickrank.operators.slicing import plan_slices, sum_before
 from clickrank.settings import VISIT_GAP_SECS
@@ -45,17 +47,20 @@ def list_visits(log: DataFrame, gap_secs: float = VISIT_GAP_SECS) -> DataFrame:
 
 def visit_stats(log: DataFrame, order: Sequence[str] = ("seq",), gap_secs: float = VISIT_GAP_SECS) -> DataFrame:
     """One row per user: ``(user_id, events, sessions, closed_visits, median_pages_per_visit)``."""
-    return stats_of_summaries(summarise_slices(log, plan_slices(log, "user_id", order).number, order, gap_secs))
+    slicing = plan_slices(log, "user_id", order)
+    return stats_of_summaries(summarise_slices(log, slicing.number, order, gap_secs, slicing.size), slicing.size)
 
 
 def visit_lengths(log: DataFrame, order: Sequence[str] = ("seq",), gap_secs: float = VISIT_GAP_SECS) -> DataFrame:
     """Closed visits as ``(user_id, pages, visits)``: the user had that many more visits of that length."""
-    summaries = summarise_slices(log, plan_slices(log, "user_id", order).number, order, gap_secs)
-    return _fuse(summaries, ["user_id"], _SUMMARY_ORDER).where(F.col("visits") > 0).select("user_id", "pages", "visits")
+    slicing = plan_slices(log, "user_id", order)
+    summaries = summarise_slices(log, slicing.number, order, gap_secs, slicing.size)
+    runs = _fuse(summaries, ["user_id"], _SUMMARY_ORDER, slicing.size)
+    return runs.where(F.col("visits") > 0).select("user_id", "pages", "visits")
 
 
 def summarise_slices(
-    log: DataFrame, slice_no: Column, order: Sequence[str] = ("seq",), gap_secs: float = VISIT_GAP_SECS
+    log: DataFrame, slice_no: Column, order: Sequence[str] = ("seq",), gap_secs: float = VISIT_GAP_SECS, size: int = 0
 ) -> DataFrame:
     """Reduce each slice of a user's events to its two loose ends and a histogram of the visits between them.
 
@@ -72,20 +77,21 @@ def summarise_slices(
         breaks.alias("visits"),
         is_session(gap, gap_secs).cast("int").alias("sessions"),
     )
-    return _summarise(runs, order)
+    return _summarise(runs, order, size)
 
 
 def coarsen_summaries(summaries: DataFrame) -> DataFrame:
     """Merge stored summaries of any number of slices into those of a bounded number per user."""
-    coarse = plan_slices(summaries, "user_id", ["slice"]).number
-    return _summarise(summaries.withColumns({"fine": F.col("slice"), "slice": coarse}), ["fine", "place"])
+    coarse = plan_slices(summaries, "user_id", ["slice"])
+    renumbered = summaries.withColumns({"fine": F.col("slice"), "slice": coarse.number})
+    return _summarise(renumbered, ["fine", "place"], coarse.size)
 
 
-def stats_of_summaries(summaries: DataFrame) -> DataFrame:
+def stats_of_summaries(summaries: DataFrame, size: int = 0) -> DataFrame:
     """The rows of :func:`visit_stats`, from all the slice summaries of each user."""
     pages, visits = F.col("pages"), F.col("visits")
     return (
-        _fuse(summaries, ["user_id"], _SUMMARY_ORDER)
+        _fuse(summaries, ["user_id"], _SUMMARY_ORDER, size)
         .groupBy("user_id")
         .agg(
             F.sum(F.when(visits > 0, (pages + 1) * visits).otherwise(pages)).alias("events"),
@@ -96,21 +102,22 @@ def stats_of_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(runs: DataFrame, order: Sequence[str]) -> DataFrame:
+def _summarise(runs: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     place = F.when(F.col("visits") == 0, _TAIL).when(F.col("run_no") == 0, _HEAD).otherwise(_INNER)
     return (
-        _fuse(runs, ["user_id", "slice"], order)
+        _fuse(runs, ["user_id", "slice"], order, size)
         .groupBy("user_id", "slice", place.alias("place"), "pages")
         .agg(F.sum("visits").alias("visits"), F.sum("sessions").alias("sessions"))
     )
 
 
-def _fuse(runs: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _fuse(runs: DataFrame, by: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """Add the open runs of each group to the closed run that follows them, and number the results."""
     closes = (F.col("visits") > 0).cast("int")
     so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        runs.withColumn("run_no", F.sum(closes).over(so_far) - closes)
+        spread(runs, by, size)
+        .withColumn("run_no", F.sum(closes).over(so_far) - closes)
         .groupBy(*by, "run_no")
         .agg(*(F.sum(name).alias(name) for name in ("pages", "visits", "sessions")))
     )

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from clickrank.operators import bounded
 from clickrank.operators.activity import summarise_activity
 from clickrank.operators.features import training_rows
 from clickrank.operators.ranking import rank_scores
+from clickrank.operators.visits import number_visits, visit_stats
 from clickrank.plans import clickstream, evaluation, profiling, validation
 from clickrank.sources.tables import Tables
 
@@ -57,6 +59,25 @@ def test_feature_rows_stay_in_the_jvm_and_the_joins_reuse_the_partitioning(spark
     assert sorted(shuffles(plan)) == ["id", "user_id", "user_id", "user_id, action", "user_id, slice"]
 
 
+def test_a_larger_log_is_summarised_by_more_tasks_with_the_same_result(spark, small_data, plan_of, monkeypatch):
+    tables = Tables(spark, small_data)
+    log, aliases = tables["session_log"], tables["action_aliases"]
+    activity = summarise_activity(log, aliases).rows.collect()
+    numbered = dict(number_visits(log).select("seq", "visit_no").collect())
+    monkeypatch.setattr(bounded, "ROWS_PER_TASK", log.count() // 20 + 1)
+    finer_activity, finer_numbered = summarise_activity(log, aliases).rows, number_visits(log)
+    assert sorted(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(finer_activity))) == ["20", "20", "20", "8"]
+    assert re.search(r"hashpartitioning\(user_id#\d+, _slice#\d+, 20\)", plan_of(finer_numbered))
+    assert sorted(finer_activity.collect()) == sorted(activity)
+    assert dict(finer_numbered.select("seq", "visit_no").collect()) == numbered
+
+
+def test_a_large_log_without_a_robot_is_not_gathered_in_fewer_tasks(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(bounded, "ROWS_PER_TASK", 100)
+    log = spark.range(2000).selectExpr("id AS seq", "string(id % 1000) AS user_id", "1500d AS secs_elapsed")
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(visit_stats(log))) == ["20", "20"]
+
+
 def test_top_k_is_cut_before_its_shuffle(spark, small_data, plan_of):
     plan = plan_of(rank_scores(Tables(spark, small_data)["outside_scores"], ["model", "id"]))
     assert "row_number(), 5, Partial" in plan
