@@ -17,13 +17,13 @@ from tokenizers import Tokenizer
 
 from clickrank.llm.sum_of_squares import Packer, Piece, Window
 from clickrank.llm.texts import ids_and_bytes, text_chunks
-from clickrank.llm.token_ids import TokenEncoder
+from clickrank.llm.token_ids import TokenEncoder, WordArchive
 
 _ID_TYPE = np.dtype("<u4")
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema([("sequence_id", pa.int64()), ("ids", pa.binary()), ("pieces", pa.list_(_PIECE))])
 _SEQUENCES_PER_BATCH = 128
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -54,19 +54,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout
     A null or empty text is just ``end_id``. Repeated rows and null ids are packed like any other, no rows give no rows,
     and other columns are ignored.
     """
-    # A worker keeps its copy of a broadcast from task to task, and with it the word cache that starts out empty here.
-    tokenizer_and_cache = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_path), {}))
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded so far.
+    # It makes the archive itself, because executors need not have this package to unpickle one.
+    kept = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_path), {}, []))
     texts = ids_and_bytes(docs)
     tasks = texts.coalesce(max(1, docs.count() // layout.min_docs_per_task)).sortWithinPartitions("doc_id", "text")
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(*tokenizer_and_cache.value)
+        tokenizer, cache, archives = kept.value
+        if not archives:
+            archives.append(WordArchive())
+        encoder = TokenEncoder(tokenizer, cache, archive=archives[0])
         chunks = text_chunks(batches, _CHUNK_BYTES)
         for task, its_chunks in itertools.groupby(chunks, lambda chunk: chunk["task"][0].as_py()):
             windows = fill_windows(_documents(its_chunks, encoder, layout.end_id), layout)
             rows = (_sequence(number, window, layout) for number, window in enumerate(windows, task << 32))
             while some := list(itertools.islice(rows, _SEQUENCES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(some, _SEQUENCES)
+        pa.default_memory_pool().release_unused()
 
     return tasks.withColumn("task", F.spark_partition_id()).mapInArrow(pack_task, from_arrow_schema(_SEQUENCES))
 

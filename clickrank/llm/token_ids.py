@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_CACHED_WORDS = 1 << 20
+MAX_CACHED_WORDS = 1 << 16
+MAX_ARCHIVE_BYTES = 32 << 20
 
 _MAX_CACHED_WORD_LENGTH = 40
 _WORDS_PER_CALL = 64
@@ -16,18 +17,64 @@ _PROBE = "One  word, then\tanother's:\n42 (Éte) x"
 _SEPARATOR = "^"
 
 
+class WordArchive:
+    """The ids of rarer words, in flat arrays that take a fraction of the memory of a dictionary.
+
+    A word is found by its hash and then compared in full. Once it has ``max_bytes``, the archive takes no more words.
+    """
+
+    def __init__(self, max_bytes: int = MAX_ARCHIVE_BYTES):
+        self._max_bytes = max_bytes
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._hashes, self._places = np.empty(0, np.int32), np.empty(0, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._places))
+
+    def add(self, ids_by_word: dict[str, bytes]) -> None:
+        if self.nbytes >= self._max_bytes:
+            return
+        order, hashes = _by_hash(list(ids_by_word))
+        at = self._hashes.searchsorted(hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._places = np.insert(self._places, at, len(self._words) + order)
+        # Arrow's default pool would hold on to the memory of each outgrown array.
+        pool = pa.system_memory_pool()
+        self._words = pa.concat_arrays([self._words, pa.array(list(ids_by_word), pa.string())], pool)
+        self._ids = pa.concat_arrays([self._ids, pa.array(list(ids_by_word.values()), pa.binary())], pool)
+
+    def get(self, words: list[str]) -> list[bytes | None]:
+        """The ids of each word, or None if it is not here."""
+        found = np.full(len(words), None)
+        if len(self._words):
+            order, hashes = _by_hash(words)
+            places = self._places.take(self._hashes.searchsorted(hashes), mode="clip")
+            is_same = np.asarray(pc.equal(self._words.take(places), pa.array(words, pa.string()).take(order)))
+            found[order[is_same]] = self._ids.take(places[is_same]).to_numpy(zero_copy_only=False)
+        return found.tolist()
+
+
 class TokenEncoder:
     """Equals ``Tokenizer.encode(text, add_special_tokens=False).ids``, without truncation or padding.
 
     Where the vocabulary drops white space, as a probe text shows, a text's ids are those of its words in turn. These
-    are kept in ``cache``, which is several times faster. With other vocabularies, texts are encoded as they are.
+    are kept in ``cache``, and those that it has no room for in ``archive``, which is several times faster. With other
+    vocabularies, texts are encoded as they are.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cache: dict[str, bytes], max_cached_words: int = MAX_CACHED_WORDS):
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        cache: dict[str, bytes],
+        max_cached_words: int = MAX_CACHED_WORDS,
+        archive: WordArchive | None = None,
+    ):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._cache = cache
+        self._archive = archive or WordArchive()
         self._max_cached_words = max_cached_words
         self._separator = self._whole(_SEPARATOR)
         self._by_word = bool(self._separator) and self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
@@ -45,17 +92,20 @@ class TokenEncoder:
         return [np.frombuffer(ids, np.uint32) for ids in joined.to_pylist()]
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        """The ids of distinct words. A full cache forgets its newest quarter, because frequent words are met early."""
+        """The ids of distinct words. A full cache archives its newest ones, because frequent words are met early."""
         found = list(map(self._cache.get, words))
-        missing = (place for place, ids in enumerate(found) if ids is None)
+        uncached = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(uncached, self._archive.get([words[place] for place in uncached])):
+            found[place] = ids
+        missing = (place for place in uncached if found[place] is None)
         while places := list(itertools.islice(missing, _WORDS_PER_CALL)):
             for place, ids in zip(places, self._each([words[place] for place in places])):
                 found[place] = ids
                 if len(words[place]) <= _MAX_CACHED_WORD_LENGTH:
                     self._cache[words[place]] = ids
         if len(self._cache) > self._max_cached_words:
-            while len(self._cache) > self._max_cached_words * 3 // 4:
-                self._cache.popitem()
+            surplus = len(self._cache) - self._max_cached_words * 3 // 4
+            self._archive.add(dict(self._cache.popitem() for _ in range(surplus)))
         return found
 
     def _each(self, words: list[str]) -> list[bytes]:
@@ -67,3 +117,10 @@ class TokenEncoder:
 
     def _whole(self, text: str) -> bytes:
         return array.array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _by_hash(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the words in the order of their hashes, and those hashes, which hold in this process only."""
+    hashes = np.fromiter(map(hash, words), np.int64, len(words)).astype(np.int32)
+    order = hashes.argsort()
+    return order, hashes[order]
