@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from clickrank.concurrency import run_together
-from clickrank.operators.bounded import collect_at_most
+from clickrank.operators.bounded import collect_at_most, fills_all_cores
 from clickrank.operators.consolidate import gathered_map, regroup
 from clickrank.operators.events import action_counts, recoded_events
+from clickrank.operators.slicing import plan_slices
 from clickrank.operators.visits import visit_stats
 
 # Every action becomes a feature, so a log with more than this many needs a coarser recode table.
@@ -29,9 +30,13 @@ def fit_actions(events: DataFrame) -> tuple[str, ...]:
     return tuple(sorted(row.action for row in found))
 
 
-def action_maps(counts: DataFrame, size: int = 0) -> DataFrame:
-    """``(user_id, actions)`` from ``action_counts``. Run :func:`fit_actions` first: its check bounds each map."""
-    return regroup(counts, "user_id", size=size).agg(gathered_map("action", "events").alias("actions"))
+def action_maps(counts: DataFrame, by_user: bool = False) -> DataFrame:
+    """``(user_id, actions)`` from ``action_counts``, which may already be partitioned ``by_user``.
+
+    Run :func:`fit_actions` first: its check bounds each map.
+    """
+    users = counts.groupBy("user_id") if by_user else regroup(counts, "user_id")
+    return users.agg(gathered_map("action", "events").alias("actions"))
 
 
 def summarise_activity(log: DataFrame, aliases: DataFrame, order: Sequence[str] = ("seq",)) -> Activity:
@@ -40,7 +45,8 @@ def summarise_activity(log: DataFrame, aliases: DataFrame, order: Sequence[str]
     Both sides cover the same users and arrive partitioned by user, so the join loses nobody and adds no shuffle.
     """
     events = recoded_events(log, aliases)
-    actions, visits, size = run_together(
-        log.sparkSession, lambda: fit_actions(events), lambda: visit_stats(log, order), log.count
+    actions, slicing = run_together(
+        log.sparkSession, lambda: fit_actions(events), lambda: plan_slices(log, "user_id", order)
     )
-    return Activity(visits.join(action_maps(action_counts(events), size).hint("merge"), "user_id"), actions)
+    maps = action_maps(action_counts(events, slicing), by_user=fills_all_cores(log.sparkSession, slicing.size))
+    return Activity(visit_stats(log, order, slicing=slicing).join(maps.hint("merge"), "user_id"), actions)

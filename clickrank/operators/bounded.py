@@ -34,15 +34,26 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(table, schema)
 
 
+def tasks_for(size: int) -> int:
+    """How many tasks it takes to give each at most ``ROWS_PER_TASK`` of that many rows."""
+    return math.ceil(size / ROWS_PER_TASK)
+
+
+def fills_all_cores(spark: SparkSession, size: int) -> bool:
+    """Whether that many rows need more tasks than the session runs at once after a shuffle."""
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return tasks_for(size) > usual
+
+
 def spread(rows: DataFrame, keys: Sequence[str], size: int = 0) -> DataFrame:
     """Partition by ``keys``, into as many tasks as it takes to give each about ``ROWS_PER_TASK`` of ``size`` rows.
 
     Spark sizes tasks by compressed bytes, and narrow rows need many times those to be sorted and grouped. The choice
     is left to it only if the rows are too few to fill all cores, or if ``size`` is not given.
     """
-    spark, tasks = rows.sparkSession, math.ceil(size / ROWS_PER_TASK)
-    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
+    if fills_all_cores(rows.sparkSession, size):
+        return rows.repartition(tasks_for(size), *keys)
+    return rows.repartition(*keys)
 
 
 def lookup_join(

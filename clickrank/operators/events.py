@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.gaps import minutes
-from clickrank.operators.bounded import local_frame, lookup_join
+from clickrank.operators.bounded import fills_all_cores, local_frame, lookup_join, spread, tasks_for
+from clickrank.operators.slicing import Slicing
 from clickrank.settings import ACTION_GROUPS, MISSING_ACTION
 
 
@@ -40,6 +41,14 @@ def cleaned_events(log: DataFrame, aliases: DataFrame) -> DataFrame:
     return in_minutes.withColumnRenamed("secs_elapsed", "mins_elapsed")
 
 
-def action_counts(events: DataFrame) -> DataFrame:
-    """``(user_id, action, events)``. Each task counts before the shuffle, so a robot sends one row per action."""
-    return events.groupBy("user_id", "action").agg(F.count("*").alias("events"))
+def action_counts(events: DataFrame, slicing: Slicing | None = None) -> DataFrame:
+    """``(user_id, action, events)``. Each task counts its own events first, so a robot sends one row per action.
+
+    Given its ``slicing`` by user, a large log takes more tasks for more events, and a robot is dealt over all of them.
+    """
+    if slicing is None or not fills_all_cores(events.sparkSession, slicing.size):
+        return events.groupBy("user_id", "action").agg(F.count("*").alias("events"))
+    salt = F.when(slicing.is_split, F.pmod(F.hash(*events.columns), F.lit(tasks_for(slicing.size))))
+    dealt = spread(events.select("user_id", "action", salt.alias("salt")), ["user_id", "salt"], slicing.size)
+    partial = dealt.groupBy("user_id", "salt", "action").count().drop("salt")
+    return spread(partial, ["user_id"], slicing.size).groupBy("user_id", "action").agg(F.sum("count").alias("events"))

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clickrank.functions.values import array_literal
-from clickrank.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast, spread
+from clickrank.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast, spread, tasks_for
 from clickrank.settings import SEED
 
 MAX_SLICES = 1 << 16
-_ROWS_PER_SLICE = 4_000_000
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 16
 
@@ -44,7 +43,7 @@ def plan_slices(rows: DataFrame, key: str, order: Sequence[str]) -> Slicing:
     """
     total = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, max(_SLICES_PER_PARTITION * partitions, total // _ROWS_PER_SLICE))
+    slices = min(MAX_SLICES, max(_SLICES_PER_PARTITION * partitions, tasks_for(total)))
     probes = slices * _PROBES_PER_SLICE
     places = rows.select(key, *order).dropna()
     probed = places.sample(min(1.0, probes / max(total, 1)), SEED)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.gaps import is_break, is_session
 from clickrank.operators.bounded import spread
 from clickrank.operators.events import with_user
-from clickrank.operators.slicing import plan_slices, sum_before
+from clickrank.operators.slicing import Slicing, plan_slices, sum_before
 from clickrank.settings import VISIT_GAP_SECS
 
 # Where a run lies in its slice: up to the first break, between two breaks, or after the last one.
@@ -45,9 +45,11 @@ def list_visits(log: DataFrame, gap_secs: float = VISIT_GAP_SECS) -> DataFrame:
     )
 
 
-def visit_stats(log: DataFrame, order: Sequence[str] = ("seq",), gap_secs: float = VISIT_GAP_SECS) -> DataFrame:
+def visit_stats(
+    log: DataFrame, order: Sequence[str] = ("seq",), gap_secs: float = VISIT_GAP_SECS, slicing: Slicing | None = None
+) -> DataFrame:
     """One row per user: ``(user_id, events, sessions, closed_visits, median_pages_per_visit)``."""
-    slicing = plan_slices(log, "user_id", order)
+    slicing = slicing or plan_slices(log, "user_id", order)
     return stats_of_summaries(summarise_slices(log, slicing.number, order, gap_secs, slicing.size), slicing.size)
 
 

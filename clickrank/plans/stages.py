@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickrank.operators.activity import summarise_activity
-from clickrank.operators.bounded import local_frame
+from clickrank.operators.bounded import local_frame, spread
 from clickrank.operators.consolidate import require_one_row_each
 from clickrank.operators.dataset import Dataset, scoring_vectors, training_vectors
 from clickrank.operators.features import scoring_rows, training_rows
@@ -120,6 +120,11 @@ class Stages:
     def _input_marks(self, stage: str) -> list[str]:
         return [change_mark(self.tables.spark, self.tables.path(name)) for name in _INPUTS[stage]]
 
+    def _activity_by_user(self) -> DataFrame:
+        """The stored activity, in as many tasks as its log took, so that a join sorts no more in each."""
+        activity = self.rows(ACTIVITY)
+        return spread(activity, ["user_id"], activity.agg(F.sum("events")).first()[0] or 0)
+
     def _plan_activity(self) -> tuple[DataFrame, Manifest]:
         activity = summarise_activity(self.tables["session_log"], self.tables["action_aliases"])
         return activity.rows, event_manifest(activity.actions)
@@ -127,12 +132,13 @@ class Stages:
     def _plan_training(self) -> tuple[DataFrame, Manifest]:
         users = self.tables["train_users"]
         manifest = profile_manifest(users) + self.manifest(ACTIVITY)
-        return SparseMatrix(training_rows(users, self.rows(ACTIVITY)), manifest).widen().rows, manifest
+        return SparseMatrix(training_rows(users, self._activity_by_user()), manifest).widen().rows, manifest
 
     def _plan_scoring(self) -> tuple[DataFrame, Manifest]:
         users = self.tables["test_users"]
         manifest = profile_manifest(users) + self.manifest(ACTIVITY)
-        return SparseMatrix(scoring_rows(scoring_users(users), self.rows(ACTIVITY)), manifest).widen().rows, manifest
+        rows = scoring_rows(scoring_users(users), self._activity_by_user())
+        return SparseMatrix(rows, manifest).widen().rows, manifest
 
     def _plan_model_input(self) -> tuple[DataFrame, Manifest]:
         train, score = self.matrix(TRAIN), self.matrix(SCORE)

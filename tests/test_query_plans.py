@@ -8,9 +8,12 @@ from clickrank.operators import bounded
 from clickrank.operators.activity import summarise_activity
 from clickrank.operators.features import training_rows
 from clickrank.operators.ranking import rank_scores
+from clickrank.operators.slicing import plan_slices
 from clickrank.operators.visits import number_visits, visit_stats
 from clickrank.plans import clickstream, evaluation, profiling, validation
+from clickrank.plans.stages import SCORE, TRAIN, Stages
 from clickrank.sources.tables import Tables
+from clickrank.sources.workspace import Workspace
 
 
 @pytest.fixture
@@ -66,7 +69,7 @@ def test_a_larger_log_is_summarised_by_more_tasks_with_the_same_result(spark, sm
     numbered = dict(number_visits(log).select("seq", "visit_no").collect())
     monkeypatch.setattr(bounded, "ROWS_PER_TASK", log.count() // 20 + 1)
     finer_activity, finer_numbered = summarise_activity(log, aliases).rows, number_visits(log)
-    assert sorted(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(finer_activity))) == ["20", "20", "20", "8"]
+    assert sorted(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(finer_activity))) == ["20", "20", "20", "20"]
     assert re.search(r"hashpartitioning\(user_id#\d+, _slice#\d+, 20\)", plan_of(finer_numbered))
     assert sorted(finer_activity.collect()) == sorted(activity)
     assert dict(finer_numbered.select("seq", "visit_no").collect()) == numbered
@@ -78,6 +81,20 @@ def test_a_large_log_without_a_robot_is_not_gathered_in_fewer_tasks(spark, plan_
     assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(visit_stats(log))) == ["20", "20"]
 
 
+def test_a_robots_slices_shrink_to_the_size_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "ROWS_PER_TASK", 100)
+    log = spark.range(20_000).selectExpr("id AS seq", "'robot' AS user_id")
+    slices = log.groupBy(plan_slices(log, "user_id", ["seq"]).number).count()
+    assert max(size for _, size in slices.collect()) < 300
+
+
+def test_stored_activity_is_joined_by_more_tasks_for_a_larger_log(spark, small_data, tmp_path, monkeypatch):
+    stages = Stages(Tables(spark, small_data), Workspace(spark, str(tmp_path)))
+    monkeypatch.setattr(bounded, "ROWS_PER_TASK", stages.tables["session_log"].count() // 20 + 1)
+    stages.run([TRAIN, SCORE])
+    assert min(len(stages.rows(stage).inputFiles()) for stage in (TRAIN, SCORE)) > 12
+
+
 def test_top_k_is_cut_before_its_shuffle(spark, small_data, plan_of):
     plan = plan_of(rank_scores(Tables(spark, small_data)["outside_scores"], ["model", "id"]))
     assert "row_number(), 5, Partial" in plan
