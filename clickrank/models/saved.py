@@ -9,13 +9,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.functions.values import dense_values
 from clickrank.models.base import MllibClassifier, rank_users
 from clickrank.models.logistic import Regression
 from clickrank.operators.bounded import local_frame
 from clickrank.operators.dataset import Dataset
 from clickrank.operators.features import scoring_rows
 from clickrank.operators.ranking import explode_guesses, name_probabilities
+from clickrank.operators.vectors import sparse_features_of_cells
 from clickrank.sources.workspace import Workspace
 
 _CARD = (
@@ -62,7 +62,7 @@ class NamedModel:
 
     def guess(self, users: DataFrame, activity: DataFrame) -> DataFrame:
         """``(id, guesses)`` for raw user rows. No user's ranking depends on the other users."""
-        vector = dense_values(F.col("cells"), self.features).alias("features")
+        vector = sparse_features_of_cells(F.col("cells"), self.features).alias("features")
         return rank_users(self.classifier, scoring_rows(users, activity).select("id", vector))
 
     def rank(self, users: DataFrame, activity: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def all_features(tables: Tables, workspace: Workspace) -> AllFeatures:
     train_users, test_users = tables["train_users"], tables["test_users"]
     (activity, event_features), train_profile, score_profile = run_together(
         tables.spark,
-        Stages(tables, workspace).activity,
+        Stages(tables, workspace).activity_to_join,
         lambda: profile_manifest(train_users),
         lambda: profile_manifest(test_users),
     )

@@ -103,6 +103,12 @@ class Stages:
         """The activity of all users and its feature names: as stored if that stage is finished, else from the log."""
         return (self.rows(ACTIVITY), self.manifest(ACTIVITY)) if ACTIVITY in self.finished() else self._plan_activity()
 
+    def activity_to_join(self) -> tuple[DataFrame, Manifest]:
+        """:meth:`activity`, divided by user into tasks of bounded size, for a join with all users."""
+        if ACTIVITY in self.finished():
+            return self._activity_by_user(), self.manifest(ACTIVITY)
+        return self._plan_activity()
+
     def _names(self, stage: str) -> StoredTable:
         return self.workspace.table(f"{stage}_manifest")
 
