@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank.functions.values import dense_values
+from clickrank.models import svm
 from clickrank.models.blocks import Block, store_blocks
 from clickrank.models.logistic import fit_logistic
 from clickrank.models.svm import fit_svms
@@ -59,3 +60,17 @@ def test_the_kernel_machine_does_not_read_its_rows_again_in_every_step(spark, co
     rows, reads = with_read_counter(rows_of(spark, *counts, folds=3))
     fit_svms(rows, CLASSES, folds=3, landmarks=8)
     assert 300 <= reads.value <= 900
+
+
+def test_kernel_machines_that_have_converged_meet_no_more_rows(spark, counts, monkeypatch):
+    sums, sum_over_blocks = [], svm.sum_over_blocks
+
+    def recorded(blocks, term) -> np.ndarray:
+        sums.append(sum_over_blocks(blocks, term))
+        return sums[-1]
+
+    monkeypatch.setattr(svm, "sum_over_blocks", recorded)
+    landmarks = counts[0][:4]
+    bases = np.array([svm._whitening(landmarks, np.full(4, usable)) for usable in (True, False)])
+    svm._fit_machines(rows_of(spark, *counts), landmarks, bases, CLASSES, np.ones((1, 2), bool), c=0.05)
+    assert sums[1][-1].all() and np.count_nonzero(sums[-1][-1]) == len(CLASSES)
