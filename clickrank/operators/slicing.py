@@ -26,7 +26,7 @@ _PROBES_PER_SLICE = 16
 class Slicing:
     """``number`` never falls along a group's order; ``is_split`` marks the rows of the groups that were cut.
 
-    ``size`` is the number of rows in all groups.
+    ``size`` is the number of rows in all groups, times their weight.
     """
 
     number: Column
@@ -34,16 +34,16 @@ class Slicing:
     size: int
 
 
-def plan_slices(rows: DataFrame, key: str, order: Sequence[str]) -> Slicing:
+def plan_slices(rows: DataFrame, key: str, order: Sequence[str], weight: int = 1) -> Slicing:
     """Choose where to cut the oversized groups of ``rows``.
 
     The cuts come from a probe of bounded size, and only they are collected. They are then constants of the plan, so a
     retried task sees the same slices. They only balance the work: any cuts give the same results. The null group is
-    never cut.
+    never cut. A wide row takes as much room as ``weight`` narrow ones.
     """
     total = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, max(_SLICES_PER_PARTITION * partitions, tasks_for(total)))
+    slices = min(MAX_SLICES, max(_SLICES_PER_PARTITION * partitions, tasks_for(total * weight)))
     probes = slices * _PROBES_PER_SLICE
     places = rows.select(key, *order).dropna()
     probed = places.sample(min(1.0, probes / max(total, 1)), SEED)
@@ -52,19 +52,22 @@ def plan_slices(rows: DataFrame, key: str, order: Sequence[str]) -> Slicing:
     cuts = sorted(marked.where("_is_cut").drop("_is_cut").collect())
     if not cuts:
         # One number per group. Spark would drop a constant from a window's keys, and then shuffle a second time.
-        return Slicing(F.hash(key), F.lit(False), total)
+        return Slicing(F.hash(key), F.lit(False), total * weight)
     cut_places = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(places.schema))
     is_split = F.col(key).isin(sorted({cut[0] for cut in cuts}))
     passed = _count_not_above(cut_places, len(cuts), places.columns)
-    return Slicing(F.when(is_split, passed).otherwise(0), is_split, total)
+    return Slicing(F.when(is_split, passed).otherwise(0), is_split, total * weight)
 
 
-def sum_before(rows: DataFrame, key: str, order: Sequence[str], amount: Column, name: str) -> DataFrame:
+def sum_before(
+    rows: DataFrame, key: str, order: Sequence[str], amount: Column, name: str, weight: int = 1
+) -> DataFrame:
     """Add ``name``: the sum of the integer ``amount`` over the earlier rows of the same group.
 
-    With an amount of 1 this numbers each group's rows from 0. The rows are shuffled once.
+    With an amount of 1 this numbers each group's rows from 0. The rows are shuffled once, and those of a greater
+    ``weight`` into more tasks.
     """
-    slicing = plan_slices(rows, key, order)
+    slicing = plan_slices(rows, key, order, weight)
     sliced = rows.withColumns({"_slice": slicing.number, "_amount": amount})
 
     def earlier(partition: Sequence[str], by: Sequence[str]) -> Column:

@@ -12,6 +12,8 @@ from clickrank.settings import FIRST_ROWS, FOLDS, HOLDOUT_SHARE, SEED
 MAX_CLASSES = 10_000
 
 _FILE_ORDER = ("seq", "id")
+# In a sort, a user with features takes about as much room as this many events.
+_USER_WEIGHT = 10
 
 
 def class_sizes(rows: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def with_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    placed = lookup_join(sum_before(rows, "label", _FILE_ORDER, F.lit(1), "place"), class_sizes(rows), "label")
+    numbered = sum_before(rows, "label", _FILE_ORDER, F.lit(1), "place", _USER_WEIGHT)
+    placed = lookup_join(numbered, class_sizes(rows), "label")
     size, larger = f"(users div {folds})", f"(users % {folds})"
     fold = F.expr(f"if(place < {larger} * ({size} + 1), place div ({size} + 1), (place - {larger}) div {size})")
     return placed.select(*rows.columns, fold.cast("int").alias("fold"))

@@ -9,6 +9,7 @@ from clickrank.operators.activity import summarise_activity
 from clickrank.operators.features import training_rows
 from clickrank.operators.ranking import rank_scores
 from clickrank.operators.slicing import plan_slices
+from clickrank.operators.splits import with_folds
 from clickrank.operators.visits import number_visits, visit_stats
 from clickrank.plans import clickstream, evaluation, profiling, validation
 from clickrank.plans.stages import SCORE, TRAIN, Stages
@@ -98,3 +99,12 @@ def test_stored_activity_is_joined_by_more_tasks_for_a_larger_log(spark, small_d
 def test_top_k_is_cut_before_its_shuffle(spark, small_data, plan_of):
     plan = plan_of(rank_scores(Tables(spark, small_data)["outside_scores"], ["model", "id"]))
     assert "row_number(), 5, Partial" in plan
+
+
+def test_users_with_features_are_put_in_folds_by_more_tasks_than_as_many_events(spark, plan_of, monkeypatch):
+    users = spark.range(600).selectExpr("id AS seq", "string(id) AS id", "string(id % 2) AS label")
+    folds = sorted(with_folds(users).collect())
+    monkeypatch.setattr(bounded, "ROWS_PER_TASK", 300)
+    finer = with_folds(users)
+    assert re.search(r"hashpartitioning\(label#\d+, _slice#\d+, 20\)", plan_of(finer))
+    assert sorted(finer.collect()) == folds
