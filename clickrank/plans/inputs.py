@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 
 from clickrank.concurrency import run_together
-from clickrank.operators.dataset import Dataset, scoring_vectors, training_vectors
+from clickrank.operators.dataset import Dataset
 from clickrank.operators.features import rows_of_both_sides
 from clickrank.operators.manifest import Manifest, profile_manifest
 from clickrank.operators.matrix import SparseMatrix
@@ -50,4 +50,5 @@ def model_input(tables: Tables, workspace: Workspace) -> Dataset:
         return stages.dataset()
     features = all_features(tables, workspace)
     kept = [selected.feature for selected in select_best(features.train, features.candidates)]
-    return Dataset(training_vectors(features.train, kept), scoring_vectors(features.score, kept), kept)
+    train = features.train.sparse_vectors(kept, "id", "seq", "label")
+    return Dataset(train, features.score.sparse_vectors(kept, "id"), kept)
