@@ -22,7 +22,7 @@ from clickrank.sources.workspace import Workspace, materialise
 def chi2_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """How strongly each training feature depends on the destination, with the feature's total."""
     tables = Tables(spark, data_dir)
-    activity, event_features = Stages(tables, Workspace(spark, work_dir)).activity()
+    activity, event_features = Stages(tables, Workspace(spark, work_dir)).activity_to_join()
     manifest = profile_manifest(tables["train_users"]) + event_features
     train = SparseMatrix(materialise(training_rows(tables["train_users"], activity)), manifest)
     return chi2(train, manifest).drop("position")
